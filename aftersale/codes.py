@@ -49,3 +49,8 @@ FINAL_SALE = "Item is a final sale and cannot be returned"
 NOT_RETURNABLE = "This product category is non-returnable"
 WINDOW_EXPIRED = "Return window of %s days has expired"
 ALREADY_RETURNED = "A return has already been submitted for this item"
+
+# The forms of the numbers that customers see and quote.
+ORDER_NUMBER = r"ORD-\d+"
+RETURN_NUMBER = r"RET-\d+"
+INVOICE_NUMBER = r"INV-\d{4}-\d+"

@@ -6,13 +6,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aftersale.plans.gold import queries as gold
+from aftersale.plans.metrics import queries as metrics
+from aftersale.plans.operations import queries as operations
+from aftersale.plans.policy import queries as policy
+from aftersale.plans.quality import queries as quality
 from aftersale.plans.silver import queries as silver
+from aftersale.plans.support import queries as support
 
 Report = Callable[[SparkSession, str], DataFrame]
 
 REPORTS: dict[str, Report] = {
     name: function
-    for module in (silver, gold)
+    for module in (silver, gold, quality, operations, metrics, support, policy)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
