@@ -8,7 +8,8 @@ gathered in one place: their minimum is aggregated and joined back.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftersale.operators.joins import lookup, pick
+from aftersale.operators.joins import lookup
+from aftersale.operators.shapes import pick
 from aftersale.session import checkpoint
 
 

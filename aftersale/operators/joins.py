@@ -6,11 +6,12 @@ The functions here keep joins within those two limits. None of them hints a broa
 when its size is under the session's threshold, and shuffles it otherwise.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from aftersale.operators.shapes import stack
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -44,16 +45,6 @@ def with_children(parents: DataFrame, children: DataFrame, key: str, keys: DataF
     return stack([parents.join(children, key), childless])
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables. A column that a table lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
-
-
-def pick(table: DataFrame, *names: str, **renamed: str) -> DataFrame:
-    """Select columns by name, and others as ``new_name="old_name"``, so that a join carries only what it needs."""
-    return table.select(*names, *renamed.values()).toDF(*names, *renamed)
-
-
 def same_group(left: DataFrame, right: DataFrame, names: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two summaries on their grouping columns, where null is a group like any other."""
     renamed = right.withColumnsRenamed({name: f"_other_{name}" for name in names})

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import money_sum, rounded_ratio
-from aftersale.operators.joins import lookup, pick, referenced_by
+from aftersale.operators.joins import lookup, referenced_by
+from aftersale.operators.shapes import pick
 from aftersale.plans.gold.patterns import weight_where
 from aftersale.tables import Tables
 

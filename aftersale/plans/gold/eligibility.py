@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from aftersale import codes
 from aftersale.functions.arithmetic import or_zero
 from aftersale.functions.convert import to_money
-from aftersale.operators.joins import lookup, pick
+from aftersale.operators.joins import lookup
+from aftersale.operators.shapes import pick
 from aftersale.tables import Tables
 
 DEFAULT_WINDOW_DAYS = 30

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import or_zero
 from aftersale.operators.components import connected_components
-from aftersale.operators.joins import lookup, pick
+from aftersale.operators.joins import lookup
+from aftersale.operators.shapes import pick
 from aftersale.plans.gold.abuse import risk_level
 from aftersale.tables import Tables
 

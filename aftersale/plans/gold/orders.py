@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftersale.operators.joins import lookup, pick, with_children
+from aftersale.operators.joins import lookup, with_children
+from aftersale.operators.shapes import pick
 from aftersale.plans.gold.payments import latest_payment
 from aftersale.tables import Tables
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import money_sum, rounded_ratio
 from aftersale.functions.periods import month_of
-from aftersale.operators.joins import lookup, pick, referenced_by
+from aftersale.operators.joins import lookup, referenced_by
+from aftersale.operators.shapes import pick
 from aftersale.tables import Tables
 
 GRAIN = ["product_category", "brand", "current_return_window"]

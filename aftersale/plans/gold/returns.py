@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from aftersale import codes
 from aftersale.functions.display import wording
-from aftersale.operators.joins import lookup, pick, with_children
+from aftersale.operators.joins import lookup, with_children
+from aftersale.operators.shapes import pick
 from aftersale.plans.gold.payments import latest_charge_and_refund
 from aftersale.tables import Tables
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import money_sum, or_zero
 from aftersale.functions.periods import month_of
-from aftersale.operators.joins import lookup, stack
+from aftersale.operators.joins import lookup
+from aftersale.operators.shapes import stack
 from aftersale.plans.metrics.definitions import INVOICE_METRICS, ORDER_METRICS, RETURN_METRICS
 from aftersale.plans.metrics.view import MetricView
 from aftersale.tables import Tables

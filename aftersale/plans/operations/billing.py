@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from aftersale.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero
 from aftersale.functions.display import phrase
 from aftersale.functions.periods import today
-from aftersale.operators.joins import lookup, pick
+from aftersale.operators.joins import lookup
+from aftersale.operators.shapes import pick
 
 TAX_RATE = Decimal("0.08")
 SHIPPING_FEE = Decimal("5.99")

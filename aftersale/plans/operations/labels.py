@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftersale import codes
-from aftersale.operators.joins import lookup, pick
+from aftersale.operators.joins import lookup
 from aftersale.operators.latest import latest_per_key
+from aftersale.operators.shapes import pick
 
 
 def with_label(rows: DataFrame, labels: DataFrame, code: str, label: str) -> DataFrame:

@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftersale.functions.periods import today
-from aftersale.operators.joins import lookup, stack
+from aftersale.functions.arithmetic import percent
+from aftersale.functions.periods import month_of, today
+from aftersale.operators.joins import lookup
+from aftersale.operators.shapes import stack
 from aftersale.tables import Tables
 
 
@@ -40,3 +42,30 @@ def transit_days(silver: Tables, as_of: datetime) -> DataFrame:
         "started_at",
         F.datediff(until, "started_at").alias("days_in_transit"),
     )
+
+
+def carrier_performance(transit: DataFrame) -> DataFrame:
+    """Per carrier, leg and starting month of the rows of :func:`transit_days`: parcels, delays and time to deliver.
+
+    Each parcel counts once, as delivered if any of its rows says so. Deliveries dated before their start are errors of
+    the carrier's clock, and are left out of the mean.
+    """
+    delivered = F.col("status") == "delivered"
+    grain = ["carrier", "leg", "start_month"]
+    parcels = (
+        transit.withColumn("start_month", month_of("started_at"))
+        .groupBy(*grain, "tracking_id")
+        .agg(
+            F.bool_or(delivered.eqNullSafe(True)).alias("delivered"),
+            F.bool_or("is_delayed").alias("late"),
+            F.min(F.when(delivered & (F.col("days_in_transit") >= 0), F.col("days_in_transit"))).alias("days"),
+        )
+    )
+    delayed = F.count_if(F.col("late") & ~F.col("delivered"))
+    return parcels.groupBy(grain).agg(
+        F.count("*").alias("parcels"),
+        F.count_if("delivered").alias("delivered_parcels"),
+        delayed.alias("delayed_parcels"),
+        percent(delayed, F.count("*")).alias("delayed_pct"),
+        F.avg("days").alias("avg_days_to_deliver"),
+    )

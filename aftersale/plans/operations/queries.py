@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftersale.plans.operations import billing, labels, parcels
+from aftersale.plans.operations import billing, labels, parcels, reconciliation
 from aftersale.shop import open_shop
 
 
@@ -38,3 +38,13 @@ def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return's reason as the policy table words it."""
     shop = open_shop(spark, data_dir)
     return labels.label_reasons(shop.silver["returns"], shop.bronze["return_policy"])
+
+
+def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels, delays and days to deliver per carrier, leg and month."""
+    return parcels.carrier_performance(shipment_transit_days(spark, data_dir))
+
+
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines, invoices, payments or refunds do not add up, and in which way."""
+    return reconciliation.reconcile_orders(open_shop(spark, data_dir).silver)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import direction, percent
 from aftersale.functions.periods import Period, month_of
-from aftersale.operators.joins import lookup, pick, stack
+from aftersale.operators.joins import lookup
+from aftersale.operators.shapes import pick, stack
 from aftersale.tables import Tables
 
 PRODUCT_GROUPS = {"product_category": "category", "brand": "brand"}

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import direction, or_zero
 from aftersale.functions.periods import Period
-from aftersale.operators.joins import pick
 from aftersale.operators.latest import latest_per_key
+from aftersale.operators.shapes import pick
 from aftersale.plans.policy import REVIEW_MONTHS, costs, rates, reasons, timing
 from aftersale.shop import Shop
 

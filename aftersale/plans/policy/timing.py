@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import money_sum, or_zero, percent
 from aftersale.functions.periods import Period
-from aftersale.operators.joins import same_group, stack
+from aftersale.operators.joins import same_group
+from aftersale.operators.shapes import stack
 from aftersale.plans.gold.patterns import match_purchases, weight_where
 from aftersale.plans.metrics.definitions import RETURN_METRICS
 from aftersale.tables import Tables

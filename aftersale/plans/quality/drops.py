@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftersale.operators.expectations import count_verdicts, passes_all, quarantine
-from aftersale.operators.joins import stack
+from aftersale.operators.shapes import stack
 from aftersale.plans.silver.tables import SILVER_TABLES, SilverTable
 from aftersale.sources.feeds import FEEDS
 from aftersale.tables import Tables

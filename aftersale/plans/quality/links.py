@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftersale.operators.joins import stack
+from aftersale.operators.shapes import stack
 from aftersale.plans.silver.tables import SILVER_TABLES
 from aftersale.tables import Tables
 

@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -77,12 +77,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_concurrently(spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]) -> None:
-    """Run one Spark action per item side by side, so that small tables don't leave the cluster idle.
+def run_concurrently(spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Run one Spark action per table name side by side, so that small tables don't leave the cluster idle.
 
     All actions finish before the first failure is raised. They inherit the caller's job group and scheduler pool.
     """
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for run in runs:
-        run.result()
+        runs = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+    return {name: run.result() for name, run in runs.items()}

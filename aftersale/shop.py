@@ -25,6 +25,10 @@ class Shop:
     gold: Tables
     as_of: datetime
 
+    @property
+    def layers(self) -> dict[str, Tables]:
+        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+
     @classmethod
     def from_bronze(cls, bronze: Tables, as_of: datetime) -> "Shop":
         """Silver and gold as lazy plans, of which Spark computes only what a report needs."""

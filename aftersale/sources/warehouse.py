@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from aftersale.session import configure, run_concurrently
+from aftersale.session import configure, new_work_folder, run_concurrently
 from aftersale.sources.glossary import with_comments
 from aftersale.sources.releases import Release, Releases
 
@@ -20,6 +20,12 @@ class Warehouse:
         self.folder = folder.rstrip("/")
         self.name = name
 
+    @classmethod
+    def for_trial(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in the shared folder, with namespaces of its own, so that it disturbs no other."""
+        folder = new_work_folder(spark, "trial")
+        return cls(spark, folder, f"trial_{folder[-12:]}")
+
     def releases(self, layer: str) -> Releases:
         return Releases(self.spark, f"{self.folder}/{layer}")
 
