@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import or_zero
-from aftersale.functions.display import phrase
+from aftersale.functions.display import those_that_apply
 
 MAX_RISK = 10
 
@@ -26,15 +26,14 @@ def revise(drafts: DataFrame, limits: Limits) -> DataFrame:
     """List each draft's ``issues``, and move ``new_window`` and ``new_fee`` to the nearest terms that have none."""
     window, fee = F.col("new_window"), F.col("new_fee")
     gentlest = F.col("window") - limits.max_window_cut_days
-    issues = F.array(
-        F.when(window < limits.min_window_days, phrase(window, f" days is under the least window of {limits.min_window_days}")),
-        F.when(window < gentlest, phrase(window, f" days cuts the window by more than {limits.max_window_cut_days}")),
-        F.when(fee > limits.max_fee_pct, phrase("A fee of ", fee, f"% is over the limit of {limits.max_fee_pct}%")),
-        F.when(fee < 0, phrase("A fee of ", fee, "% is negative")),
-    )
+    breaches = {
+        f"The window was shorter than {limits.min_window_days} days": window < limits.min_window_days,
+        f"The window was cut by more than {limits.max_window_cut_days} days at once": window < gentlest,
+        f"The fee was not between 0 and {limits.max_fee_pct}%": ~fee.between(0, limits.max_fee_pct),
+    }
     return drafts.withColumns(
         {
-            "issues": F.array_compact(issues),
+            "issues": those_that_apply(breaches),
             "new_window": F.greatest(window, gentlest, F.lit(limits.min_window_days)),
             "new_fee": F.least(F.greatest(fee, F.lit(0)), F.lit(limits.max_fee_pct)),
         }

@@ -12,6 +12,7 @@ from aftersale.functions.periods import now
 def policy_document(effective: datetime) -> Column:
     """The document for a row of assessed drafts."""
     category, window, fee = F.col("product_category"), F.col("new_window"), F.col("new_fee")
+    savings = F.col("estimated_cost_savings")
     sections = {
         "Scope": phrase("These terms cover all ", category, " products ordered from ", date_text(now(effective)), "."),
         "Return window": F.when(F.col("final_sale"), "These products are a final sale.").otherwise(
@@ -27,11 +28,16 @@ def policy_document(effective: datetime) -> Column:
         "Fair use": phrase("If an account returns unusually much, we may look at its requests one by one."),
         "Questions": phrase("Write to us with your email address or customer id, and we will look up your order."),
         "What changes": sentences(
-            phrase("Window: ", F.col("window"), " to ", window, " days."),
-            phrase("Fee: ", F.col("fee"), "% to ", fee, "%."),
+            _change("window", F.col("window"), window, " days"),
+            _change("fee", F.col("fee"), fee, "%"),
             F.col("rationale"),
-            phrase("In that period the new terms would have saved up to ", money_text("estimated_cost_savings"), "."),
+            F.when(savings > 0, phrase("These terms would have saved up to ", money_text("estimated_cost_savings"), ".")),
         ),
     }
     parts = (phrase(f"## {heading}\n\n", text) for heading, text in sections.items())
     return F.concat_ws("\n\n", phrase("# Return policy: ", category), *parts)
+
+
+def _change(term: str, old: Column, new: Column, unit: str) -> Column:
+    stays, moves = phrase(f"The {term} stays at ", new), phrase(f"The {term} goes from ", old, f"{unit} to ", new)
+    return phrase(F.when(old == new, stays).otherwise(moves), f"{unit}.")

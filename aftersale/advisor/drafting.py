@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from aftersale.advisor.backtest import with_present_terms
 from aftersale.functions.arithmetic import or_zero, percent
-from aftersale.functions.display import phrase, sentences
+from aftersale.functions.display import phrase, sentences, those_that_apply
+from aftersale.plans.policy.timing import DEADLINE_DAYS
+from aftersale.plans.quality.checks import standard_spelling
 
 WEEK = 7
 
@@ -25,8 +27,8 @@ class DraftingRules:
     # A shorter window must still cover this share of the returns by choice.
     coverage_pct: int = 90
     fee_step_pct: int = 5
-    # With this share of requests in the window's last days, a category with few returns gets another week.
-    rushed_pct: float = 10.0
+    # A category with few returns gets another week if the window's last days are this many times as busy as the mean.
+    deadline_rush: float = 1.5
     # With this share of refunds going to high-risk customers, their returns are to be checked by hand.
     abuse_pct: float = 10.0
 
@@ -35,12 +37,16 @@ def draft(report: DataFrame, policy: DataFrame, profile: DataFrame, rules: Draft
     """The report with the present terms, a ``finding``, ``new_window``, ``new_fee``, ``rationale`` and ``measures``."""
     evidence = with_present_terms(report, policy).join(_choices(profile, rules), "product_category", "left")
     gap, window, fee = F.col("gap_points"), F.col("window"), F.col("fee")
+    category = F.col("product_category")
+    misspelled = F.col("current_window_days").isNull() & (category != standard_spelling("product_category"))
+    rushed = F.col("near_deadline_pct") / 100 * window >= rules.deadline_rush * DEADLINE_DAYS
     finding = (
         F.when(F.col("total_returns") < rules.min_returns, "too_few_returns")
+        .when(misspelled, "misspelled_category")
         .when(F.col("final_sale"), "final_sale_not_enforced")
         .when((gap >= rules.notable_gap_points) & (F.col("choice_pct") >= rules.min_choice_pct), "many_by_choice")
         .when(gap >= rules.notable_gap_points, "many_faults")
-        .when((gap <= -rules.notable_gap_points) & (F.col("near_deadline_pct") >= rules.rushed_pct), "window_too_short")
+        .when((gap <= -rules.notable_gap_points) & rushed, "window_too_short")
         .otherwise("in_line")
     )
     tighten, relax = F.col("finding") == "many_by_choice", F.col("finding") == "window_too_short"
@@ -80,13 +86,14 @@ def _rationale(rules: DraftingRules) -> Column:
     side = F.when(F.col("gap_points") < 0, "below").otherwise("above")
     conclusions = {
         "too_few_returns": phrase("That is too few to judge the terms by."),
+        "misspelled_category": phrase("No policy has this spelling, so correct the catalog instead of the terms."),
         "final_sale_not_enforced": phrase("The category is a final sale, so enforce that before changing its terms."),
         "many_by_choice": sentences(
             phrase(_figure("choice_pct"), "% of them were the customer's own choice, which stricter terms discourage."),
             phrase(f"{rules.coverage_pct}% of those were requested within ", F.col("covering_wait"), " days."),
         ),
         "many_faults": phrase("Most were due to faults in goods or delivery, which stricter terms would not prevent."),
-        "window_too_short": phrase(_figure("near_deadline_pct"), "% came in the window's last days, so it can be longer."),
+        "window_too_short": phrase(_figure("near_deadline_pct"), "% came in the last days, so customers are rushed."),
         "in_line": phrase("The figures call for no change."),
     }
     return sentences(
@@ -109,4 +116,4 @@ def _measures(rules: DraftingRules) -> Column:
         "Look into the months in which one reason jumped": F.col("spike_count") > 0,
     }
     enough = F.col("total_returns") >= rules.min_returns
-    return F.array_compact(F.array(*(F.when(enough & applies, text) for text, applies in advice.items())))
+    return those_that_apply({text: enough & applies for text, applies in advice.items()})

@@ -124,8 +124,7 @@ def _order_payment() -> Column:
 
 def _invoice() -> Column:
     return sentences(
-        "Invoice",
-        F.col("invoice_number"),
+        F.coalesce(phrase("Invoice ", F.col("invoice_number")), F.lit("One invoice")),
         phrase("is from ", date_text("invoice_date"), "."),
         phrase("Its total is ", money_text("invoice_total"), "."),
         _payment(),
@@ -136,9 +135,8 @@ def _invoice() -> Column:
 
 def _spend() -> Column:
     orders = F.col("total_orders")
-    return phrase(
-        "Last month you spent ", money_text("total_revenue"), " in ", orders, F.when(orders == 1, " order.").otherwise(" orders.")
-    )
+    noun = F.when(orders == 1, " order.").otherwise(" orders.")
+    return phrase("Last month you spent ", money_text("total_revenue"), " in ", orders, noun)
 
 
 REPLIES: dict[str, Callable[[], Column]] = {

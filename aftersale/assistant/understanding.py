@@ -100,11 +100,11 @@ def _named_products(questions: DataFrame, products: DataFrame) -> DataFrame:
     def runs_of(length: int) -> Column:
         return F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, length), " "))
 
-    phrases = questions.withColumn("words", F.split(F.lower("question"), r"[^\p{L}\p{N}-]+")).select(
-        "request_id", F.explode(F.array_distinct(F.concat(*map(runs_of, range(1, MAX_PRODUCT_WORDS + 1))))).alias("phrase")
-    )
+    runs = F.array_distinct(F.concat(*map(runs_of, range(1, MAX_PRODUCT_WORDS + 1))))
+    split = questions.withColumn("words", F.split(F.lower("question"), r"[^\p{L}\p{N}-]+"))
+    mentions = lookup(split.select("request_id", F.explode(runs).alias("phrase")), spellings, "phrase")
     exact_then_longest = F.struct(F.col("phrase") == kind, F.length(kind), kind)
-    return lookup(phrases, spellings, "phrase").groupBy("request_id").agg(F.max_by(kind, exact_then_longest).alias("product"))
+    return mentions.groupBy("request_id").agg(F.max_by(kind, exact_then_longest).alias("product"))
 
 
 def _period(text: Column, as_of: datetime) -> tuple[Column, Column]:

@@ -22,6 +22,11 @@ def wording(name: str, texts: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(code == known, text) for known, text in texts.items()))
 
 
+def those_that_apply(conditions: Mapping[str, Column]) -> Column:
+    """An array of the texts whose condition is true, in the given order."""
+    return F.array_compact(F.array(*(F.when(condition, text) for text, condition in conditions.items())))
+
+
 def phrase(*parts: Column | str) -> Column:
     """Run literal text and column values together. One missing value makes the whole phrase null."""
     return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))

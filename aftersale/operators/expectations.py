@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftersale.functions.display import those_that_apply
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -45,7 +47,7 @@ def keep_valid(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def quarantine(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that :func:`keep_valid` drops, with the names of the rules they fail in ``failed_rules``."""
-    failed = F.array_compact(F.array(*(F.when(~rule.passed, rule.name) for rule in rules)))
+    failed = those_that_apply({rule.name: ~rule.passed for rule in rules})
     return rows.where(~passes_all(rules)).withColumn("failed_rules", failed)
 
 

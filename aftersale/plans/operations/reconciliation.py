@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import money_sum, or_zero
+from aftersale.functions.display import those_that_apply
 from aftersale.operators.latest import latest_per_key
 from aftersale.operators.shapes import pick, stack
 from aftersale.plans.silver.tables import SILVER_TABLES
@@ -59,7 +60,7 @@ def reconcile_orders(silver: Tables, tolerance: Decimal = TOLERANCE) -> DataFram
         stack([orders, lines, invoices, payments, returns])
         .groupBy("order_id")
         .agg(F.count("status").alias("known"), *(money_sum(name).alias(name) for name in AMOUNTS))
-        .withColumn("discrepancies", F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items()))))
+        .withColumn("discrepancies", those_that_apply(tests))
         .where("known > 0 AND size(discrepancies) > 0")
         .drop("known")
     )

@@ -20,8 +20,8 @@ Reader = DataFrameReader | DataStreamReader
 # The problem is wrong_type, unknown_field or malformed. A malformed line has no field name and is its own raw value.
 PROBLEMS = "array<struct<field_name:string,problem:string,raw_value:string>>"
 
-# RFC 4180: a quote inside a field is doubled, and a backslash means nothing.
-CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
+# RFC 4180: a quote inside a field is doubled, and no other character escapes anything.
+CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_feed(reader: Reader, landing: str, feed: Feed) -> DataFrame:
@@ -42,7 +42,8 @@ def read_lines(reader: Reader, landing: str, feed: Feed) -> DataFrame:
 
 def read_csv_fields(reader: Reader, landing: str, feed: Feed, names: list[str]) -> DataFrame:
     """The first fields of each record as text. ``_malformed`` holds the line if it has more or fewer than that."""
-    return reader.options(**CSV_DIALECT).csv(
+    # With pruning on, Spark counts a line's fields only if the query happens to read all of them.
+    return reader.options(**CSV_DIALECT, columnPruning=False).csv(
         feed_files(landing, feed),
         schema=ddl(dict.fromkeys([*names, "_malformed"], "string")),
         columnNameOfCorruptRecord="_malformed",
