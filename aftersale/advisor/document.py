@@ -12,14 +12,14 @@ from aftersale.functions.periods import now
 def policy_document(effective: datetime) -> Column:
     """The document for a row of assessed drafts."""
     category, window, fee = F.col("product_category"), F.col("new_window"), F.col("new_fee")
-    savings = F.col("estimated_cost_savings")
+    savings = "estimated_cost_savings"
     sections = {
         "Scope": phrase("These terms cover all ", category, " products ordered from ", date_text(now(effective)), "."),
         "Return window": F.when(F.col("final_sale"), "These products are a final sale.").otherwise(
             phrase("You can ask for a return up to ", window, " days after your order.")
         ),
         "Condition of the goods": F.coalesce("conditions_text", F.lit("Send the goods back complete and clean.")),
-        "How to return": phrase("Ask for the return, wait for our approval, and ship the goods with the label we send."),
+        "How to return": phrase("Ask for the return, wait for our approval, and ship the goods with our label."),
         "Refunds": phrase("Once we have the goods, we refund to your original payment, your wallet or store credit."),
         "Restocking fee": F.when(fee == 0, "There is no restocking fee.").otherwise(
             phrase("If you changed your mind or the size is wrong, we keep ", fee, "% of the price.")
@@ -31,7 +31,7 @@ def policy_document(effective: datetime) -> Column:
             _change("window", F.col("window"), window, " days"),
             _change("fee", F.col("fee"), fee, "%"),
             F.col("rationale"),
-            F.when(savings > 0, phrase("These terms would have saved up to ", money_text("estimated_cost_savings"), ".")),
+            F.when(F.col(savings) > 0, phrase("These terms would have saved up to ", money_text(savings), ".")),
         ),
     }
     parts = (phrase(f"## {heading}\n\n", text) for heading, text in sections.items())

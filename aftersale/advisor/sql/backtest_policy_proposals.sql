@@ -16,7 +16,7 @@ SELECT policy_id, product_category, proposed_return_window_days, proposed_restoc
     claimed_return_reduction_pct: estimated_return_reduction_pct, claimed_cost_savings: estimated_cost_savings,
     barred_returns: count(*) FILTER (barred),
     estimated_return_reduction_pct:
-        ((20000 * count(*) FILTER (barred) + count(return_id)) // nullif(2 * count(return_id), 0) * 0.01)::DECIMAL(5, 2),
+        ((20000 * barred_returns + count(return_id)) // nullif(2 * count(return_id), 0) * 0.01)::DECIMAL(5, 2),
     estimated_cost_savings: try_cast(round(ifnull(sum(saved), 0), 2) AS DECIMAL(12, 2))
 FROM effects
 GROUP BY ALL

@@ -38,7 +38,8 @@ def get_current_policy(shop: Shop, category: str | DataFrame) -> DataFrame:
 
 def register_for_sql(shop: Shop) -> None:
     """Offer the lookups as SQL table functions, as in ``SELECT * FROM get_current_policy('Clothing')``."""
-    categories = shop.silver["products"].select("category").union(shop.bronze["return_policy"].select("product_category"))
+    with_policy = shop.bronze["return_policy"].select("product_category")
+    categories = shop.silver["products"].select("category").union(with_policy)
     tools = (
         (get_return_analysis, "product_category", "month_rank"),
         (get_abuse_signals, "most_returned_category", "rate_rank"),

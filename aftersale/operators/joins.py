@@ -9,20 +9,21 @@ when its size is under the session's threshold, and shuffles it otherwise.
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from aftersale.operators.shapes import stack
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """Make an aggregated table go through a shuffle of its own on the way into a join.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Make rows go through a shuffle of their own on the way into a join.
 
-    An aggregate is already partitioned by its key, so Spark would join it in place, and one task would get all the
-    other side's rows of a hot key. Coalescing to more partitions than there are moves no data, but makes Spark forget
-    the partitioning. The price is one more shuffle of one row per key, and nothing if the summary is broadcast.
+    The result of an aggregation or join is already partitioned by its key, so Spark would join it in place, and one
+    task would get all the other side's rows of a hot key. Coalescing to more partitions than there are moves no data,
+    but makes Spark forget the partitioning. The price is one more shuffle, and nothing if either side is broadcast.
     """
-    return summary.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -35,14 +36,15 @@ def referenced_by(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
-def with_children(parents: DataFrame, children: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
-    """A left join in which one parent may own most of the children.
+def padded(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The children, plus a row of nulls for each parent that has none. The parents' keys must not be null.
 
-    It runs as an inner join, which can be split on both sides, plus the parents that have no child. If ``children`` is
-    costly to compute, ``keys`` may name a cheaper table with the same keys.
+    An inner join with the result is a left join with the children. Unlike that, it can be split on both sides, which
+    matters when one order may own a third of all lines. The price is one aggregation of the two tables' keys.
     """
-    childless = lookup(parents, (children if keys is None else keys).select(key).distinct(), key, "left_anti")
-    return stack([parents.join(children, key), childless])
+    keys = stack([parents.selectExpr(key, "false AS is_child"), children.selectExpr(key, "true AS is_child")])
+    childless = keys.groupBy(key).agg(F.bool_or("is_child").alias("has_child")).where("NOT has_child")
+    return stack([children, childless.select(key)])
 
 
 def same_group(left: DataFrame, right: DataFrame, names: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftersale.operators.joins import lookup, with_children
+from aftersale.operators.joins import lookup, padded
 from aftersale.operators.shapes import pick
 from aftersale.plans.gold.payments import latest_payment
 from aftersale.tables import Tables
@@ -45,7 +45,7 @@ def customer_orders(silver: Tables) -> DataFrame:
     customers = pick(silver["customers"], "customer_id", "customer_name", "email", "loyalty_tier")
 
     # Payments join the narrow invoices first, so the wide rows never have to be shuffled by invoice.
-    billed = with_children(orders, lookup(invoices, payments, "invoice_id", "left"), "order_id")
+    billed = orders.join(lookup(padded(invoices, orders, "order_id"), payments, "invoice_id", "left"), "order_id")
     summarised = lookup(billed, line_summary, "order_id", "left")
     return lookup(summarised, customers, "customer_id").select(CUSTOMER_ORDERS_COLUMNS)
 
@@ -74,9 +74,10 @@ def invoice_details(silver: Tables) -> DataFrame:
     )
     orders = pick(silver["orders"], "order_id", "order_date", order_channel="channel")
     products = pick(silver["products"], "product_id", "product_name", "sku", "brand", product_category="category")
-    lines = silver["order_items"].drop("ingested_at").join(products, "product_id", "left")
+    lines = padded(silver["order_items"], invoices, "order_id").join(products, "product_id", "left")
 
-    # The header is completed first, so the join that multiplies the rows is the last one.
+    # The header is completed first, so the join that multiplies the rows is the last one. It must not directly follow
+    # the other join by order, or it would run in place and a very long order could not be split.
     paid = lookup(invoices, latest_payment(silver["payments"]), "invoice_id", "left")
-    headers = lookup(paid, customers, "customer_id").join(orders, "order_id")
-    return with_children(headers, lines, "order_id", keys=silver["order_items"]).select(INVOICE_DETAILS_COLUMNS)
+    headers = lookup(paid.join(orders, "order_id"), customers, "customer_id")
+    return headers.join(lines, "order_id").select(INVOICE_DETAILS_COLUMNS)

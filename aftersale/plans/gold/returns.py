@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aftersale import codes
 from aftersale.functions.display import wording
-from aftersale.operators.joins import lookup, with_children
+from aftersale.operators.joins import lookup, padded
 from aftersale.operators.shapes import pick
 from aftersale.plans.gold.payments import latest_charge_and_refund
 from aftersale.tables import Tables
@@ -46,7 +46,8 @@ def customer_returns(silver: Tables) -> DataFrame:
     products = pick(silver["products"], "product_id", "product_name", "sku", product_category="category")
 
     tracked = (
-        with_children(silver["returns"], parcels, "return_id")
+        silver["returns"]
+        .join(padded(parcels, silver["returns"], "return_id"), "return_id")
         .join(lines, "order_item_id", "left")
         .join(orders, "order_id", "left")
         .join(products, "product_id", "left")

@@ -29,12 +29,11 @@ def order_totals(
     subtotal = F.col("subtotal")
     tax = (subtotal * F.lit(tax_rate)).cast(MONEY_TOTAL)
     shipping = F.when(subtotal < F.lit(free_shipping_from), F.lit(shipping_fee)).otherwise(0).cast("decimal(10,2)")
+    total = (subtotal + tax + shipping).cast(MONEY_TOTAL)
     return (
         order_items.groupBy("order_id")
         .agg(F.count("*").alias("line_count"), or_zero(money_sum("line_total")).alias("subtotal"))
-        .withColumns(
-            {"tax_amount": tax, "shipping_cost": shipping, "total_amount": (subtotal + tax + shipping).cast(MONEY_TOTAL)}
-        )
+        .withColumns({"tax_amount": tax, "shipping_cost": shipping, "total_amount": total})
     )
 
 

@@ -42,7 +42,7 @@ def brand_defective_rate(analysis: DataFrame) -> DataFrame:
 
 
 def compare_reasons(customer_returns: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """A row per reason with two columns for each category, such as ``pet_supplies_returns`` and ``pet_supplies_pct``."""
+    """A row per reason with two columns per category, such as ``pet_supplies_returns`` and ``pet_supplies_pct``."""
     prefixes = {re.sub(r"\W+", "_", category.lower()): category for category in categories}
     if len(prefixes) < len(categories):
         raise ValueError(f"The categories {categories} would share column names")

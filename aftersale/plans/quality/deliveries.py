@@ -42,4 +42,4 @@ def schema_drift(bronze: Tables) -> DataFrame:
 
 
 def _load_columns(bronze: Tables) -> DataFrame:
-    return stack(rows.select(F.lit(feed).alias("feed"), "source_file", "_rescued_data") for feed, rows in bronze.items())
+    return stack(bronze[feed].select(F.lit(feed).alias("feed"), "source_file", "_rescued_data") for feed in bronze)

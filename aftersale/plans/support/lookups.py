@@ -124,7 +124,7 @@ def invoices_in_period(asks: DataFrame, shop: Shop) -> DataFrame:
         order_id invoice_number invoice_date invoice_total invoice_due_date is_overdue payment_status invoice_pdf_url
     """.split()
     return (
-        asks.join(shop.gold["customer_orders"].where("invoice_date IS NOT NULL"), "customer_id")
+        asks.join(splittable(shop.gold["customer_orders"].where("invoice_date IS NOT NULL")), "customer_id")
         .where("period_start IS NULL OR to_date(invoice_date) >= period_start")
         .where("period_end IS NULL OR to_date(invoice_date) < period_end")
         .select(*ASKER, *shown)
@@ -140,7 +140,7 @@ def spend_last_month(asks: DataFrame, shop: Shop) -> DataFrame:
 
 
 def _of_customer(asks: DataFrame, rows: DataFrame, shown: str) -> DataFrame:
-    return asks.join(rows, "customer_id").select(*ASKER, *shown.split())
+    return asks.join(splittable(rows), "customer_id").select(*ASKER, *shown.split())
 
 
 def _quoted_record(asks: DataFrame, rows: DataFrame, number: str, shown: str) -> DataFrame:

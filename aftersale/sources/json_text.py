@@ -24,13 +24,17 @@ _BARE_VALUE = (
     rf'((?:\A\s*+\{{|\G(?!\A))(?:[^"\[\]{{}}\dtf-]++|{_STRING}|{_nested(8)})*+)({_NUMBER}|true|false)(?=\s*+[,}}])'
 )
 
+# A field whose number is anything but a plain integer or amount. Spark leaves those two as they are written.
+_UNUSUAL_NUMBER = r'"\s*+:\s*+(?=[-\d])(?!(?:0|-?[1-9]\d*+|-?\d{1,7}+\.\d[1-9]?)\s*+[,}])'
+
 
 def parse(line: Column) -> Column:
     """The input for :func:`members`. Keep it in a column of its own, so that each line is parsed once.
 
-    Bare values are put in quotes first, because Spark would respell them: 1.50 as 1.5, and 10000000.0 as 1.0E7.
+    Spark would respell 1.50 as 1.5 and 10000000.0 as 1.0E7, so such numbers are put in quotes first.
     """
-    return _parse(F.regexp_replace(line, _BARE_VALUE, '$1"$2"'))
+    quoted = F.regexp_replace(line, _BARE_VALUE, '$1"$2"')
+    return _parse(F.when(line.rlike(_UNUSUAL_NUMBER), quoted).otherwise(line))
 
 
 def parse_without_bare_values(line: Column) -> Column:

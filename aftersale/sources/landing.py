@@ -1,8 +1,8 @@
 """The landing zone: the folder into which the feeds' files are delivered.
 
 A feed's files lie at any depth under ``<landing>/<feed>/``. Where deliveries are captured as a table of text lines
-instead, :func:`land_lines` writes them out as ``feed=<feed>/file_name=<name>/``. Each such folder is read as the one
-file that it stands for, so nothing has to be renamed, and a large file can be written in parts.
+instead, :func:`land_lines` writes them out as ``feed=<feed>/file=<name>@<part>/``. Such a folder is read as part of
+the file that it names, so nothing has to be renamed, and a large file can be written by several tasks.
 """
 
 from collections.abc import Collection
@@ -15,7 +15,7 @@ from aftersale.sources.feeds import CSV_FEEDS, FEEDS, Feed
 
 LINES_PER_PART = 1_000_000
 
-_FILE_FOLDER = "/file_name="
+_FILE_FOLDER = "/file="
 
 
 def feed_folders(feed: Feed) -> tuple[str, str]:
@@ -35,7 +35,7 @@ def is_record(line: str) -> Column:
 def lineage() -> list[Column]:
     """``source_file`` and ``file_mod_time`` of rows that come straight from a file reader."""
     path = F.col("_metadata.file_path")
-    folder_name = F.substring_index(F.substring_index(path, _FILE_FOLDER, -1), "/", 1)
+    folder_name = F.substring_index(F.substring_index(path, _FILE_FOLDER, -1), "@", 1)
     # Spark reports paths as URIs. A folder's name was escaped twice more: by land_lines, and as a partition value.
     name = F.when(path.contains(_FILE_FOLDER), _unescape(folder_name, 3)).otherwise(
         _unescape(F.col("_metadata.file_name"), 1)
@@ -60,11 +60,12 @@ def land_lines(lines: DataFrame, landing: str, feeds: Collection[str] = FEEDS) -
     safe_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
     (
         lookup(records, layout, file)
-        .select("feed", safe_name.alias("file_name"), F.explode(parts).alias("part"), "line_id", "line_text")
-        .repartition(*file, "part")
-        .sortWithinPartitions(*file, "part", "line_id")
+        .withColumn("part", F.explode(parts))
+        .select("feed", F.concat_ws("@", safe_name, "part").alias("file"), "line_id", "line_text")
+        .repartition("feed", "file")
+        .sortWithinPartitions("feed", "file", "line_id")
         .drop("line_id")
-        .write.partitionBy(*file, "part")
+        .write.partitionBy("feed", "file")
         .text(landing)
     )
 

@@ -5,12 +5,15 @@ kept with unknown fields and broken lines in ``_rescued_data``, a JSON list of `
 batch and streaming reads.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from aftersale.functions.convert import read_as
-from aftersale.operators.shapes import stack
 from aftersale.sources import json_text
 from aftersale.sources.feeds import FEEDS, JSON_FEEDS, Feed, ddl
 from aftersale.sources.landing import feed_files, is_record, lineage
@@ -27,12 +30,15 @@ CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuote
 def read_feed(reader: Reader, landing: str, feed: Feed) -> DataFrame:
     """The feed's columns, ``_rescued_data``, ``source_file`` and ``file_mod_time``."""
     if feed.file_format == "csv":
-        fields = read_csv_fields(reader, landing, feed, list(feed.columns)).select("*", *lineage())
-        checked = _check(fields.withColumn("_unknown", F.array().cast(PROBLEMS)), feed)
+        records = read_csv_fields(reader, landing, feed, list(feed.columns)).select("*", *lineage())
+        texts = {name: F.col(name) for name in feed.columns}
+        problems = _problems(feed, texts, F.col("_malformed"))
     else:
-        checked = _check(_json_fields(read_lines(reader, landing, feed).select("value", *lineage()), feed), feed)
-    rescued = F.when(F.size("_problems") > 0, F.to_json("_problems"))
-    return checked.select(*feed.columns, rescued.alias("_rescued_data"), "source_file", "file_mod_time")
+        records = _with_members(read_lines(reader, landing, feed).select("value", *lineage()), "value")
+        texts = _json_texts(feed)
+        problems = _json_problems(feed, "value")
+    typed = (read_as(texts[name], type_name).alias(name) for name, type_name in feed.columns.items())
+    return records.select(*typed, F.to_json(problems).alias("_rescued_data"), "source_file", "file_mod_time")
 
 
 def read_lines(reader: Reader, landing: str, feed: Feed) -> DataFrame:
@@ -53,44 +59,44 @@ def read_csv_fields(reader: Reader, landing: str, feed: Feed, names: list[str])
 
 def json_problems(lines: DataFrame) -> DataFrame:
     """A row for each problem that loading would rescue from a table of ``line_id``, ``feed`` and ``line_text``."""
+    records = _with_members(lines.where(F.col("feed").isin(JSON_FEEDS) & is_record("line_text")), "line_text")
+    by_feed = (F.when(F.col("feed") == name, _json_problems(FEEDS[name], "line_text")) for name in JSON_FEEDS)
+    # The outer form keeps Spark from deriving a filter that would parse every line a second time.
+    return (
+        records.withColumn("problems", F.coalesce(*by_feed))
+        .select("line_id", "feed", F.inline_outer("problems"))
+        .where("problem IS NOT NULL")
+    )
 
-    def problems_of(feed: Feed) -> DataFrame:
-        records = lines.where((F.col("feed") == feed.name) & is_record("line_text"))
-        fields = _json_fields(records.withColumnRenamed("line_text", "value"), feed)
-        return _check(fields, feed).select("line_id", "feed", "_problems")
 
-    # The outer form keeps Spark from deriving a filter that would parse every line a second time.
-    problems = stack(problems_of(FEEDS[name]) for name in JSON_FEEDS)
-    return problems.select("line_id", "feed", F.inline_outer("_problems")).where("problem IS NOT NULL")
+def _with_members(lines: DataFrame, line: str) -> DataFrame:
+    parsed = lines.withColumn("_parsed", json_text.parse(F.col(line)))
+    return parsed.withColumn("_members", json_text.members("_parsed"))
 
 
-def _json_fields(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's columns as text, ``_malformed`` and the ``_unknown`` fields to lines in the column ``value``."""
-    members = F.col("_members")
-    unknown = F.array_except(F.map_keys(members), F.lit(list(feed.columns)))
-    listed = F.transform(unknown, lambda name: _problem(name, "unknown_field", members[name]))
-    return (
-        lines.withColumn("_parsed", json_text.parse(F.col("value")))
-        .withColumn("_members", json_text.members("_parsed"))
-        .select(
-            *lines.columns,
-            *(members[name].alias(name) for name in feed.columns),
-            F.when(members.isNull(), F.col("value")).alias("_malformed"),
-            F.coalesce(listed, F.array()).alias("_unknown"),
-        )
-    )
+def _json_texts(feed: Feed) -> dict[str, Column]:
+    return {name: F.col(f"_members.{name}") for name in feed.columns}
 
 
-def _check(fields: DataFrame, feed: Feed) -> DataFrame:
-    """Convert the feed's columns from text, and list everything that does not fit in ``_problems``."""
-    typed = {name: read_as(F.col(name), type_name) for name, type_name in feed.columns.items() if type_name != "string"}
-    misfits = (
-        F.when(value.isNull() & F.col(name).isNotNull(), _problem(F.lit(name), "wrong_type", F.col(name)))
-        for name, value in typed.items()
-    )
-    line = F.col("_malformed")
-    malformed = F.when(line.isNotNull(), _problem(F.lit(None).cast("string"), "malformed", line))
-    return fields.withColumns(typed | {"_problems": F.concat(F.array_compact(F.array(malformed, *misfits)), "_unknown")})
+def _json_problems(feed: Feed, line: str) -> Column:
+    members = F.col("_members")
+    known_fields = " + ".join(f"int(map_contains_key(_members, '{name}'))" for name in feed.columns)
+    unknown_names = F.array_except(F.map_keys(members), F.lit(list(feed.columns)))
+    unknown = F.transform(unknown_names, lambda name: _problem(name, "unknown_field", members[name]))
+    has_unknown = (F.size(members) > F.expr(known_fields)) & (F.size(unknown_names) > 0)
+    return _problems(feed, _json_texts(feed), F.when(members.isNull(), F.col(line)), (has_unknown, unknown))
+
+
+def _problems(feed: Feed, texts: Mapping[str, Column], malformed_line: Column, *more: tuple[Column, Column]) -> Column:
+    """A record's list of problems, or null. Each check is a cheap test and the entries to list if it is true."""
+    checks = [(malformed_line.isNotNull(), F.array(_problem(F.lit(None).cast("string"), "malformed", malformed_line)))]
+    for name, type_name in feed.columns.items():
+        if type_name != "string":
+            misfit = texts[name].isNotNull() & read_as(texts[name], type_name).isNull()
+            checks.append((misfit, F.array(_problem(F.lit(name), "wrong_type", texts[name]))))
+    checks += more
+    listed = F.concat(*(F.when(test, entries).otherwise(F.array()) for test, entries in checks))
+    return F.when(reduce(or_, (test for test, _ in checks)), listed)
 
 
 def _problem(field_name: Column, problem: str, raw_value: Column) -> Column:

@@ -19,8 +19,8 @@ def update_return_analysis(returns: DataFrame, silver: Tables, folder: str, as_o
     """Take a stream of bronze returns into the analysis in ``folder``.
 
     Distinct counts cannot be added up across batches. So each return is matched with ``silver`` once and kept, by
-    month, and a batch recomputes just the months it touches. There is no watermark, so no month is ever closed. A return
-    is matched and aged as things stand when it arrives; the regular refresh catches up with later changes.
+    month, and a batch recomputes just the months it touches. There is no watermark, so no month is ever closed. A
+    return is matched and aged as things stand when it arrives; the regular refresh catches up with later changes.
     """
     month = or_zero(F.year("return_month") * 100 + F.month("return_month"))
 

@@ -56,7 +56,8 @@ def advised(spark, shop, tmp_path_factory):
 
 
 def entries(spark, *rows):
-    return table(spark, INPUT_SCHEMAS["policy_proposals"], [{"policy_id": "P", "entered_at": TODAY} | row for row in rows])
+    usual = {"policy_id": "P", "entered_at": TODAY}
+    return table(spark, INPUT_SCHEMAS["policy_proposals"], [usual | row for row in rows])
 
 
 def test_terms_change_only_where_they_would_help(advised):

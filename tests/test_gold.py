@@ -59,13 +59,10 @@ def test_a_second_parcel_doubles_tracking_but_not_the_refund(spark):
 
 
 def test_risk_levels_start_just_above_their_thresholds(spark):
-    habits = {"low": (10, 3), "medium": (6, 3), "high": (5, 3), "rare": (2, 2)}
-    shop = shop_with(
-        spark,
-        customers=[{"customer_id": name} for name in habits],
-        orders=[{"order_id": f"{name}{n}", "customer_id": name} for name in habits for n in range(habits[name][0])],
-        returns=[{"return_id": f"{name}{n}", "order_id": f"{name}{n}"} for name in habits for n in range(habits[name][1])],
-    )
+    ordered = {"low": 10, "medium": 6, "high": 5, "rare": 2}
+    orders = [{"order_id": f"{name}{n}", "customer_id": name} for name in ordered for n in range(ordered[name])]
+    returns = [{"return_id": f"{name}{n}", "order_id": f"{name}{n}"} for name in ordered for n in range(3)]
+    shop = shop_with(spark, customers=[{"customer_id": name} for name in ordered], orders=orders, returns=returns)
     found = values(shop.gold["abuse_signals"], "customer_id", "abuse_risk_level")
     assert found == [("high", "high_risk"), ("low", "low_risk"), ("medium", "medium_risk")]
 

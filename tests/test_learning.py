@@ -64,4 +64,5 @@ def test_later_returns_do_not_reach_the_model(spark, sample_dir, scored):
 
 
 def test_without_history_the_probability_is_still_a_number(spark):
-    assert values(score_later_lines(shop_with(spark).silver, CUTOFF), "was_returned", "return_probability") == [(True, 0)]
+    scored = score_later_lines(shop_with(spark).silver, CUTOFF)
+    assert values(scored, "was_returned", "return_probability") == [(True, 0)]

@@ -55,7 +55,8 @@ def test_publishing_again_replaces_only_that_definition(warehouse):
 def test_sql_users_choose_the_grain(spark, orders):
     register_for_sql(ORDER_METRICS, orders)
     by_channel = spark.sql("SELECT * FROM order_metrics(array('order_channel'))")
-    assert values(by_channel, "order_channel", "order_status", "unique_customers") == [(None, None, 1), ("web", None, 1)]
+    found = values(by_channel, "order_channel", "order_status", "unique_customers")
+    assert found == [(None, None, 1), ("web", None, 1)]
     assert values(spark.sql("SELECT * FROM order_metrics(array())"), "total_orders", "unique_customers") == [(2, 1)]
 
 

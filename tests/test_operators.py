@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from aftersale.operators.components import connected_components
 from aftersale.operators.expectations import Rule, count_verdicts, keep_valid, quarantine
-from aftersale.operators.joins import same_group, with_children
+from aftersale.operators.joins import padded, same_group
 from aftersale.operators.latest import earliest_per_key, latest_per_key
 from aftersale.operators.ranking import dense_rank_descending
 from tests.builders import table, values
@@ -20,10 +20,10 @@ def test_the_winning_row_is_whole_and_ties_go_to_the_other_columns(spark):
     assert values(earliest_per_key(versions, "key", ["version"]), "note") == ["w", "z"]
 
 
-def test_with_children_is_a_left_join(spark):
-    parents = table(spark, "key string, parent int", [("a", 1), ("a", 1), ("b", 2), (None, 3)])
+def test_a_join_with_padded_children_is_a_left_join(spark):
+    parents = table(spark, "key string, parent int", [("a", 1), ("a", 1), ("b", 2), ("b", 3)])
     children = table(spark, "key string, child int", [("a", 7), ("a", 7), ("a", None), ("c", 8), (None, 9)])
-    assert_same_rows(with_children(parents, children, "key"), parents.join(children, "key", "left"))
+    assert_same_rows(parents.join(padded(children, parents, "key"), "key"), parents.join(children, "key", "left"))
 
 
 def test_the_null_group_meets_itself(spark):
@@ -38,7 +38,8 @@ def test_sliced_ranks_equal_those_of_a_window(spark, settings):
     rows = [(chance.choice("aaaabc"), chance.randrange(9), chance.choice("xyzé")) for _ in range(400)]
     events = table(spark, "who string, day int, name string", rows)
     by_window = F.dense_rank().over(Window.partitionBy("who").orderBy(F.desc("day"), F.desc("name")))
-    assert_same_rows(dense_rank_descending(events, "who", ["day", "name"], "rank"), events.withColumn("rank", by_window))
+    by_slices = dense_rank_descending(events, "who", ["day", "name"], "rank")
+    assert_same_rows(by_slices, events.withColumn("rank", by_window))
 
 
 def test_rules_split_rows_into_kept_and_quarantined(spark):

@@ -21,13 +21,15 @@ def rescued(rows, key):
 
 
 def members_of(spark, lines):
-    parsed = table(spark, "line string", [(line,) for line in lines]).withColumn("parsed", json_text.parse(F.col("line")))
+    rows = table(spark, "line string", [(line,) for line in lines])
+    parsed = rows.withColumn("parsed", json_text.parse(F.col("line")))
     return dict(parsed.select("line", json_text.members("parsed")).collect())
 
 
 def test_json_values_stay_as_written(spark):
     line = r'{"a": 1.50, "b": {"n": [1, "}"]}, "c": "x\"7, \\", "d": 10000000.0, "e": -1E3, "f": true, "g": null}'
-    expected = {"a": "1.50", "b": '{"n":[1,"}"]}', "c": 'x"7, \\', "d": "10000000.0", "e": "-1E3", "f": "true", "g": None}
+    numbers = {"a": "1.50", "d": "10000000.0", "e": "-1E3"}
+    expected = numbers | {"b": '{"n":[1,"}"]}', "c": 'x"7, \\', "f": "true", "g": None}
     assert members_of(spark, [line]) == {line: expected}
 
 
@@ -48,7 +50,8 @@ def test_damaged_lines_are_judged_as_by_a_strict_parser(spark):
         return {name: json.dumps(value) if isinstance(value, bool) else value for name, value in record.items()}
 
     chance, whole = random.Random(11), '{"id": "A-1", "qty": 20, "price": -1.50, "ok": true, "note": null}'
-    lines = {"{}", "null", "[]", "12", whole * 2, f"[{whole}]", f"{whole},{whole}", f"{whole}]", whole.replace('"', "'")}
+    lines = {"{}", "null", "[]", "12", whole * 2, f"[{whole}]", f"{whole},{whole}", f"{whole}]"}
+    lines.add(whole.replace('"', "'"))
     for _ in range(1500):
         at = chance.randrange(len(whole))
         lines.add(whole[:at] + chance.choice(['"', ",", "}", "{", "0", "e", "-", " ", ":", "\\", ""]) + whole[at + 1 :])
@@ -79,7 +82,8 @@ def test_csv_rows_keep_what_fits_and_rescue_the_rest(spark, tmp_path):
     lines = ["", "any,header", 'fits,30,0," a, ""b"" \\",TRUE,"",', "#short,14", "long,1,2,,,,,x", "misfit,two,5,,,,"]
     deliver(tmp_path, "return_policy", "a.csv", lines)
     rows = read_feed(spark.read, str(tmp_path), FEEDS["return_policy"])
-    assert values(rows, "product_category", "return_window_days", "conditions_text", "is_final_sale", "reason_code") == [
+    found = values(rows, "product_category", "return_window_days", "conditions_text", "is_final_sale", "reason_code")
+    assert found == [
         ("#short", 14, None, None, None),
         ("fits", 30, ' a, "b" \\', True, None),
         ("long", 1, None, None, None),

@@ -67,7 +67,8 @@ def test_periods_are_read_from_the_question(spark, untrained_router):
 
 def test_a_small_inbox_is_answered_in_sentences(spark, untrained_router):
     returnable = "Blue Kettle from order ORD-1 can be returned. Days left: 14. The refund would be about $100.00."
-    refund = "Blue Kettle, return RET-1: Your return request is being reviewed (1-2 business days). The amount is $100.00."
+    reviewed = "Your return request is being reviewed (1-2 business days)"
+    refund = f"Blue Kettle, return RET-1: {reviewed}. The amount is $100.00."
     inbox = [
         ("C1", "Can I return the ketle from my last order?", returnable),
         ("ADA@shop.example", "where is my refund", refund),
