@@ -9,7 +9,7 @@ from aftersale.functions.display import wording
 from aftersale.learning.routing import QuestionRouter
 from aftersale.operators.joins import lookup
 from aftersale.operators.shapes import stack
-from aftersale.plans.support.identify import identify
+from aftersale.plans.support.identify import identify_all
 from aftersale.plans.support.lookups import ASK_DETAILS, ASKER, LOOKUPS
 from aftersale.session import checkpoint, run_concurrently
 from aftersale.shop import Shop
@@ -22,8 +22,8 @@ def answer_questions(questions: DataFrame, shop: Shop, router: QuestionRouter) -
     request without any gets one row that says why. ``outcome`` is answered, nothing_found, unknown_customer or
     unclear_question.
     """
-    requests = understand(questions, router, shop.silver["products"], shop.as_of)
-    asks = checkpoint(identify(requests, shop.silver["customers"], "left").select(*ASKER, "intent", *ASK_DETAILS))
+    requests = checkpoint(understand(questions, router, shop.silver["products"], shop.as_of))
+    asks = checkpoint(identify_all(requests, shop.silver["customers"]).select(*ASKER, "intent", *ASK_DETAILS))
 
     def answer(intent: str) -> DataFrame:
         found = LOOKUPS[intent](asks.where(F.col("intent") == intent).dropna(subset="customer_id"), shop)

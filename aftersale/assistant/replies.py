@@ -53,6 +53,7 @@ def _can_be_returned() -> Column:
 
 def _recent_order() -> Column:
     return sentences(
+        phrase(F.col("recency"), "."),
         phrase("Order ", F.col("order_id"), " of ", date_text("order_date"), " was ", F.col("order_status"), "."),
         phrase("Its total is ", money_text("order_total"), "."),
         _payment(),

@@ -9,8 +9,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from aftersale.advisor.monthly import run_advisor
+from aftersale.jobs.catalog import attach
+from aftersale.jobs.metric_views import available_views
 from aftersale.jobs.refresh import inventory, refresh, superseded_releases
-from aftersale.plans.metrics.definitions import METRIC_VIEWS
+from aftersale.plans.metrics.definitions import METRIC_VIEWS, find_view
 from aftersale.plans.support.lookups import ASK_DETAILS, LOOKUPS, answer_customer
 from aftersale.reports import REPORTS
 from aftersale.session import build_session
@@ -50,12 +52,18 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    attach(Warehouse(spark, args.warehouse, args.name))
+    return spark.sql(args.statement)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return REPORTS[args.report](_at_time(spark, args), args.data)
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    view, shop = METRIC_VIEWS[args.view], open_shop(_at_time(spark, args), args.data)
+    view = find_view(args.view, available_views(Warehouse(spark, args.data)))
+    shop = open_shop(_at_time(spark, args), args.data)
     return view.evaluate(shop.gold[view.source], args.by, args.measures, args.where)
 
 
@@ -102,11 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--full", action="store_true", help="load all files again")
     job("advise", _advise, "draft, check and log next month's return policies")
     job("superseded", _superseded, "name the folders of earlier refreshes that are no longer needed")
+    job("sql", _sql, "run SQL over the tables, metric views and lookups").add_argument("statement")
 
     options = question("report", _report, "run a ready-made report")
     options.add_argument("report", choices=REPORTS, metavar="REPORT")
     options = question("metrics", _metrics, "evaluate a metric view at any grain")
-    options.add_argument("view", choices=METRIC_VIEWS)
+    options.add_argument("view", help=f"{', '.join(METRIC_VIEWS)}, or one that was published")
     options.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     options.add_argument("--measures", nargs="+", default=[], metavar="MEASURE")
     options.add_argument("--where", help="SQL filter on the view's gold table")

@@ -5,6 +5,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from aftersale.plans.metrics.definitions import METRIC_VIEWS
 from aftersale.plans.metrics.view import MetricView
 from aftersale.sources.warehouse import Warehouse
 
@@ -22,6 +23,11 @@ def published_views(warehouse: Warehouse) -> dict[str, MetricView]:
     return {} if release is None else {name: MetricView.from_dict(view) for name, view in release.facts.items()}
 
 
+def available_views(warehouse: Warehouse) -> dict[str, MetricView]:
+    """The published views, and those of the library that no published one replaces."""
+    return METRIC_VIEWS | published_views(warehouse)
+
+
 def register_for_sql(view: MetricView, rows: DataFrame) -> None:
     """Offer a view to the session's SQL users as a table function of the dimensions they want.
 

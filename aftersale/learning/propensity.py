@@ -67,7 +67,8 @@ def score_later_lines(silver: Tables, cutoff: datetime) -> DataFrame:
         later, probability = model.transform(described.where("label IS NULL")), vector_to_array("probability")[1]
     else:
         later, probability = lines.where("label IS NULL"), F.lit(overall_rate)
-    return later.select("order_item_id", "was_returned", probability.alias("return_probability"))
+    # Further places would only show in which order the tasks' gradients were added up.
+    return later.select("order_item_id", "was_returned", F.round(probability, 6).alias("return_probability"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

@@ -2,15 +2,21 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of edges
 never grows, and the number of passes grows with the logarithm of the longest chain. A node's neighbours are never
-gathered in one place: their minimum is aggregated and joined back.
+gathered in one place: their minimum is aggregated and joined back. Finished components are set aside after each pass,
+so one long chain does not keep all the pairs waiting, and every task flattens the batch of edges that it has in hand,
+which settles the last few thousand edges at once.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftersale.operators.joins import lookup
-from aftersale.operators.shapes import pick
-from aftersale.session import checkpoint
+from aftersale.operators.shapes import pick, stack
+from aftersale.session import new_work_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,14 +25,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns, the two ends. Edges from a node to itself or to null are ignored, so only nodes with at
     least one neighbour appear.
     """
-    ends = edges.columns
+    spark = edges.sparkSession
+    folder, steps = new_work_folder(spark, "components"), count()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        # A checkpoint would keep the size estimate of its joins, which is squared again in every pass.
+        path = f"{folder}/{next(steps)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     # From here on every edge points from the greater node down to a lesser parent.
-    downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node <> parent")
-    links = checkpoint(downward.distinct())
-    while not _only_stars(links):
-        links = checkpoint(_merge_parents(_skip_to_grandparents(links)))
-    roots = pick(links, node="parent", component="parent").distinct()
-    return pick(links, "node", component="parent").unionByName(roots)
+    ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")]
+    links = stored(_flatten_batches(edges.select(ends).where("node <> parent").distinct()))
+    stars = []
+    while not (tangled := stored(_tangled_parents(links))).isEmpty():
+        stars.append(links.join(tangled, "parent", "left_anti"))
+        links = stored(_flatten_batches(_merge_parents(_skip_to_grandparents(links.join(tangled, "parent")))))
+    members = stack([*stars, links])
+    roots = pick(members, node="parent", component="parent").distinct()
+    return stack([pick(members, "node", component="parent"), roots])
+
+
+def _tangled_parents(links: DataFrame) -> DataFrame:
+    """The parents that are not yet the centre of a star, in which no child takes part in another edge."""
+    ends = links.select(F.posexplode(F.array("node", "parent")).alias("side", "node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or(F.col("side") == 0).alias("is_child"))
+    busy = lookup(links, degrees.where("is_child AND edges > 1"), "node")
+    return busy.select(F.explode(F.array("node", "parent")).alias("parent")).distinct()
+
+
+def _flatten_batches(links: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by stars that connect the same nodes."""
+
+    # Defined here so that it is sent to the executors by value, and they do not need the library installed.
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root_of(node: object) -> object:
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for edge in zip(*batch.to_pydict().values(), strict=True):
+                lesser, greater = sorted(map(root_of, edge))
+                if lesser != greater:
+                    parents[greater] = lesser
+            yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=batch.schema)
+
+    return links.mapInArrow(flatten, links.schema)
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -44,10 +93,3 @@ def _merge_parents(links: DataFrame) -> DataFrame:
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     merged = lookup(links, _least_parents(links), "node")
     return merged.select(child.alias("node"), F.col("least").alias("parent")).distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent takes part in no other edge."""
-    ends = links.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.bool_or(F.col("side") == 0).alias("has_parent"))
-    return degrees.where("has_parent AND edges > 1").count() == 0

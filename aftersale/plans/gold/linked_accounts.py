@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftersale.functions.arithmetic import or_zero
 from aftersale.operators.components import connected_components
 from aftersale.operators.joins import lookup
-from aftersale.operators.shapes import pick
+from aftersale.operators.shapes import pick, stack
 from aftersale.plans.gold.abuse import risk_level
 from aftersale.tables import Tables
 
@@ -44,18 +43,15 @@ def linked_account_abuse(customer_versions: DataFrame, silver: Tables) -> DataFr
     """A row per account in a group of two or more, with the orders, returns and risk level of the whole group."""
     members = account_groups(customer_versions)
     orders = lookup(silver["orders"], members, "customer_id").select("group_id", "order_id").distinct()
-    returns = lookup(pick(silver["returns"], "order_id", "return_id"), orders, "order_id")
+    returns = lookup(pick(silver["returns"], "order_id", "return_id"), orders, "order_id").drop("order_id").distinct()
     groups = (
-        members.groupBy("group_id")
-        .agg(F.count("*").alias("account_count"))
-        .join(orders.groupBy("group_id").agg(F.count("*").alias("orders")), "group_id", "left")
-        .join(returns.groupBy("group_id").agg(F.count_distinct("return_id").alias("returns")), "group_id", "left")
-    )
-    return lookup(members, groups, "group_id").select(
-        "customer_id",
-        "group_id",
-        "account_count",
-        or_zero("orders").alias("group_orders"),
-        or_zero("returns").alias("group_returns"),
-        risk_level(or_zero("returns"), or_zero("orders")).alias("group_risk_level"),
+        stack([members, orders, returns])
+        .groupBy("group_id")
+        .agg(
+            F.count("customer_id").alias("account_count"),
+            F.count("order_id").alias("group_orders"),
+            F.count("return_id").alias("group_returns"),
+        )
+        .withColumn("group_risk_level", risk_level(F.col("group_returns"), F.col("group_orders")))
     )
+    return lookup(members, groups, "group_id").select("customer_id", *groups.columns)

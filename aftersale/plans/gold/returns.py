@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aftersale import codes
 from aftersale.functions.display import wording
-from aftersale.operators.joins import lookup, padded
+from aftersale.operators.joins import lookup, padded, referenced_by
 from aftersale.operators.shapes import pick
 from aftersale.plans.gold.payments import latest_charge_and_refund
 from aftersale.tables import Tables
@@ -35,8 +35,9 @@ def customer_returns(silver: Tables) -> DataFrame:
         return_estimated_arrival="estimated_delivery",
         return_shipment_delayed="is_delayed",
     )
+    # Few lines are ever returned, so the largest table is thinned out before its amounts are converted and joined.
     lines = pick(
-        silver["order_items"],
+        referenced_by(silver["order_items"], silver["returns"], "order_item_id"),
         "order_item_id",
         returned_quantity="quantity",
         original_price="unit_price",

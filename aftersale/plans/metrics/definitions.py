@@ -4,6 +4,8 @@ Sums and means run over the source's rows. An order with two invoices or a retur
 twice, and an invoice's amounts once per line; ``summaries.invoice_metrics_per_invoice`` avoids the latter.
 """
 
+from collections.abc import Mapping
+
 from aftersale.plans.metrics.view import MetricView, Term
 from aftersale.sources.glossary import MEANINGS
 
@@ -128,3 +130,9 @@ POLICY_METRICS = MetricView(
 )
 
 METRIC_VIEWS = {view.name: view for view in (ORDER_METRICS, RETURN_METRICS, INVOICE_METRICS, POLICY_METRICS)}
+
+
+def find_view(name: str, views: Mapping[str, MetricView] = METRIC_VIEWS) -> MetricView:
+    if name not in views:
+        raise ValueError(f"There is no metric view {name}; choose from {', '.join(views)}")
+    return views[name]

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from aftersale.plans.metrics import summaries
-from aftersale.plans.metrics.definitions import METRIC_VIEWS
+from aftersale.plans.metrics.definitions import find_view
 from aftersale.shop import open_shop
 
 
 def _evaluate(spark: SparkSession, data_dir: str, view_name: str, dimensions: Sequence[str]) -> DataFrame:
-    view = METRIC_VIEWS[view_name]
+    view = find_view(view_name)
     return view.evaluate(open_shop(spark, data_dir).gold[view.source], dimensions)
 
 
@@ -54,10 +54,8 @@ def query_metrics(
     where: Column | str | None = None,
 ) -> DataFrame:
     """A metric view's measures at every subset of some of its dimensions, for a dashboard that drills down."""
-    if view not in METRIC_VIEWS:
-        raise ValueError(f"There is no metric view {view}; choose from {', '.join(METRIC_VIEWS)}")
-    rows = open_shop(spark, data_dir).gold[METRIC_VIEWS[view].source]
-    return METRIC_VIEWS[view].evaluate_subsets(rows, dimensions, measures, where)
+    definition = find_view(view)
+    return definition.evaluate_subsets(open_shop(spark, data_dir).gold[definition.source], dimensions, measures, where)
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftersale.operators.joins import lookup
+from aftersale.operators.shapes import stack
 
-def identify(requests: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+
+def identify(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Join each request to every customer that its ``customer_ref`` names, and add ``matched_by``.
 
-    Outer spaces are ignored. Case matters for ids but not for emails, and a shared email names several customers. With
-    ``how="left"``, a request that names nobody stays, with nulls.
+    Outer spaces are ignored. Case matters for ids but not for emails, and a shared email names several customers.
     """
     typed = F.nullif(F.trim("customer_ref"), F.lit(""))
     by_id, by_email = F.col("customer_id") == typed, F.col("email") == F.lower(typed)
@@ -22,7 +24,16 @@ def identify(requests: DataFrame, customers: DataFrame, how: str = "inner") -> D
         F.explode(F.array_distinct(F.array(F.lower("customer_id"), "email"))).alias("listed_as"),
     )
     return (
-        requests.join(listed, (F.lower(typed) == F.col("listed_as")) & (by_id | by_email), how)
-        .withColumn("matched_by", F.when(by_id, "customer_id").when(by_email, "email"))
+        requests.join(listed, (F.lower(typed) == F.col("listed_as")) & (by_id | by_email))
+        .withColumn("matched_by", F.when(by_id, "customer_id").otherwise("email"))
         .drop("listed_as")
     )
+
+
+def identify_all(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Like :func:`identify`, but a request that names nobody stays, with nulls.
+
+    It is no outer join because that could not be split where many accounts share a placeholder email.
+    """
+    named = identify(requests, customers)
+    return stack([named, lookup(requests, named.select("request_id").distinct(), "request_id", "left_anti")])

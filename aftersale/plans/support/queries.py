@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftersale.plans.support.identify import identify
+from aftersale.plans.support.identify import identify_all
 from aftersale.plans.support.lookups import answer_requests
 from aftersale.plans.support.presentation import invoice_lines
 from aftersale.shop import open_shop
@@ -16,7 +16,7 @@ def _answer(spark: SparkSession, data_dir: str, intent: str) -> DataFrame:
 def find_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that each support request names by email or id, or nulls if it names nobody."""
     requests = read_input(spark, data_dir, "support_requests").select("request_id", "customer_ref")
-    return identify(requests, open_shop(spark, data_dir).silver["customers"], "left").drop("customer_ref")
+    return identify_all(requests, open_shop(spark, data_dir).silver["customers"]).drop("customer_ref")
 
 
 def recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:

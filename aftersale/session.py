@@ -17,8 +17,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark's factor of 5 overlooks a key with a third of the rows when there are only a few partitions.
+    # By default a partition must be 5 times the median and 256 MB to be split, which leaves stragglers in smaller jobs.
+    # Large jobs are not cut finer by this: a piece is never smaller than the job's mean partition.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Unlike INT96, these timestamps get Parquet statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

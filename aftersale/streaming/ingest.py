@@ -52,7 +52,7 @@ def run_until_caught_up(writer: DataStreamWriter, progress: str) -> None:
 def append_stream(rows: DataFrame, release: Release, table: str) -> None:
     """Append a stream's unseen rows to a table of a release."""
     sink = rows.writeStream.format("parquet").option("path", release.location(table))
-    run_until_caught_up(sink, release.location(f"_progress/{table}"))
+    run_until_caught_up(sink, _progress(release, table))
     release.schemas[table] = rows.schema
 
 
@@ -99,6 +99,16 @@ def load_bronze(
     return release
 
 
+def loaded_batches(bronze: Release) -> dict[str, int]:
+    """How many batches each table has taken in. As long as these stay the same, so do its rows."""
+
+    def batches(table: str) -> int:
+        commits = files.names_in(bronze.spark, f"{_progress(bronze, table)}/commits")
+        return max((int(name) + 1 for name in commits if name.isdigit()), default=0)
+
+    return {table: batches(table) for table in bronze}
+
+
 def as_delivered(bronze: Release, feed: Feed) -> DataFrame:
     """A feed's rows with the file they came in and whether anything was rescued, but no times of loading."""
     # JSON fields have no order of their own.
@@ -117,6 +127,10 @@ def time_after(tables: Collection[DataFrame]) -> datetime:
     return now if lead is None else now + lead + timedelta.resolution
 
 
+def _progress(release: Release, table: str) -> str:
+    return release.location(f"_progress/{table}")
+
+
 def _extract_tables(spark: SparkSession, extract: str, feeds: Iterable[str]) -> list[DataFrame]:
     present, tables = files.names_in(spark, extract), read_bronze(spark, extract)
     return [tables[name] for name in feeds if raw_table(FEEDS[name]) in present]

@@ -74,7 +74,9 @@ def graphs():
 
 
 @pytest.mark.parametrize("shape", graphs())
-def test_components_equal_those_found_by_flooding(spark, shape):
+@pytest.mark.parametrize("edges_per_batch", ["4", "10000"])
+def test_components_equal_those_found_by_flooding(spark, settings, shape, edges_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     edges = graphs()[shape]
     found = connected_components(table(spark, "one int, other int", edges))
     assert values(found, "node", "component") == components_by_flooding(edges)

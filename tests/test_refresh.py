@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aftersale import Shop, Warehouse, open_shop
 from aftersale.cli import main
-from aftersale.jobs.refresh import inventory, refresh, refresh_gold, refresh_silver, superseded_releases
+from aftersale.jobs.refresh import inventory, refresh, superseded_releases
 from aftersale.plans.gold.tables import GOLD_TABLES
 from aftersale.sources.feeds import JSON_FEEDS
 from tests.builders import TODAY, deliver, values
@@ -61,16 +61,26 @@ def test_an_incremental_run_equals_a_rebuild(warehouse, tmp_path):
     assert superseded_releases(warehouse) == [f"file:{warehouse.folder}/{release}" for release in unneeded]
 
 
-def test_a_failed_refresh_leaves_readers_with_the_last_whole_one(spark, refreshed, monkeypatch):
+def test_a_run_without_news_writes_nothing(refreshed):
+    shop = refresh(refreshed, refreshed.read("bronze").facts["landing"], TODAY)
+    assert [tables.version for tables in shop.layers.values()] == ["v000001"] * 3
+
+
+def test_a_failed_refresh_is_never_seen_and_a_restart_finishes_it(spark, warehouse, tmp_path, monkeypatch):
     def broken(silver):
         return silver["customers"].withColumn("email", F.raise_error("disk on fire").cast("string"))
 
-    monkeypatch.setitem(GOLD_TABLES, "abuse_signals", replace(GOLD_TABLES["abuse_signals"], build=broken))
-    refresh_silver(refreshed, TODAY + timedelta(days=5))
-    with pytest.raises(PySparkException, match="disk on fire"):
-        refresh_gold(refreshed)
-    assert Shop.from_warehouse(refreshed).as_of == TODAY
-    assert values(spark.table("once_gold.customer_orders"), "days_since_order") == [16]
+    landing, later = tmp_path / "landing", TODAY + timedelta(days=5)
+    deliver_a_purchase(landing)
+    refresh(warehouse, str(landing), TODAY)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk on fire"):
+        patch.setitem(GOLD_TABLES, "abuse_signals", replace(GOLD_TABLES["abuse_signals"], build=broken))
+        refresh(warehouse, str(landing), later)
+    assert Shop.from_warehouse(warehouse).as_of == TODAY
+    assert values(spark.table("test_gold.customer_orders"), "days_since_order") == [16]
+
+    assert refresh(warehouse, str(landing), later).silver.version == "v000002"
+    assert values(spark.table("test_gold.customer_orders"), "days_since_order") == [21]
 
 
 def test_a_table_that_somebody_else_manages_is_never_dropped(spark, tmp_path):
@@ -93,3 +103,12 @@ def test_a_table_that_somebody_else_manages_is_never_dropped(spark, tmp_path):
 def test_the_command_line_answers_from_a_warehouse(refreshed, capsys, command, shown):
     main([*command.split(), "--data", refreshed.folder])
     assert shown in capsys.readouterr().out
+
+
+def test_a_warehouse_can_be_attached_for_sql(refreshed, capsys):
+    statement = """
+        SELECT sum(total_invoices) + (SELECT max(line_total) FROM again_silver.order_items) AS answer
+        FROM invoice_metrics(array('is_overdue', 'brand'))
+    """
+    main(["sql", statement, "--warehouse", refreshed.folder, "--name", "again"])
+    assert "101.00" in capsys.readouterr().out
