@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from aftersale.advisor.backtest import with_present_terms
 from aftersale.functions.arithmetic import or_zero, percent
 from aftersale.functions.display import phrase, sentences, those_that_apply
+from aftersale.functions.text import capitalised
 from aftersale.plans.policy.timing import DEADLINE_DAYS
-from aftersale.plans.quality.checks import standard_spelling
 
 WEEK = 7
 
@@ -38,7 +38,7 @@ def draft(report: DataFrame, policy: DataFrame, profile: DataFrame, rules: Draft
     evidence = with_present_terms(report, policy).join(_choices(profile, rules), "product_category", "left")
     gap, window, fee = F.col("gap_points"), F.col("window"), F.col("fee")
     category = F.col("product_category")
-    misspelled = F.col("current_window_days").isNull() & (category != standard_spelling("product_category"))
+    misspelled = F.col("current_window_days").isNull() & (category != capitalised(category))
     rushed = F.col("near_deadline_pct") / 100 * window >= rules.deadline_rush * DEADLINE_DAYS
     finding = (
         F.when(F.col("total_returns") < rules.min_returns, "too_few_returns")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aftersale import codes
 from aftersale.functions.convert import DATE_FORM
+from aftersale.functions.text import folded, lower_case
 from aftersale.learning.routing import QuestionRouter
 from aftersale.operators.joins import lookup
 
@@ -64,13 +65,13 @@ def understand(questions: DataFrame, router: QuestionRouter, products: DataFrame
     ``intent`` is null where the question is unclear.
     """
     routed = router.route(questions.select("request_id", "customer_ref", "question"))
-    number = {intent: _found(F.upper("question"), rf"\b({form})") for intent, form in QUOTED_NUMBERS.items()}
+    number = {intent: F.upper(_found(F.col("question"), rf"(?i)\b({form})")) for intent, form in QUOTED_NUMBERS.items()}
     guess = F.coalesce(
         F.when(F.col("margin") >= MIN_MARGIN, F.col("predicted_intent")),
         *(F.when(quoted.isNotNull(), intent) for intent, quoted in number.items()),
     )
     intent = F.col("intent")
-    start, end = _period(F.lower("question"), as_of)
+    start, end = _period(lower_case("question"), as_of)
     detailed = (
         routed.withColumn("intent", guess)
         .join(_named_products(questions, products), "request_id", "left")
@@ -92,7 +93,7 @@ def understand(questions: DataFrame, router: QuestionRouter, products: DataFrame
 def _named_products(questions: DataFrame, products: DataFrame) -> DataFrame:
     """The kind of ``product`` that each request names, from a join of its phrases with the catalog's subcategories."""
     kind, words = F.col("product"), F.col("words")
-    kinds = products.select(F.lower(F.trim("subcategory")).alias("product")).where("product <> ''").distinct()
+    kinds = products.select(folded("subcategory").alias("product")).where("product <> ''").distinct()
     one_letter_short = F.transform(F.sequence(F.lit(1), F.length(kind)), lambda at: F.overlay(kind, F.lit(""), at, 1))
     typos = F.when(F.length(kind) >= MIN_LENGTH_FOR_TYPOS, one_letter_short).otherwise(F.array())
     spellings = kinds.withColumn("phrase", F.explode(F.array_union(F.array(kind, F.concat(kind, F.lit("s"))), typos)))
@@ -101,7 +102,7 @@ def _named_products(questions: DataFrame, products: DataFrame) -> DataFrame:
         return F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, length), " "))
 
     runs = F.array_distinct(F.concat(*map(runs_of, range(1, MAX_PRODUCT_WORDS + 1))))
-    split = questions.withColumn("words", F.split(F.lower("question"), r"[^\p{L}\p{N}-]+"))
+    split = questions.withColumn("words", F.split(lower_case("question"), r"[^\p{L}\p{N}-]+"))
     mentions = lookup(split.select("request_id", F.explode(runs).alias("phrase")), spellings, "phrase")
     exact_then_longest = F.struct(F.col("phrase") == kind, F.length(kind), kind)
     return mentions.groupBy("request_id").agg(F.max_by(kind, exact_then_longest).alias("product"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import percent
 from aftersale.functions.periods import now
+from aftersale.functions.text import lower_case
 
 # The model holds FEATURES numbers per intent, and is sent to every executor.
 FEATURES = 2**14
@@ -78,7 +79,7 @@ def accuracy(routed: DataFrame) -> DataFrame:
 
 def _with_features(requests: DataFrame) -> DataFrame:
     # Which number is quoted says nothing about the intent, but that one is quoted does.
-    text = F.regexp_replace(F.lower(F.concat_ws(" ", F.lit(""), "question", F.lit(""))), r"\d+", "0")
+    text = F.regexp_replace(lower_case(F.concat_ws(" ", F.lit(""), "question", F.lit(""))), r"\d+", "0")
     words = F.regexp_replace(text, r"[^\p{L}0]+", " ")
     grams = F.array_distinct(F.regexp_extract_all(words, F.lit("(?=(.{4}))")))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)

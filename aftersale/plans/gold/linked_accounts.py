@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftersale.functions.text import folded
 from aftersale.operators.components import connected_components
 from aftersale.operators.joins import lookup
 from aftersale.operators.shapes import pick, stack
@@ -21,8 +22,8 @@ def account_groups(customer_versions: DataFrame) -> DataFrame:
     """
     digits = F.regexp_replace("phone", "[^0-9]", "")
     details = F.array(
-        F.lower(F.trim("email")),
-        F.lower(F.trim("shipping_address")),
+        folded("email"),
+        folded("shipping_address"),
         F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits),
     )
     contacts = (

@@ -1,9 +1,10 @@
 """Checks of single silver rows. They flag rather than drop; pass a rule to ``keep_valid`` to enforce it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftersale import codes
+from aftersale.functions.text import capitalised
 from aftersale.operators.expectations import Rule
 
 # Exactly one @ with something before it, and a dot inside the rest. Written so that it never backtracks.
@@ -38,17 +39,12 @@ def check_return_flow(returns: DataFrame) -> DataFrame:
     )
 
 
-def standard_spelling(category: str) -> Column:
-    """Without outer spaces, and with each word capitalised."""
-    return F.initcap(F.trim(category))
-
-
 def standardize_products(products: DataFrame) -> DataFrame:
     """Each product's category as delivered and in its standard spelling, and whether it is barred from returns."""
     return products.select(
         "product_id",
         "product_name",
         F.col("category").alias("raw_category"),
-        standard_spelling("category").alias("category"),
+        capitalised("category").alias("category"),
         F.col("is_returnable").eqNullSafe(False).alias("is_non_returnable"),
     )

@@ -15,6 +15,7 @@ from aftersale import codes
 from aftersale.functions.convert import to_day, to_money, to_time
 from aftersale.functions.display import wording
 from aftersale.functions.periods import now, today
+from aftersale.functions.text import folded
 from aftersale.operators.expectations import Rule, keep_valid
 from aftersale.operators.latest import latest_per_key
 from aftersale.tables import LazyTables, Tables
@@ -55,7 +56,7 @@ def _customers(_as_of: datetime) -> Columns:
     return [
         "customer_id",
         "customer_name",
-        F.lower(F.trim("email")).alias("email"),
+        folded("email").alias("email"),
         F.concat(F.lit(PHONE_MASK), F.right("phone", F.lit(4))).alias("phone_masked"),
         "shipping_address",
         "billing_address",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftersale.functions.text import lower_case
 from aftersale.operators.joins import lookup
 from aftersale.operators.shapes import stack
 
@@ -13,7 +14,7 @@ def identify(requests: DataFrame, customers: DataFrame) -> DataFrame:
     Outer spaces are ignored. Case matters for ids but not for emails, and a shared email names several customers.
     """
     typed = F.nullif(F.trim("customer_ref"), F.lit(""))
-    by_id, by_email = F.col("customer_id") == typed, F.col("email") == F.lower(typed)
+    by_id, by_email = F.col("customer_id") == typed, F.col("email") == lower_case(typed)
     # A join on "id or email" would compare every request with every customer. Listing a customer under both, in lower
     # case, makes it a join on equal keys.
     listed = customers.select(
@@ -21,10 +22,10 @@ def identify(requests: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_name",
         "email",
         "loyalty_tier",
-        F.explode(F.array_distinct(F.array(F.lower("customer_id"), "email"))).alias("listed_as"),
+        F.explode(F.array_distinct(F.array(lower_case("customer_id"), "email"))).alias("listed_as"),
     )
     return (
-        requests.join(listed, (F.lower(typed) == F.col("listed_as")) & (by_id | by_email))
+        requests.join(listed, (lower_case(typed) == F.col("listed_as")) & (by_id | by_email))
         .withColumn("matched_by", F.when(by_id, "customer_id").otherwise("email"))
         .drop("listed_as")
     )

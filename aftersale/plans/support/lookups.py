@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import or_zero
 from aftersale.functions.periods import Period
+from aftersale.functions.text import folded, lower_case
 from aftersale.operators.joins import lookup, referenced_by, splittable
 from aftersale.operators.ranking import dense_rank_descending
 from aftersale.plans.metrics.definitions import ORDER_METRICS
@@ -39,8 +40,8 @@ def recent_orders(asks: DataFrame, shop: Shop, months: int = RECENT_MONTHS) -> D
 
 def last_order_eligibility(asks: DataFrame, shop: Shop) -> DataFrame:
     """Whether the products whose name contains ``search_text`` can be returned from the latest order that has one."""
-    searches = asks.select(*ASKER, F.lower(F.trim("search_text")).alias("words")).where("words <> ''")
-    lines = shop.gold["return_eligibility"].withColumn("name", F.lower("product_name"))
+    searches = asks.select(*ASKER, folded("search_text").alias("words")).where("words <> ''")
+    lines = shop.gold["return_eligibility"].withColumn("name", lower_case("product_name"))
     found = F.col("name").contains(F.col("words"))
 
     # Substrings are tested between a customer's distinct searches and distinct product names, not between requests and

@@ -8,6 +8,7 @@ from aftersale.functions.arithmetic import percent, rounded_ratio
 from aftersale.functions.convert import read_as, to_day, to_money, to_time
 from aftersale.functions.display import date_text, money_text
 from aftersale.functions.periods import Period
+from aftersale.functions.text import capitalised, folded
 from tests.builders import table, values
 
 
@@ -71,6 +72,17 @@ def test_money_and_dates_for_customers(spark):
     assert_gives(spark, "timestamp", date_text("x"), {utc(2026, 3, 5, 23, 59): "March 5, 2026"})
 
 
+def test_case_does_not_depend_on_the_machines_language(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert_gives(spark, "string", folded("x"), {" É@INBOX.example\t": "é@inbox.example\t"})
+        assert_gives(spark, "string", capitalised("x"), {" éLITE  ink-JET ": "Élite  Ink-jet"})
+    finally:
+        locale.setDefault(usual)
+
+
 def test_periods_cross_the_turn_of_the_year():
     assert Period.quarter(utc(2026, 2, 10), -1) == Period(utc(2025, 10, 1), utc(2026, 1, 1))
     assert Period.full_months(utc(2026, 2, 10), 2).months == [utc(2025, 12, 1), utc(2026, 1, 1)]
