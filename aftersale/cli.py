@@ -10,17 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aftersale.advisor.monthly import run_advisor
 from aftersale.jobs.catalog import attach
+from aftersale.jobs.catch_up import catch_up
 from aftersale.jobs.metric_views import available_views
-from aftersale.jobs.refresh import inventory, refresh, superseded_releases
+from aftersale.jobs.refresh import control_totals, inventory, refresh, superseded_releases
 from aftersale.plans.metrics.definitions import METRIC_VIEWS, find_view
 from aftersale.plans.support.lookups import ASK_DETAILS, LOOKUPS, answer_customer
 from aftersale.reports import REPORTS
 from aftersale.session import build_session
 from aftersale.shop import AS_OF_SETTING, Shop, open_shop
+from aftersale.sources import exports
 from aftersale.sources.warehouse import Warehouse
+from aftersale.streaming.customers import DEFAULT_SHARDS
+from aftersale.streaming.inferred import describe_columns, load_inferred
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+WRITERS = {
+    "parquet": lambda rows, folder: rows.write.parquet(folder),
+    "csv": exports.write_csv,
+    "json": exports.write_json_lines,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -30,9 +40,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("aftersale").setLevel(logging.INFO)
-    result = args.run(build_session(args.master), args)
+    try:
+        result = args.run(build_session(args.master), args)
+    except (ValueError, FileNotFoundError) as mistake:
+        raise SystemExit(f"aftersale: {mistake}") from mistake
     if result is not None and args.output:
-        result.write.parquet(args.output)
+        WRITERS[args.format](result, args.output)
     elif result is not None:
         result.show(args.rows, truncate=60)
 
@@ -42,6 +55,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return inventory(refresh(warehouse, args.landing, as_of, extract=args.extract, full=args.full))
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return control_totals("live", catch_up(Warehouse(spark, args.warehouse, args.name), args.shards))
+
+
+def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return describe_columns(load_inferred(Warehouse(spark, args.warehouse, args.name), args.landing))
+
+
 def _advise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse, args.name)
     return run_advisor(Shop.from_warehouse(warehouse), warehouse)
@@ -87,7 +108,8 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(run=run)
         options.add_argument("--master", help="Spark master; leave it out under spark-submit")
-        options.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+        options.add_argument("--output", help="write the whole result to this folder instead of showing it")
+        options.add_argument("--format", choices=WRITERS, default="parquet", help="the format of the output")
         options.add_argument("--rows", type=int, default=30, help="how many rows to show")
         return options
 
@@ -108,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--extract", help="folder of raw_ tables that were loaded elsewhere")
     options.add_argument("--as-of", type=datetime.fromisoformat, help="the time to compute ages at; by default now")
     options.add_argument("--full", action="store_true", help="load all files again")
+    options = job("catch-up", _catch_up, "take new customers and returns into their live tables")
+    options.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="into how many shards customers are split")
+    options = job("explore", _explore, "load feed files with inferred schemas, and show their columns")
+    options.add_argument("--landing", required=True, help="folder with one subfolder of files per feed")
     job("advise", _advise, "draft, check and log next month's return policies")
     job("superseded", _superseded, "name the folders of earlier refreshes that are no longer needed")
     job("sql", _sql, "run SQL over the tables, metric views and lookups").add_argument("statement")
@@ -121,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--where", help="SQL filter on the view's gold table")
     options = question("lookup", _lookup, "answer one question of one customer")
     options.add_argument("intent", choices=LOOKUPS)
-    options.add_argument("--customer", required=True, help="the customer's id")
+    options.add_argument("--customer", required=True, help="the customer's id or email")
     options.add_argument("--record-ref", help="the return, invoice or order number asked about")
     options.add_argument("--search-text", help="words from the product's name")
     options.add_argument("--period-start", type=date.fromisoformat)

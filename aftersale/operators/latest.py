@@ -24,4 +24,4 @@ def earliest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> Data
 def _pick(rows: DataFrame, key: str, order_by: Sequence[str], extreme: Callable[[Column], Column]) -> DataFrame:
     tie_breakers = [name for name in rows.columns if name != key and name not in order_by]
     winners = rows.groupBy(key).agg(extreme(F.struct(*order_by, *tie_breakers)).alias("winner"))
-    return winners.select(*(name if name == key else f"winner.{name}" for name in rows.columns))
+    return winners.selectExpr(*(name if name == key else f"winner.{name}" for name in rows.columns))

@@ -15,7 +15,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def pick(table: DataFrame, *names: str, **renamed: str) -> DataFrame:
     """Select columns by name, and others as ``new_name="old_name"``, so that a join carries only what it needs."""
-    return table.select(*names, *renamed.values()).toDF(*names, *renamed)
+    return table.selectExpr(*names, *(f"{old} AS {new}" for new, old in renamed.items()))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

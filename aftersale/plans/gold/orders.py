@@ -47,7 +47,7 @@ def customer_orders(silver: Tables) -> DataFrame:
     # Payments join the narrow invoices first, so the wide rows never have to be shuffled by invoice.
     billed = orders.join(lookup(padded(invoices, orders, "order_id"), payments, "invoice_id", "left"), "order_id")
     summarised = lookup(billed, line_summary, "order_id", "left")
-    return lookup(summarised, customers, "customer_id").select(CUSTOMER_ORDERS_COLUMNS)
+    return lookup(summarised, customers, "customer_id").selectExpr(CUSTOMER_ORDERS_COLUMNS)
 
 
 def nest_line_items(order_history: DataFrame, silver: Tables) -> DataFrame:
@@ -80,4 +80,4 @@ def invoice_details(silver: Tables) -> DataFrame:
     # the other join by order, or it would run in place and a very long order could not be split.
     paid = lookup(invoices, latest_payment(silver["payments"]), "invoice_id", "left")
     headers = lookup(paid.join(orders, "order_id"), customers, "customer_id")
-    return headers.join(lines, "order_id").select(INVOICE_DETAILS_COLUMNS)
+    return headers.join(lines, "order_id").selectExpr(INVOICE_DETAILS_COLUMNS)

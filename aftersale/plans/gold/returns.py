@@ -54,7 +54,7 @@ def customer_returns(silver: Tables) -> DataFrame:
         .join(products, "product_id", "left")
         .withColumn("return_status_description", wording("return_status", codes.RETURN_STATUS_DESCRIPTIONS))
     )
-    return _with_customer(tracked, silver).select(CUSTOMER_RETURNS_COLUMNS)
+    return _with_customer(tracked, silver).selectExpr(CUSTOMER_RETURNS_COLUMNS)
 
 
 def refund_status(silver: Tables) -> DataFrame:

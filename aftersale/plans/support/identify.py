@@ -38,3 +38,15 @@ def identify_all(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """
     named = identify(requests, customers)
     return stack([named, lookup(requests, named.select("request_id").distinct(), "request_id", "left_anti")])
+
+
+def only_account(customers: DataFrame, customer_ref: str) -> str:
+    """The id of the one customer that an id or email names."""
+    request = customers.sparkSession.range(1).select(F.lit(customer_ref).alias("customer_ref"))
+    match identify(request, customers).select("customer_id").take(2):
+        case [account]:
+            return account.customer_id
+        case []:
+            raise ValueError(f"No customer has the id or email {customer_ref}")
+        case _:
+            raise ValueError(f"Several accounts share {customer_ref}; ask for the customer id")

@@ -17,7 +17,7 @@ from aftersale.functions.text import folded, lower_case
 from aftersale.operators.joins import lookup, referenced_by, splittable
 from aftersale.operators.ranking import dense_rank_descending
 from aftersale.plans.metrics.definitions import ORDER_METRICS
-from aftersale.plans.support.identify import identify
+from aftersale.plans.support.identify import identify, only_account
 from aftersale.session import checkpoint
 from aftersale.shop import Shop
 from aftersale.tables import LazyTables
@@ -171,12 +171,16 @@ def answer_requests(requests: DataFrame, shop: Shop, intent: str) -> DataFrame:
     return LOOKUPS[intent](named.select(*ASKER, *ASK_DETAILS), shop)
 
 
-def answer_customer(shop: Shop, customer_id: str, intent: str, **details: str | date) -> DataFrame:
-    """Answer one question of one customer. The id becomes a filter that reaches the scan of the gold table."""
+def answer_customer(shop: Shop, customer_ref: str, intent: str, **details: str | date | None) -> DataFrame:
+    """Answer one question of the customer with this id or email, by a filter that reaches the scan of gold."""
     if unknown := details.keys() - ASK_DETAILS.keys():
         raise ValueError(f"Unknown details {', '.join(sorted(unknown))}; choose from {', '.join(ASK_DETAILS)}")
-    ask = shop.silver["customers"].where(F.col("customer_id") == customer_id)
-    given = (F.lit(details.get(name)).cast(type_name).alias(name) for name, type_name in ASK_DETAILS.items())
+    customers = shop.silver["customers"]
+    customer_id = only_account(customers, customer_ref)
+    ask = customers.sparkSession.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(customer_id).alias("customer_id"),
+        *(F.lit(details.get(name)).cast(type_name).alias(name) for name, type_name in ASK_DETAILS.items()),
+    )
     own_rows = LazyTables(shop.gold, lambda name: shop.gold[name].where(F.col("customer_id") == customer_id))
-    asks = ask.select(F.lit(0).alias("request_id"), "customer_id", *given)
-    return LOOKUPS[intent](asks, replace(shop, gold=own_rows)).drop("request_id")
+    return LOOKUPS[intent](ask, replace(shop, gold=own_rows)).drop("request_id")

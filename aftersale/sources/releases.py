@@ -8,7 +8,7 @@ may write to a folder of releases.
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +95,11 @@ class Releases:
                 return self.open(version)
         return None
 
+    def before(self, version: str, keep: Collection[str] = ()) -> list[str]:
+        """The folders of the releases older than ``version``, except those to keep."""
+        versions = self.versions()
+        return [f"{self.folder}/{older}" for older in versions[: versions.index(version)] if older not in keep]
+
     def draft(self) -> Release:
         """An empty release that nobody reads until it is sealed."""
         number = max((int(version[1:]) for version in self.versions()), default=0) + 1

@@ -40,6 +40,11 @@ def stream_extract(spark: SparkSession, extract: str, feed: Feed) -> DataFrame:
     return file_stream(spark).schema(feed.bronze_schema).parquet(f"{extract}/{{{raw_table(feed)}}}")
 
 
+def stream_table(bronze: Release, table: str) -> DataFrame:
+    """The rows of a bronze table, as its loads commit them."""
+    return file_stream(bronze.spark).schema(bronze.schemas[table]).parquet(bronze.location(table))
+
+
 def run_until_caught_up(writer: DataStreamWriter, progress: str) -> None:
     """Process everything that is available now, remembering how far that was in the folder ``progress``."""
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()

@@ -5,6 +5,7 @@ A batch that stops half-way is never seen, and one that Spark replays after a re
 """
 
 from collections.abc import Callable, Collection
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -52,6 +53,12 @@ class ShardedTables:
         written = self._write(table, rows, shard)
         self._folders[table].update({name: [folder] for name, folder in written.items()})
 
+    def superseded(self) -> list[str]:
+        """The earlier releases that hold no live shard any more, and may be removed once their readers are done."""
+        live = {folder.partition("/")[0] for shards in self._folders.values() for folder in chain(*shards.values())}
+        current = self._releases.current()
+        return [] if current is None else self._releases.before(current.version, keep=live)
+
     def commit(self, batch: int, layout: str) -> None:
         release = self._release()
         release.schemas = self._schemas

@@ -1,3 +1,5 @@
+"""Business rules on hand-written rows. The contact details are made up for the tests."""
+
 from decimal import Decimal
 
 from aftersale.plans.gold.eligibility import apply_policy

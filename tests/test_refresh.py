@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aftersale import Shop, Warehouse, open_shop
 from aftersale.cli import main
+from aftersale.jobs.catch_up import catch_up
 from aftersale.jobs.refresh import inventory, refresh, superseded_releases
 from aftersale.plans.gold.tables import GOLD_TABLES
 from aftersale.sources.feeds import JSON_FEEDS
@@ -61,6 +62,21 @@ def test_an_incremental_run_equals_a_rebuild(warehouse, tmp_path):
     assert superseded_releases(warehouse) == [f"file:{warehouse.folder}/{release}" for release in unneeded]
 
 
+def test_live_tables_show_what_the_next_refresh_will(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    deliver_a_purchase(landing)
+    refresh(warehouse, str(landing), TODAY)
+    catch_up(warehouse)
+    deliver(landing, "customers", "1.csv", ["header", "C1,Ada Renamed,ada@shop.example,,,,,,"])
+    deliver(landing, "returns", "2.json", [{"return_id": "RET-2"}])
+    live = catch_up(warehouse)
+    assert values(live["customers"], "customer_name") == ["Ada Renamed"]
+    assert values(live["return_analysis"], "total_returns") == [2]
+    shop = refresh(warehouse, str(landing), TODAY)
+    assert_same_rows(live["customers"], shop.silver["customers"])
+    assert_same_rows(live["return_analysis"], shop.gold["return_analysis"])
+
+
 def test_a_run_without_news_writes_nothing(refreshed):
     shop = refresh(refreshed, refreshed.read("bronze").facts["landing"], TODAY)
     assert [tables.version for tables in shop.layers.values()] == ["v000001"] * 3

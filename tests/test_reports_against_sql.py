@@ -1,6 +1,7 @@
 """Every report that plain SQL can state returns what that SQL does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,32 +36,50 @@ def check(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def messy_warehouse(spark, tmp_path_factory):
+def start_checks(spark, request):
+    """Start all selected cases of a test side by side. One at a time, these tiny queries leave most cores idle."""
+    pool = ThreadPoolExecutor(4)
+
+    def start(test, data_dir):
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        return {name: pool.submit(check, spark, name, str(data_dir)) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample(start_checks, sample_dir):
+    return start_checks(test_on_the_sample_extract, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy_warehouse(spark, start_checks, tmp_path_factory):
     folder = tmp_path_factory.mktemp("messy")
     write_extract(folder, seed=1)
     warehouse = Warehouse(spark, str(folder), "messy")
     refresh_silver(warehouse, TODAY, extract=str(folder))
     refresh_gold(warehouse)
-    return str(folder)
+    return start_checks(test_on_a_warehouse_of_messy_rows, folder)
 
 
 @pytest.fixture(scope="module")
-def empty_extract(spark, tmp_path_factory):
+def on_empty_extract(start_checks, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     write_extract(folder, seed=1, empty=True)
-    return str(folder)
+    return start_checks(test_without_any_rows, folder)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_extract(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+def test_on_the_sample_extract(on_sample, name):
+    assert on_sample[name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_a_warehouse_of_messy_rows(spark, messy_warehouse, name):
-    check(spark, name, messy_warehouse)
+def test_on_a_warehouse_of_messy_rows(on_messy_warehouse, name):
+    on_messy_warehouse[name].result()
 
 
 @pytest.mark.parametrize("name", NEVER_IDLE)
-def test_without_any_rows(spark, empty_extract, name):
-    check(spark, name, empty_extract)
+def test_without_any_rows(on_empty_extract, name):
+    on_empty_extract[name].result()

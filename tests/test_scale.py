@@ -78,6 +78,7 @@ def test_one_customers_question_filters_the_stored_table(spark, sample_dir, ware
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     shop = open_shop(spark, sample_dir)
     gold = warehouse.releases("gold").draft().write({"refund_status": shop.gold["refund_status"]})
-    answer = answer_customer(Shop(shop.bronze, shop.silver, gold, TODAY), "C1", "refund_lookup")
+    customer_id = gold["refund_status"].first().customer_id
+    answer = answer_customer(Shop(shop.bronze, shop.silver, gold, TODAY), customer_id, "refund_lookup")
     [scan] = (line for line in physical_plan(answer).splitlines() if "/refund_status" in line)
-    assert "EqualTo(customer_id,C1)" in scan
+    assert f"EqualTo(customer_id,{customer_id})" in scan

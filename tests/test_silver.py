@@ -1,3 +1,5 @@
+"""Cleaning rules on hand-written rows. The contact details are made up for the tests."""
+
 import json
 from datetime import timedelta
 from decimal import Decimal

@@ -48,6 +48,8 @@ def test_a_batch_rewrites_only_the_shards_it_touches(spark, arrive, folder):
     upsert_customers(stream, folder, shards=4)
     releases = sorted(path.split("/")[-4] for path in current_customers(spark, folder, TODAY).inputFiles())
     assert releases == ["v000001"] * 3 + ["v000002"]
+    upsert_customers(arrive("customers", [{}]), folder, shards=4)
+    assert ShardedTables(spark, folder).superseded() == [f"file:{folder}/v000002"]
     with pytest.raises(ValueError, match="sharded by 4"):
         upsert_customers(stream, folder, shards=8)
 

@@ -11,9 +11,9 @@ from aftersale.assistant.queries import answer_free_questions
 from aftersale.assistant.understanding import train_router, understand
 from aftersale.learning.routing import hold_out
 from aftersale.plans.support.identify import identify
-from aftersale.plans.support.lookups import answer_customer
+from aftersale.plans.support.lookups import LOOKUPS, answer_customer, answer_requests
 from aftersale.plans.support.presentation import for_display
-from aftersale.sources.extract import read_input
+from aftersale.sources.extract import INPUT_SCHEMAS, read_input
 from tests.builders import TODAY, shop_with, table, values
 
 QUESTIONS = "request_id bigint, customer_ref string, question string"
@@ -39,6 +39,23 @@ def test_nobody_sees_another_customers_invoice(spark):
     assert answer_customer(shop, "C2", "invoice_lookup", record_ref="INV-2026-1").count() == 0
 
 
+@pytest.mark.parametrize("intent", LOOKUPS)
+def test_a_single_answer_equals_that_in_a_batch(spark, intent):
+    shop = shop_with(spark, returns=[{"return_status": "rejected"}])
+    numbers = {"return_status": "RET-1", "invoice_lookup": "INV-2026-1", "order_payment_status": "ORD-1"}
+    details = {"record_ref": numbers.get(intent), "search_text": "KETTLE"}
+    request = {"request_id": 1, "customer_ref": "C1", "intent": intent} | details
+    batch = answer_requests(table(spark, INPUT_SCHEMAS["support_requests"], [request]), shop, intent)
+    [expected] = batch.drop("request_id").collect()
+    assert answer_customer(shop, "Ada@shop.example", intent, **details).collect() == [expected]
+
+
+@pytest.mark.parametrize(("typed", "complaint"), [("ada@shop.example", "Several accounts"), ("C9", "No customer")])
+def test_a_single_answer_needs_exactly_one_account(spark, typed, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        answer_customer(shop_with(spark, customers=[{}, {"customer_id": "C2"}]), typed, "refund_lookup")
+
+
 def test_any_lookup_can_be_shown_to_a_customer(spark):
     assert for_display(answer_customer(shop_with(spark), "C1", "eligible_items")).first().asDict() == {
         "order_id": "ORD-1",
