@@ -50,16 +50,14 @@ def assess(revised: DataFrame, limits: Limits) -> DataFrame:
     harsher, milder = (days_cut > 0) | (fee_added > 0), (days_cut < 0) | (fee_added < 0)
     burdens = [days_cut / 7, fee_added / 5, or_zero("estimated_return_reduction_pct") / 5]
     risk = F.least(sum((F.ceil(F.greatest(burden, F.lit(0))) for burden in burdens), F.lit(1)), F.lit(MAX_RISK))
-    pointless = harsher & ~milder & (F.col("estimated_cost_savings") <= 0)
+    impact = F.when(harsher == milder, "neutral").when(harsher, "negative").otherwise("positive")
+    pointless = (impact == "negative") & (F.col("estimated_cost_savings") <= 0)
+    verdict = F.when(pointless, "reject").when(risk > limits.max_risk_to_approve, "revise").otherwise("approve")
     return revised.withColumns(
         {
             "compliance_status": F.when(F.size("issues") == 0, "pass").otherwise("flag"),
-            "estimated_customer_impact": F.when(harsher & ~milder, "negative")
-            .when(milder & ~harsher, "positive")
-            .otherwise("neutral"),
+            "estimated_customer_impact": impact,
             "risk_score": risk.cast("int"),
-            "recommendation": F.when(pointless, "reject")
-            .when(risk > limits.max_risk_to_approve, "revise")
-            .otherwise("approve"),
+            "recommendation": verdict,
         }
     )

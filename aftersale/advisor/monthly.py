@@ -33,16 +33,31 @@ def run_advisor(
     The documents are stored under ``policy_drafts`` and the proposals logged in the policy history. A proposal's id is
     made from the month and the category, so a second run in the same month logs nothing new.
     """
-    report, policy = deliver_reports(shop, warehouse), shop.bronze["return_policy"]
+    report = deliver_reports(shop, warehouse)
+    release = warehouse.releases("policy_drafts").draft().write({"drafts": propose(shop, report, rules, limits)})
+    drafts = release["drafts"]
+    drafts.select("policy_id", "policy_document").write.partitionBy("policy_id").text(release.location("documents"))
+    release.seal(as_of=shop.as_of.isoformat())
+
+    proposals = drafts.withColumns(
+        {
+            "proposed_at": now(shop.as_of),
+            "proposed_by": F.lit(AUTOMATIC_AUTHOR),
+            "policy_document_url": phrase(release.location("documents/policy_id="), F.col("policy_id")),
+        }
+    )
+    PolicyHistory(warehouse).log(with_evidence(proposals, shop.bronze["return_policy"], report))
+    return drafts
+
+
+def propose(shop: Shop, report: DataFrame, rules: DraftingRules, limits: Limits) -> DataFrame:
+    """Draft terms for each category in the report, revise them to the limits, back-test and assess them."""
     period = Period.full_months(shop.as_of, REVIEW_MONTHS)
     profile = checkpoint(backtest.return_profile(shop.gold["customer_returns"], period))
-    policy_id = phrase(f"ADV-{shop.as_of:%Y%m}-", F.substring(F.sha2("product_category", 256), 1, 16))
-    revised = compliance.revise(drafting.draft(report, policy, profile, rules), limits)
-    terms = checkpoint(revised.withColumn("policy_id", policy_id))
-    assessed = compliance.assess(backtest.with_estimates(terms, profile), limits)
-
-    release = warehouse.releases("policy_drafts").draft()
-    drafts = assessed.select(
+    revised = compliance.revise(drafting.draft(report, shop.bronze["return_policy"], profile, rules), limits)
+    policy_id = phrase(f"ADV-{shop.as_of:%Y%m}-", F.hex(F.xxhash64("product_category")))
+    tested = backtest.with_estimates(checkpoint(revised.withColumn("policy_id", policy_id)), profile)
+    return compliance.assess(tested, limits).select(
         "policy_id",
         "product_category",
         "finding",
@@ -62,16 +77,3 @@ def run_advisor(
         "recommendation",
         policy_document(add_months(month_start(shop.as_of), 1)).alias("policy_document"),
     )
-    stored = release.write({"drafts": drafts})["drafts"]
-    stored.select("policy_id", "policy_document").write.partitionBy("policy_id").text(release.location("documents"))
-    release.seal(as_of=shop.as_of.isoformat())
-
-    proposals = stored.withColumns(
-        {
-            "proposed_at": now(shop.as_of),
-            "proposed_by": F.lit(AUTOMATIC_AUTHOR),
-            "policy_document_url": phrase(release.location("documents/policy_id="), F.col("policy_id")),
-        }
-    )
-    PolicyHistory(warehouse).log(with_evidence(proposals, policy, report))
-    return stored

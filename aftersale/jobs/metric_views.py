@@ -1,9 +1,11 @@
 """Publish metric views, so that every dashboard and notebook works from the same definitions."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aftersale.plans.metrics.definitions import METRIC_VIEWS
 from aftersale.plans.metrics.view import MetricView
@@ -11,16 +13,23 @@ from aftersale.sources.warehouse import Warehouse
 
 LAYER = "metrics"
 
+_TERMS = "array<struct<name: string, expression: string, comment: string>>"
+_DEFINITIONS = f"array<struct<name: string, source: string, comment: string, dimensions: {_TERMS}, measures: {_TERMS}>>"
+
 
 def publish_views(warehouse: Warehouse, views: Iterable[MetricView]) -> None:
-    """Store definitions in the warehouse. A view replaces the one of the same name, and other views stay."""
+    """Store definitions in the table ``views``. A view replaces the one of the same name, and other views stay."""
     definitions = published_views(warehouse) | {view.name: view for view in views}
-    warehouse.releases(LAYER).draft().seal(**{name: asdict(view) for name, view in definitions.items()})
+    as_json = F.lit(json.dumps([asdict(view) for view in definitions.values()]))
+    rows = warehouse.spark.tvf.inline(F.from_json(as_json, _DEFINITIONS))
+    release = warehouse.releases(LAYER).draft().write({"views": rows}).seal()
+    warehouse.publish(LAYER, release, {"views": "A row per metric view: its gold table, dimensions and measures"})
 
 
 def published_views(warehouse: Warehouse) -> dict[str, MetricView]:
     release = warehouse.releases(LAYER).current()
-    return {} if release is None else {name: MetricView.from_dict(view) for name, view in release.facts.items()}
+    definitions = [] if release is None else release["views"].collect()
+    return {view.name: MetricView.from_dict(view.asDict(recursive=True)) for view in definitions}
 
 
 def available_views(warehouse: Warehouse) -> dict[str, MetricView]:

@@ -23,5 +23,9 @@ def earliest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> Data
 
 def _pick(rows: DataFrame, key: str, order_by: Sequence[str], extreme: Callable[[Column], Column]) -> DataFrame:
     tie_breakers = [name for name in rows.columns if name != key and name not in order_by]
-    winners = rows.groupBy(key).agg(extreme(F.struct(*order_by, *tie_breakers)).alias("winner"))
-    return winners.selectExpr(*(name if name == key else f"winner.{name}" for name in rows.columns))
+    # The sort columns are also aggregated alone. A query that needs no others then neither reads nor shuffles them.
+    winners = rows.groupBy(key).agg(
+        extreme(F.struct(*order_by)).alias("lead"), extreme(F.struct(*order_by, *tie_breakers)).alias("winner")
+    )
+    sources = {key: key} | {name: f"lead.{name}" for name in order_by}
+    return winners.selectExpr(*(sources.get(name, f"winner.{name}") for name in rows.columns))

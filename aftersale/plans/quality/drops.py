@@ -54,7 +54,7 @@ def reconcile_silver(bronze: Tables, silver: Tables) -> DataFrame:
 def _fates(table: SilverTable, raw: DataFrame, stored: DataFrame) -> DataFrame:
     rows = F.count("*")
     verdicts = [rows.alias("judged"), F.count_if(~passes_all(table.rules)).alias("dropped")]
-    if table.versioned:
+    if table.version_order:
         counts = [raw.agg(rows.alias("raw")), table.candidates(raw).agg(*verdicts)]
     else:
         counts = [raw.agg(rows.alias("raw"), *verdicts)]

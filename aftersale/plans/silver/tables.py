@@ -27,22 +27,22 @@ Columns = list[Column | str]
 
 @dataclass(frozen=True)
 class SilverTable:
+    """How one bronze feed becomes a silver table."""
+
     name: str
     feed: str
     key: str
     comment: str
     columns: Callable[[datetime], Columns]
     rules: tuple[Rule, ...]
-    versioned: bool = False
+    version_order: tuple[str, ...] = ()
 
     def candidates(self, bronze_rows: DataFrame) -> DataFrame:
-        """The bronze rows that the rules judge: all of them, or the newest per key of a versioned feed.
+        """The bronze rows that the rules judge: all of them, or with a ``version_order`` the newest per key.
 
         Versions are settled first, so an invalid newest version removes the key instead of reviving an older one.
         """
-        if self.versioned:
-            return latest_per_key(bronze_rows, self.key, ["ingested_at", "source_file"])
-        return bronze_rows
+        return latest_per_key(bronze_rows, self.key, self.version_order) if self.version_order else bronze_rows
 
     def clean(self, candidates: DataFrame, as_of: datetime) -> DataFrame:
         """Drop the rows that fail a rule and convert the others. Works on streams too."""
@@ -187,7 +187,7 @@ _TABLES = (
         comment="The newest version of each customer, with a normalised email and a masked phone number",
         columns=_customers,
         rules=(Rule.present("valid_customer_id", "customer_id"), Rule.present("valid_email", "email")),
-        versioned=True,
+        version_order=("ingested_at", "source_file", "customer_name", "email"),
     ),
     SilverTable(
         name="products",

@@ -40,27 +40,24 @@ def recent_orders(asks: DataFrame, shop: Shop, months: int = RECENT_MONTHS) -> D
 
 def last_order_eligibility(asks: DataFrame, shop: Shop) -> DataFrame:
     """Whether the products whose name contains ``search_text`` can be returned from the latest order that has one."""
-    searches = asks.select(*ASKER, folded("search_text").alias("words")).where("words <> ''")
-    lines = shop.gold["return_eligibility"].withColumn("name", lower_case("product_name"))
+    shown = """
+        order_id order_date order_item_id product_name
+        is_eligible_for_return eligibility_reason days_remaining_to_return estimated_refund_amount
+    """.split()
+    searches = checkpoint(asks.select(*ASKER, folded("search_text").alias("words")).where("words <> ''"))
+    eligibility = shop.gold["return_eligibility"].withColumn("name", lower_case("product_name"))
+    lines = checkpoint(referenced_by(eligibility.select("customer_id", "name", *shown), searches, "customer_id"))
     found = F.col("name").contains(F.col("words"))
 
     # Substrings are tested between a customer's distinct searches and distinct product names, not between requests and
     # order lines. The rest are joins on equal keys.
-    bought = (
-        referenced_by(lines, searches, "customer_id")
-        .groupBy("customer_id", "name")
-        .agg(F.max(F.struct("order_date", "order_id")).alias("last_order"))
-    )
+    bought = lines.groupBy("customer_id", "name").agg(F.max(F.struct("order_date", "order_id")).alias("last_order"))
     chosen = (
-        lookup(splittable(bought), searches.select("customer_id", "words").distinct(), "customer_id")
+        lookup(bought, searches.select("customer_id", "words").distinct(), "customer_id")
         .where(found)
         .groupBy("customer_id", "words")
         .agg(F.max("last_order")["order_id"].alias("order_id"))
     )
-    shown = """
-        order_id order_date order_item_id product_name
-        is_eligible_for_return eligibility_reason days_remaining_to_return estimated_refund_amount
-    """.split()
     answered = lookup(searches, chosen, ["customer_id", "words"]).join(lines, ["customer_id", "order_id"])
     return answered.where(found).select(*ASKER, *shown)
 

@@ -12,6 +12,7 @@ from aftersale.sources.extract import read_bronze
 from aftersale.sources.warehouse import Warehouse
 from aftersale.tables import Tables
 
+# The day on which reports over an extract are computed, unless the session names another.
 AS_OF_SETTING = "spark.aftersale.asOf"
 DEFAULT_AS_OF = datetime(2026, 4, 17, tzinfo=UTC)
 

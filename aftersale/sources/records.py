@@ -26,6 +26,9 @@ PROBLEMS = "array<struct<field_name:string,problem:string,raw_value:string>>"
 # RFC 4180: a quote inside a field is doubled, and no other character escapes anything.
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# Spark's parser fails the whole load on a line with more fields than this. Its own limit is only 20,480.
+MAX_CSV_FIELDS = 1_000_000
+
 
 def read_feed(reader: Reader, landing: str, feed: Feed) -> DataFrame:
     """The feed's columns, ``_rescued_data``, ``source_file`` and ``file_mod_time``."""
@@ -49,7 +52,7 @@ def read_lines(reader: Reader, landing: str, feed: Feed) -> DataFrame:
 def read_csv_fields(reader: Reader, landing: str, feed: Feed, names: list[str]) -> DataFrame:
     """The first fields of each record as text. ``_malformed`` holds the line if it has more or fewer than that."""
     # With pruning on, Spark counts a line's fields only if the query happens to read all of them.
-    return reader.options(**CSV_DIALECT, columnPruning=False).csv(
+    return reader.options(**CSV_DIALECT, columnPruning=False, maxColumns=MAX_CSV_FIELDS).csv(
         feed_files(landing, feed),
         schema=ddl(dict.fromkeys([*names, "_malformed"], "string")),
         columnNameOfCorruptRecord="_malformed",

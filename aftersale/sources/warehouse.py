@@ -1,14 +1,18 @@
 """Where the layers are stored, and how they appear in Spark's catalog."""
 
+import logging
 import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from aftersale.session import configure, new_work_folder, run_concurrently
 from aftersale.sources.glossary import with_comments
 from aftersale.sources.releases import Release, Releases
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """A folder with the releases of each layer. The tables are published as ``<name>_<layer>.<table>``."""
@@ -47,16 +51,25 @@ class Warehouse:
     def publish(self, layer: str, release: Release, comments: Mapping[str, str]) -> None:
         """Point the catalog at a release's tables. ``comments`` names the tables and describes them."""
         namespace = self.namespace(layer)
-        catalog = self.spark.catalog
 
         def publish_table(name: str) -> None:
-            table = f"{namespace}.{name}"
-            if catalog.tableExists(table):
-                # Dropping an external table leaves its files alone. Any other kind was not published from here.
-                if catalog.getTable(table).tableType != "EXTERNAL":
-                    raise ValueError(f"{table} exists and was not published from a warehouse; choose another name")
-                self.spark.sql(f"DROP TABLE {table}")
             schema = with_comments(layer, name, release.schemas[name])
-            catalog.createTable(table, release.location(name), "parquet", schema, comments[name])
+            self._register(f"{namespace}.{name}", release.location(name), schema, comments[name])
 
         run_concurrently(self.spark, publish_table, comments)
+        log.info("Published %s from %s", namespace, release.path)
+
+    def _register(self, table: str, location: str, schema: StructType, comment: str) -> None:
+        """An unchanged definition is only repointed, so that queries never find the table missing."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(table):
+            known = catalog.getTable(table)
+            # Dropping an external table leaves its files alone. Any other kind was not published from here.
+            if known.tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and was not published from a warehouse; choose another name")
+            columns = [(field.name, field.dataType.simpleString(), field.metadata.get("comment")) for field in schema]
+            if known.description == comment and self.spark.sql(f"DESCRIBE TABLE {table}").collect() == columns:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        catalog.createTable(table, location, "parquet", schema, comment)

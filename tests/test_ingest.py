@@ -3,6 +3,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from aftersale.plans.quality.deliveries import order_lines_per_file
 from aftersale.streaming.inferred import describe_columns, load_inferred
 from aftersale.streaming.ingest import load_bronze
 from tests.builders import bronze_rows, deliver, forget_last_commit, values
@@ -14,7 +15,8 @@ def landing(tmp_path):
 
 
 def load_orders(warehouse, landing, **options):
-    return values(load_bronze(warehouse, str(landing), feeds=["orders"], **options)["orders"], "order_id")
+    load_bronze(warehouse, str(landing), feeds=["orders"], **options)
+    return values(warehouse.spark.table("test_bronze.orders"), "order_id")
 
 
 def test_each_file_is_loaded_once_however_old_it_is(warehouse, landing):
@@ -53,6 +55,14 @@ def test_new_rows_count_as_later_than_rows_from_a_clock_that_is_ahead(spark, war
     assert times["new.json"] > times["a"] == far_ahead
 
 
+def test_rows_from_an_extract_are_taken_over_once_with_their_own_lineage(spark, warehouse, tmp_path):
+    for rows in ([{}, {}], [{"order_item_id": None}, {"source_file": "b"}], []):
+        bronze_rows(spark, "order_items", rows).write.mode("append").parquet(f"{tmp_path}/raw_order_items.parquet")
+        bronze = load_bronze(warehouse, extract=str(tmp_path), feeds=["order_items"])
+    counts = order_lines_per_file(bronze["order_items"])
+    assert values(counts, "source_file", "row_count", "item_ids", "order_ids") == [("a", 3, 1, 1), ("b", 1, 1, 1)]
+
+
 def test_other_inputs_need_a_full_refresh(warehouse, landing, tmp_path):
     deliver(landing, "orders", "a.json", [{}])
     load_orders(warehouse, landing)

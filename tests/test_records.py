@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from aftersale.sources import json_text, landing
@@ -97,6 +98,18 @@ def test_csv_rows_keep_what_fits_and_rescue_the_rest(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("feed", ["products", "order_items"])
+def test_no_junk_stops_a_load_or_goes_missing(spark, tmp_path, feed):
+    chance = random.Random(4)
+    junk = [b"x" + chance.randbytes(60).replace(b"\n", b'"').replace(b"\r", b",") for _ in range(300)]
+    junk += [b"," * 100_000, b'{"a":' * 5000, b'{"quantity": 1e999999999999, "\\ud800": 1}']
+    junk.append(b'{"a":' + b"9" * 5000 + b"}")
+    deliver(tmp_path, feed, "junk", []).write_bytes(b"\n".join([b"first line", *junk]))
+    problems = values(read_feed(spark.read, str(tmp_path), FEEDS[feed]), "_rescued_data")
+    assert len(problems) == len(junk) + (FEEDS[feed].file_format == "json")
+    assert None not in problems
+
+
 def test_files_keep_their_names_at_any_depth(spark, tmp_path):
     deliver(tmp_path, "orders", "2026/04/day 1+2 100%.json", [{}])
     assert values(read_feed(spark.read, str(tmp_path), FEEDS["orders"]), "source_file") == ["day 1+2 100%.json"]

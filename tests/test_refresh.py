@@ -99,6 +99,14 @@ def test_a_failed_refresh_is_never_seen_and_a_restart_finishes_it(spark, warehou
     assert values(spark.table("test_gold.customer_orders"), "days_since_order") == [21]
 
 
+def test_the_catalog_follows_new_rows_and_new_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "changing")
+    for rows in (spark.range(1), spark.range(2), spark.range(3).withColumn("twice", F.col("id") * 2)):
+        release = warehouse.releases("gold").draft().write({"numbers": rows}).seal()
+        warehouse.publish("gold", release, {"numbers": "Some numbers"})
+        assert_same_rows(spark.table("changing_gold.numbers"), rows)
+
+
 def test_a_table_that_somebody_else_manages_is_never_dropped(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "taken")
     spark.range(3).write.saveAsTable(f"{warehouse.namespace('gold')}.numbers")

@@ -74,6 +74,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, settings):
     assert "ReadSchema: struct<order_id:string,customer_id:string,order_date:string,status:string>" in scan
 
 
+def test_picking_the_newest_customer_does_not_read_addresses_that_nobody_needs(spark, sample_dir):
+    assert "address" not in physical_plan(return_eligibility(spark, sample_dir))
+
+
 def test_one_customers_question_filters_the_stored_table(spark, sample_dir, warehouse, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     shop = open_shop(spark, sample_dir)
