@@ -52,11 +52,15 @@ MIN_LENGTH_FOR_TYPOS = 5
 
 
 def train_router(tagged_requests: DataFrame) -> QuestionRouter:
-    """A router that knows the example questions and whatever staff have tagged."""
-    examples = (F.lit([text, intent]) for intent, texts in EXAMPLE_QUESTIONS.items() for text in texts)
-    known = tagged_requests.sparkSession.tvf.explode(F.array(*examples)).selectExpr("col[0]", "col[1]")
-    answerable = tagged_requests.where(F.col("intent").isin(*EXAMPLE_QUESTIONS))
-    return QuestionRouter.train(answerable.select("question", "intent").union(known))
+    """A router that knows the example questions and whatever staff have tagged.
+
+    Together the examples weigh as much as all tags, or the phrases that happen to be common would drown them out.
+    """
+    tagged = tagged_requests.where(F.col("intent").isin(*EXAMPLE_QUESTIONS))
+    examples = [F.lit([text, intent]) for intent, texts in EXAMPLE_QUESTIONS.items() for text in texts]
+    weight = max(1, tagged.count() // len(examples))
+    known = tagged.sparkSession.tvf.explode(F.array(*examples)).selectExpr("col[0]", "col[1]", str(weight))
+    return QuestionRouter.train(tagged.selectExpr("question", "intent", "1 AS times").union(known), "times")
 
 
 def understand(questions: DataFrame, router: QuestionRouter, products: DataFrame, as_of: datetime) -> DataFrame:

@@ -33,16 +33,17 @@ class QuestionRouter:
     model: NaiveBayesModel | None
 
     @classmethod
-    def train(cls, requests: DataFrame) -> "QuestionRouter":
-        """Learn from the rows that have both a ``question`` and an ``intent``."""
-        examples = requests.select("question", "intent").dropna()
+    def train(cls, requests: DataFrame, weight: str | None = None) -> "QuestionRouter":
+        """Learn from the rows that have both a ``question`` and an ``intent``, counting each ``weight`` times."""
+        examples = requests.selectExpr("question", "intent", f"double({weight or 1}) AS weight").dropna()
         intents = [row.intent for row in examples.select("intent").distinct().orderBy("intent").take(MAX_INTENTS + 1)]
         if len(intents) > MAX_INTENTS:
             raise ValueError(f"More than {MAX_INTENTS} distinct intents; the tags look like free text")
         if not intents:
             return cls([], None)
         label = F.array_position(F.lit(intents), F.col("intent")) - 1
-        return cls(intents, NaiveBayes(smoothing=SMOOTHING).fit(_with_features(examples).withColumn("label", label)))
+        learner = NaiveBayes(smoothing=SMOOTHING, weightCol="weight")
+        return cls(intents, learner.fit(_with_features(examples).withColumn("label", label)))
 
     def route(self, requests: DataFrame) -> DataFrame:
         """Add ``predicted_intent``, from the question alone, and ``margin``.

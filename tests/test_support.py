@@ -112,6 +112,20 @@ def test_held_out_questions_are_understood_as_staff_tagged_them(spark, sample_di
     assert min(both.agg(*agreement).first()) >= 0.8
 
 
+def test_everyday_phrases_are_understood_although_nobody_tagged_them(spark, sample_dir):
+    intents = {
+        "Show me my recent orders, please": "recent_orders",
+        "So where is my refund?": "refund_lookup",
+        "Which of my items are still eligible?": "eligible_items",
+        "How long do I have to return this?": "eligible_items",
+        "Why has my return been rejected?": "rejected_returns",
+    }
+    questions = table(spark, QUESTIONS, [(number, text, text) for number, text in enumerate(intents)])
+    router = train_router(read_input(spark, sample_dir, "support_requests"))
+    requests = understand(questions, router, shop_with(spark).silver["products"], TODAY)
+    assert dict(values(requests, "customer_ref", "intent")) == intents
+
+
 def test_every_request_gets_an_answer_without_internal_ids(spark, sample_dir):
     answers = answer_free_questions(spark, sample_dir)
     asked = values(read_input(spark, sample_dir, "support_requests"), "request_id")
