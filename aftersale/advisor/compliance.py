@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftersale.functions.arithmetic import or_zero
-from aftersale.functions.display import those_that_apply
+from aftersale.functions.display import sentences, those_that_apply
 
 MAX_RISK = 10
 
@@ -31,9 +31,11 @@ def revise(drafts: DataFrame, limits: Limits) -> DataFrame:
         f"The window was cut by more than {limits.max_window_cut_days} days at once": window < gentlest,
         f"The fee was not between 0 and {limits.max_fee_pct}%": ~fee.between(0, limits.max_fee_pct),
     }
+    notes = (F.when(broken, f"{issue}, and was revised.") for issue, broken in breaches.items())
     return drafts.withColumns(
         {
             "issues": those_that_apply(breaches),
+            "rationale": sentences(F.col("rationale"), *notes),
             "new_window": F.greatest(window, gentlest, F.lit(limits.min_window_days)),
             "new_fee": F.least(F.greatest(fee, F.lit(0)), F.lit(limits.max_fee_pct)),
         }

@@ -94,7 +94,7 @@ def _rationale(rules: DraftingRules) -> Column:
         ),
         "many_faults": phrase("Most were due to faults in goods or delivery, which stricter terms would not prevent."),
         "window_too_short": phrase(_figure("near_deadline_pct"), "% came in the last days, so customers are rushed."),
-        "in_line": phrase("The figures call for no change."),
+        "in_line": phrase("The figures themselves call for no change."),
     }
     return sentences(
         phrase(F.col("total_returns"), " returns were requested from ", F.col("analysis_period"), "."),

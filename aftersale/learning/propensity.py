@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from aftersale.functions.arithmetic import or_zero
 from aftersale.functions.periods import now
 from aftersale.operators.joins import lookup
-from aftersale.operators.latest import earliest_per_key, latest_per_key
-from aftersale.operators.shapes import pick
+from aftersale.plans.policy.cohorts import SETTLED_AFTER_DAYS, delivered_lines
 from aftersale.session import checkpoint
 from aftersale.tables import Tables
 
@@ -25,30 +24,16 @@ PRIOR_LINES = {"customer_id": 15, "product_id": 60, "brand": 100, "category": 10
 # A training line's rates leave out its own fold of orders. Otherwise they would give away its outcome.
 FOLDS = 5
 
-# Nearly all returns are requested within this time. Younger training lines have not had their full chance.
-SETTLED_AFTER_DAYS = 30
-
 SCORE_STEPS = 100_000
 
 
-def delivered_lines(silver: Tables) -> DataFrame:
-    """A row per line of a delivered order, at its earliest date, with its product and its first return request."""
-    delivered = silver["orders"].where("status = 'delivered' AND order_date IS NOT NULL")
-    orders = earliest_per_key(pick(delivered, "order_id", "order_date", "customer_id"), "order_id", ["order_date"])
-    sold = lookup(pick(silver["order_items"], "order_item_id", "order_id", "product_id"), orders, "order_id")
-    returns = silver["returns"].groupBy("order_item_id")
-    outcomes = returns.agg(F.count("*").alias("requests"), F.min("requested_at").alias("first_requested_at"))
-    catalog = pick(silver["products"], "product_id", "ingested_at", "brand", "category")
-    lines = earliest_per_key(sold, "order_item_id", ["order_date"]).join(outcomes, "order_item_id", "left")
-    return lookup(lines, latest_per_key(catalog, "product_id", ["ingested_at"]), "product_id", "left")
-
-
 def score_later_lines(silver: Tables, cutoff: datetime) -> DataFrame:
     """Train on what was known before ``cutoff``, and give every later line its ``return_probability``.
 
     ``was_returned`` tells what really happened, and never reaches the model.
     """
     earlier = F.col("order_date") < now(cutoff)
+    # The youngest training lines had not had their full chance to come back; a feature lets the model allow for that.
     days_watched = F.least(F.datediff(now(cutoff), "order_date") + 1, F.lit(SETTLED_AFTER_DAYS))
     lines = checkpoint(
         delivered_lines(silver).select(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftersale.plans.operations import billing, labels, parcels, reconciliation
+from aftersale.plans.operations import backlog, billing, labels, parcels, reconciliation
 from aftersale.shop import open_shop
 
 
@@ -45,6 +45,11 @@ def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcels.carrier_performance(shipment_transit_days(spark, data_dir))
 
 
+def stalled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns that have been open for too long, and whether the shop, the customer or the carrier is to act."""
+    return backlog.stalled_returns(open_shop(spark, data_dir).silver)
+
+
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines, invoices, payments or refunds do not add up, and in which way."""
     return reconciliation.reconcile_orders(open_shop(spark, data_dir).silver)

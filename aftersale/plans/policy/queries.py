@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aftersale.functions.periods import Period
-from aftersale.plans.policy import REVIEW_MONTHS, costs, rates, reasons, timing
+from aftersale.plans.policy import REVIEW_MONTHS, cohorts, costs, rates, reasons, timing
 from aftersale.shop import Shop, open_shop
 
 
@@ -34,6 +34,12 @@ def category_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.monthly_trend(shop.silver, _under_review(shop))
 
 
+def return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the lines sold in each month and category, how many came back within 7, 14 and 30 days, and at all."""
+    shop = open_shop(spark, data_dir)
+    return cohorts.return_cohorts(shop.silver, shop.as_of)
+
+
 def defective_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns for defects, month by month."""
     return reasons.defective_trend(open_shop(spark, data_dir).gold["return_analysis"])

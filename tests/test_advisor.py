@@ -74,6 +74,7 @@ def test_terms_change_only_where_they_would_help(advised):
 def test_a_draft_beyond_the_limits_is_revised_before_it_is_back_tested(advised):
     shoes = advised[1].where("product_category = 'Shoes'").first()
     assert (shoes.compliance_status, len(shoes.issues)) == ("flag", 3)
+    assert shoes.rationale.endswith("The fee was not between 0 and 15%, and was revised.")
     # Three refunds of 100 are barred, and the other 57 pay three more points of fee.
     assert (shoes.estimated_return_reduction_pct, shoes.estimated_cost_savings) == (Decimal(5), Decimal(300 + 57 * 3))
     assert (shoes.risk_score, shoes.recommendation) == (5, "approve")
