@@ -1,10 +1,10 @@
 """Connected components by alternating star contraction.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of edges
-never grows, and the number of passes grows with the logarithm of the longest chain. A node's neighbours are never
-gathered in one place: their minimum is aggregated and joined back. Finished components are set aside after each pass,
-so one long chain does not keep all the pairs waiting, and every task flattens the batch of edges that it has in hand,
-which settles the last few thousand edges at once.
+never grows, and a pass roughly halves the longest chain. A node's neighbours are never gathered in one place: their
+minimum is aggregated and joined back. Finished components are set aside after each pass, so one long chain does not
+keep all the pairs waiting. Every task also flattens the batch of edges that it has in hand, which settles the last few
+thousand edges at once.
 """
 
 from collections.abc import Iterator
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder, steps = new_work_folder(spark, "components"), count()
 
     def stored(rows: DataFrame) -> DataFrame:
-        # A checkpoint would keep the size estimate of its joins, which is squared again in every pass.
+        # A checkpoint would keep the size estimate of its joins, which compounds from pass to pass.
         path = f"{folder}/{next(steps)}"
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)

@@ -56,19 +56,19 @@ class InferredColumn:
 
 
 class UntypedFeed:
-    """The records of a feed's files, whatever their fields. The feed's folder must exist."""
+    """The records of a feed's files, whatever their fields."""
 
-    def __init__(self, spark: SparkSession, landing: str, feed: Feed):
-        self.landing = landing
+    def __init__(self, spark: SparkSession, path: str, feed: Feed):
+        self.path = path
         self.feed = feed
         if feed.file_format == "csv":
-            self._headers, self._positions = _csv_headers(read_lines(spark.read, landing, feed))
+            self._headers, self._positions = _csv_headers(read_lines(spark.read, path))
 
     def records(self, reader: Reader) -> DataFrame:
         return self._csv_records(reader) if self.feed.file_format == "csv" else self._json_records(reader)
 
     def _csv_records(self, reader: Reader) -> DataFrame:
-        fields = read_csv_fields(reader, self.landing, self.feed, self._positions)
+        fields = read_csv_fields(reader, self.path, self._positions)
         records = fields.select(_file_key(), F.array(*self._positions).alias("values"), *lineage())
         unseen = F.raise_error(F.concat(F.lit("Run again: a file arrived after the headers were read: "), "file"))
         return lookup(records, self._headers, "file", "left").select(
@@ -81,7 +81,7 @@ class UntypedFeed:
 
     def _json_records(self, reader: Reader) -> DataFrame:
         line = F.col("value")
-        parsed = read_lines(reader, self.landing, self.feed).select(
+        parsed = read_lines(reader, self.path).select(
             json_text.parse(line).alias("all"), json_text.parse_without_bare_values(line).alias("quoted"), *lineage()
         )
         # Unlike a filter, exploding none or one element drops broken lines without parsing every line once more.

@@ -7,10 +7,11 @@ the file that it names, so nothing has to be renamed, and a large file can be wr
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftersale.operators.joins import lookup
+from aftersale.sources import files
 from aftersale.sources.feeds import CSV_FEEDS, FEEDS, Feed
 
 LINES_PER_PART = 1_000_000
@@ -18,13 +19,18 @@ LINES_PER_PART = 1_000_000
 _FILE_FOLDER = "/file="
 
 
-def feed_folders(feed: Feed) -> tuple[str, str]:
-    return feed.name, f"feed={feed.name}"
-
-
 def feed_files(landing: str, feed: Feed) -> str:
     """A pattern for the feed's folder. A stream on a pattern just finds nothing while the folder is missing."""
-    return f"{landing}/{{{','.join(feed_folders(feed))}}}"
+    return f"{landing}/{{{','.join(_folder_names(feed))}}}"
+
+
+def delivered_feeds(spark: SparkSession, landing: str) -> dict[str, str]:
+    """The feeds that have a folder in the landing zone, and the path to read each from."""
+    present, paths = files.names_in(spark, landing), {}
+    for name, feed in FEEDS.items():
+        if folders := [folder for folder in _folder_names(feed) if folder in present]:
+            paths[name] = f"{landing}/{folders[0]}" if len(folders) == 1 else feed_files(landing, feed)
+    return paths
 
 
 def is_record(line: str) -> Column:
@@ -70,6 +76,10 @@ def land_lines(lines: DataFrame, landing: str, feeds: Collection[str] = FEEDS) -
     )
 
 
+def _folder_names(feed: Feed) -> tuple[str, str]:
+    return feed.name, f"feed={feed.name}"
+
+
 def _unescape(text: Column, times: int) -> Column:
     plain = text
     for _ in range(times):

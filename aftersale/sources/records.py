@@ -32,28 +32,29 @@ MAX_CSV_FIELDS = 1_000_000
 
 def read_feed(reader: Reader, landing: str, feed: Feed) -> DataFrame:
     """The feed's columns, ``_rescued_data``, ``source_file`` and ``file_mod_time``."""
+    path = feed_files(landing, feed)
     if feed.file_format == "csv":
-        records = read_csv_fields(reader, landing, feed, list(feed.columns)).select("*", *lineage())
+        records = read_csv_fields(reader, path, list(feed.columns)).select("*", *lineage())
         texts = {name: F.col(name) for name in feed.columns}
         problems = _problems(feed, texts, F.col("_malformed"))
     else:
-        records = _with_members(read_lines(reader, landing, feed).select("value", *lineage()), "value")
+        records = _with_members(read_lines(reader, path).select("value", *lineage()), "value")
         texts = _json_texts(feed)
         problems = _json_problems(feed, "value")
     typed = (read_as(texts[name], type_name).alias(name) for name, type_name in feed.columns.items())
     return records.select(*typed, F.to_json(problems).alias("_rescued_data"), "source_file", "file_mod_time")
 
 
-def read_lines(reader: Reader, landing: str, feed: Feed) -> DataFrame:
-    """The non-blank lines of a feed's files, in the column ``value``."""
-    return reader.text(feed_files(landing, feed), recursiveFileLookup=True).where(is_record("value"))
+def read_lines(reader: Reader, path: str) -> DataFrame:
+    """The non-blank lines of all files under a path, in the column ``value``."""
+    return reader.text(path, recursiveFileLookup=True).where(is_record("value"))
 
 
-def read_csv_fields(reader: Reader, landing: str, feed: Feed, names: list[str]) -> DataFrame:
+def read_csv_fields(reader: Reader, path: str, names: list[str]) -> DataFrame:
     """The first fields of each record as text. ``_malformed`` holds the line if it has more or fewer than that."""
     # With pruning on, Spark counts a line's fields only if the query happens to read all of them.
     return reader.options(**CSV_DIALECT, columnPruning=False, maxColumns=MAX_CSV_FIELDS).csv(
-        feed_files(landing, feed),
+        path,
         schema=ddl(dict.fromkeys([*names, "_malformed"], "string")),
         columnNameOfCorruptRecord="_malformed",
         recursiveFileLookup=True,

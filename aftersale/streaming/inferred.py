@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from aftersale.operators.shapes import no_rows, stack
 from aftersale.session import run_concurrently
-from aftersale.sources import files
 from aftersale.sources.feeds import FEEDS
 from aftersale.sources.inference import UntypedFeed, infer_columns, to_table
-from aftersale.sources.landing import feed_folders
+from aftersale.sources.landing import delivered_feeds
 from aftersale.sources.releases import Release
 from aftersale.sources.warehouse import Warehouse
 from aftersale.streaming.ingest import append_stream, file_stream, time_after
@@ -26,9 +25,8 @@ def load_inferred(warehouse: Warehouse, landing: str) -> Release:
     therefore loaded into fresh tables, which replace the old ones.
     """
     spark, releases = warehouse.spark, warehouse.releases(LAYER)
-    folders = set(files.names_in(spark, landing))
-    delivered = [name for name, feed in FEEDS.items() if folders.intersection(feed_folders(feed))]
-    feeds = run_concurrently(spark, lambda name: UntypedFeed(spark, landing, FEEDS[name]), delivered)
+    delivered = delivered_feeds(spark, landing)
+    feeds = run_concurrently(spark, lambda name: UntypedFeed(spark, delivered[name], FEEDS[name]), delivered)
     columns = infer_columns({name: feed.records(spark.read) for name, feed in feeds.items()})
 
     facts = {name: [asdict(column) for column in found] for name, found in columns.items()}

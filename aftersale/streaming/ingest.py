@@ -76,12 +76,8 @@ def load_bronze(
     ``full_refresh``, which starts from nothing and replaces the old tables once it has succeeded.
     """
     spark, releases = warehouse.spark, warehouse.releases("bronze")
-    given = {"landing": landing, "extract": extract}
-    inputs = {kind: files.absolute(spark, folder) for kind, folder in given.items() if folder}
-    if not inputs:
-        raise ValueError("Name a landing folder, an extract or both")
-    if not any(files.exists(spark, folder) for folder in inputs.values()):
-        raise FileNotFoundError(f"Nothing to load from: {', '.join(inputs.values())}")
+    # Rows from an extract may be taken over before the first file has landed.
+    inputs = _checked_inputs(spark, landing, extract, landing_may_follow=bool(extract) and not full_refresh)
     current = None if full_refresh else releases.current()
     if current is not None and (current.facts != inputs or not set(feeds) <= set(current)):
         raise ValueError(f"Bronze holds {', '.join(current)} from {current.facts}; only a full refresh can change that")
@@ -132,6 +128,20 @@ def time_after(tables: Collection[DataFrame]) -> datetime:
     return now if lead is None else now + lead + timedelta.resolution
 
 
+def _checked_inputs(
+    spark: SparkSession, landing: str | None, extract: str | None, landing_may_follow: bool
+) -> dict[str, str]:
+    """The folders to load from, as absolute paths. A mistyped one must not pass for an empty one."""
+    given = {"landing": landing, "extract": extract}
+    inputs = {kind: files.absolute(spark, folder) for kind, folder in given.items() if folder}
+    if not inputs:
+        raise ValueError("Name a landing folder, an extract or both")
+    for kind, folder in inputs.items():
+        if not (files.exists(spark, folder) or (kind == "landing" and landing_may_follow)):
+            raise FileNotFoundError(f"The {kind} folder {folder} does not exist")
+    return inputs
+
+
 def _progress(release: Release, table: str) -> str:
     return release.location(f"_progress/{table}")
 

@@ -70,9 +70,13 @@ def test_other_inputs_need_a_full_refresh(warehouse, landing, tmp_path):
         load_orders(warehouse, tmp_path)
 
 
-def test_a_mistyped_landing_folder_does_not_empty_the_tables(warehouse, landing):
-    with pytest.raises(FileNotFoundError):
-        load_orders(warehouse, landing, full_refresh=True)
+def test_a_mistyped_folder_does_not_pass_for_an_empty_one(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="The landing folder"):
+        load_orders(warehouse, tmp_path / "typo")
+    with pytest.raises(FileNotFoundError, match="The landing folder"):
+        load_orders(warehouse, tmp_path / "typo", extract=str(tmp_path), full_refresh=True)
+    with pytest.raises(FileNotFoundError, match="The extract folder"):
+        load_orders(warehouse, tmp_path, extract=str(tmp_path / "typo"))
 
 
 def test_inference_uses_every_record_and_each_files_own_header(warehouse, landing):
