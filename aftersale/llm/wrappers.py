@@ -31,6 +31,7 @@ TEXT = "#text"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _HOSTS_AT_ONCE = 512
 _MERGE_LANES = 32
+_WRAPPERS = "host string, wrapper string"
 
 
 @dataclass
@@ -72,11 +73,11 @@ def infer_wrappers(pages: DataFrame, min_support: int = 3, max_terms: int = 2000
     local = map_records(
         _with_host(pages).where("host <> ''").select("host", "html"),
         partial(_generalise_pages, max_terms=max_terms),
-        "host string, wrapper string",
+        _WRAPPERS,
     )
     merge = partial(_merge_by_host, max_terms=max_terms)
     lanes = local.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_LANES)))
-    partly = map_records(lanes.sortWithinPartitions("host"), lambda rows: _dump(merge(rows)), "host string, wrapper string")
+    partly = map_records(lanes.sortWithinPartitions("host"), lambda rows: _dump(merge(rows)), _WRAPPERS)
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((host, str(wrapper), *_interpret(wrapper, min_support)) for host, wrapper in merge(rows) if wrapper)
@@ -128,7 +129,11 @@ def page_wrapper(blocks: list[Block], name: str = "", depth: int = 0) -> Term:
                     break
         else:
             children[step] = term
-    return Term(name, list(children.values()))
+    element = Term(name, list(children.values()))
+    if name and list(children) == [TEXT]:
+        # Blocks that follow each other on one path come from sibling elements.
+        element.repeated, children[TEXT].repeated = children[TEXT].repeated, False
+    return element
 
 
 def align(wrapper: Term, sample: Term) -> Term:
