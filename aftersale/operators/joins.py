@@ -52,3 +52,12 @@ def same_group(left: DataFrame, right: DataFrame, names: Sequence[str], how: str
     renamed = right.withColumnsRenamed({name: f"_other_{name}" for name in names})
     matches = [left[name].eqNullSafe(renamed[f"_other_{name}"]) for name in names]
     return left.join(splittable(renamed), matches, how).drop(*(f"_other_{name}" for name in names))
+
+
+def join_optional(rows: DataFrame, details: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
+    """A left join that can be split even if one key fills much of ``details``. Null keys match nothing, as usual.
+
+    ``origin`` may name a cheaper table that holds all the keys of ``rows``.
+    """
+    complete = padded(details.where(F.col(key).isNotNull()), rows if origin is None else origin, key)
+    return same_group(rows, complete, [key])

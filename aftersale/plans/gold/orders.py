@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftersale.operators.joins import lookup, padded
+from aftersale.operators.joins import join_optional, lookup, padded
 from aftersale.operators.shapes import pick
 from aftersale.plans.gold.payments import latest_payment
 from aftersale.tables import Tables
@@ -57,9 +57,14 @@ def nest_line_items(order_history: DataFrame, silver: Tables) -> DataFrame:
     that can only be served from the flat ``invoice_details``.
     """
     products = pick(silver["products"], "product_id", "product_name", "category", "sku")
-    lines = silver["order_items"].withColumnRenamed("discount_amount", "discount").join(products, "product_id", "left")
+    lines = join_optional(silver["order_items"], products, "product_id")
+    lines = lines.withColumnRenamed("discount_amount", "discount")
     line = F.struct("product_name", "category", "quantity", "unit_price", "discount", "line_total", "sku")
-    nested = lines.groupBy("order_id").agg(F.sort_array(F.collect_list(line)).alias("line_items"))
+    # Equal lines travel and are sorted as one, and are repeated only in the finished array.
+    counted = lines.groupBy("order_id", line.alias("line")).agg(F.count("*").cast("int").alias("times"))
+    distinct = F.sort_array(F.collect_list(F.struct("line", "times")))
+    repeated = F.flatten(F.transform(distinct, lambda entry: F.array_repeat(entry["line"], entry["times"])))
+    nested = counted.groupBy("order_id").agg(repeated.alias("line_items"))
     return lookup(order_history, nested, "order_id", "left").select(*order_history.columns, "line_items")
 
 
@@ -74,7 +79,7 @@ def invoice_details(silver: Tables) -> DataFrame:
     )
     orders = pick(silver["orders"], "order_id", "order_date", order_channel="channel")
     products = pick(silver["products"], "product_id", "product_name", "sku", "brand", product_category="category")
-    lines = padded(silver["order_items"], invoices, "order_id").join(products, "product_id", "left")
+    lines = join_optional(padded(silver["order_items"], invoices, "order_id"), products, "product_id")
 
     # The header is completed first, so the join that multiplies the rows is the last one. It must not directly follow
     # the other join by order, or it would run in place and a very long order could not be split.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aftersale import codes
 from aftersale.functions.display import wording
-from aftersale.operators.joins import lookup, padded, referenced_by
+from aftersale.operators.joins import join_optional, lookup, padded, referenced_by
 from aftersale.operators.shapes import pick
 from aftersale.plans.gold.payments import latest_charge_and_refund
 from aftersale.tables import Tables
@@ -46,14 +46,12 @@ def customer_returns(silver: Tables) -> DataFrame:
     orders = pick(silver["orders"], "order_id", "order_date", "days_since_order", order_status="status")
     products = pick(silver["products"], "product_id", "product_name", "sku", product_category="category")
 
-    tracked = (
-        silver["returns"]
-        .join(padded(parcels, silver["returns"], "return_id"), "return_id")
-        .join(lines, "order_item_id", "left")
-        .join(orders, "order_id", "left")
-        .join(products, "product_id", "left")
-        .withColumn("return_status_description", wording("return_status", codes.RETURN_STATUS_DESCRIPTIONS))
-    )
+    returns = silver["returns"]
+    tracked = returns.join(padded(parcels, returns, "return_id"), "return_id")
+    for details, key in ((lines, "order_item_id"), (orders, "order_id"), (products, "product_id")):
+        tracked = join_optional(tracked, details, key, origin=returns)
+    description = wording("return_status", codes.RETURN_STATUS_DESCRIPTIONS)
+    tracked = tracked.withColumn("return_status_description", description)
     return _with_customer(tracked, silver).selectExpr(CUSTOMER_RETURNS_COLUMNS)
 
 
@@ -62,7 +60,7 @@ def refund_status(silver: Tables) -> DataFrame:
 
     Payments name an order but no return, so all returns of an order show the same two payments.
     """
-    named = silver["returns"].join(pick(silver["products"], "product_id", "product_name"), "product_id", "left")
+    named = join_optional(silver["returns"], pick(silver["products"], "product_id", "product_name"), "product_id")
     paid = lookup(named, latest_charge_and_refund(silver["payments"]), "order_id", "left")
     next_step = F.coalesce(
         F.when(F.col("return_status") == "received", wording("refund_method", codes.REFUND_MESSAGES_BY_METHOD)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aftersale.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero
 from aftersale.functions.display import phrase
 from aftersale.functions.periods import today
-from aftersale.operators.joins import lookup
+from aftersale.operators.joins import join_optional, lookup
 from aftersale.operators.shapes import pick
 
 TAX_RATE = Decimal("0.08")
@@ -57,7 +57,7 @@ def derive_invoices(orders: DataFrame, term_days: int = PAYMENT_TERM_DAYS, serie
 
 def payment_timing(payments: DataFrame, invoices: DataFrame, as_of: datetime) -> DataFrame:
     """Calendar days from each payment's invoice to the payment, and from the payment to today."""
-    return payments.join(pick(invoices, "invoice_id", "invoice_date"), "invoice_id", "left").select(
+    return join_optional(payments, pick(invoices, "invoice_id", "invoice_date"), "invoice_id").select(
         "payment_id",
         "invoice_id",
         "payment_status",

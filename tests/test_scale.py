@@ -9,6 +9,8 @@ from aftersale import Shop, open_shop
 from aftersale.operators.joins import lookup
 from aftersale.plans.gold.orders import customer_orders, invoice_details
 from aftersale.plans.gold.queries import return_eligibility
+from aftersale.plans.gold.returns import customer_returns
+from aftersale.plans.operations.billing import payment_timing
 from aftersale.plans.support.lookups import answer_customer
 from aftersale.plans.support.queries import spend_last_month
 from tests.builders import TODAY, physical_plan
@@ -31,7 +33,7 @@ def like_a_cluster(settings):
 def split_join_keys(rows):
     """Run a query, and name the keys of the joins in which Spark split a hot partition."""
     rows.collect()
-    return set(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", physical_plan(rows)))
+    return set(re.findall(r"SortMergeJoin\(skew=true\) \[(?:coalesce\()?(\w+)#", physical_plan(rows)))
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -50,6 +52,9 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark):
         (customer_orders, "invoices", "order_id"),
         (invoice_details, "order_items", "product_id"),
         (invoice_details, "order_items", "order_id"),
+        (customer_returns, "orders", "order_id"),
+        (customer_returns, "order_items", "order_item_id"),
+        (lambda silver: payment_timing(silver["payments"], silver["invoices"], TODAY), "invoices", "invoice_id"),
     ],
 )
 def test_a_key_with_a_third_of_a_table_is_split(spark, sample_dir, build, table, key):
