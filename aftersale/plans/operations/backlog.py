@@ -1,11 +1,13 @@
 """Returns that have been open for too long, found before the customer has to ask."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftersale import codes
+from aftersale.functions.periods import now
 from aftersale.operators.latest import latest_per_key
 from aftersale.tables import Tables
 
@@ -13,18 +15,20 @@ from aftersale.tables import Tables
 DAYS_ALLOWED = {"requested": 4, "approved": 14, "shipped_back": 21, "received": 28}
 
 
-def stalled_returns(silver: Tables, days_allowed: Mapping[str, int] = DAYS_ALLOWED) -> DataFrame:
+def stalled_returns(silver: Tables, as_of: datetime, days_allowed: Mapping[str, int] = DAYS_ALLOWED) -> DataFrame:
     """Open returns past their allowance, and whether the shop, the customer or the carrier has the next move.
 
     A return that was delivered several times counts with its newest status, or on a tie the most advanced one.
+    An open return ages from its request to ``as_of``, whatever completion time it carries.
     """
     status = F.col("return_status")
+    hours_open = F.timestamp_diff("HOUR", F.col("requested_at"), now(as_of)).cast("decimal(10,0)")
     versions = silver["returns"].select(
         "return_id",
         "ingested_at",
         F.array_position(F.lit(list(codes.RETURN_STATUSES)), status).alias("progress"),
         "return_status",
-        "days_in_process",
+        (hours_open / 24).cast("decimal(10,1)").alias("days_in_process"),
         "refund_amount",
         "order_id",
         "customer_id",

@@ -47,7 +47,8 @@ def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stalled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns that have been open for too long, and whether the shop, the customer or the carrier is to act."""
-    return backlog.stalled_returns(open_shop(spark, data_dir).silver)
+    shop = open_shop(spark, data_dir)
+    return backlog.stalled_returns(shop.silver, shop.as_of)
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

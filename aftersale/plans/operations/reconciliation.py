@@ -23,7 +23,11 @@ AMOUNTS = ("order_total", "goods_total", "lines_total", "invoiced", "paid", "ref
 
 
 def reconcile_orders(silver: Tables, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """The orders whose ``AMOUNTS`` contradict each other, with the list of ``discrepancies``."""
+    """The orders whose ``AMOUNTS`` contradict each other, with the list of ``discrepancies``.
+
+    An order needs lines from the start, an invoice once it is shipped, and full payment once it is delivered or one of
+    its invoices is past due. A cancelled order needs none of these.
+    """
 
     def newest(table: str, *columns: str) -> DataFrame:
         key = SILVER_TABLES[table].key
@@ -33,7 +37,7 @@ def reconcile_orders(silver: Tables, tolerance: Decimal = TOLERANCE) -> DataFram
         "order_id", "status", "total_amount AS order_total", "total_amount - tax_amount - shipping_cost AS goods_total"
     )
     lines = pick(newest("order_items", "order_id", "line_total"), "order_id", lines_total="line_total")
-    invoices = pick(newest("invoices", "order_id", "total"), "order_id", invoiced="total")
+    invoices = pick(newest("invoices", "order_id", "total", "is_overdue"), "order_id", "is_overdue", invoiced="total")
     payments = newest("payments", "order_id", "payment_status", "amount").selectExpr(
         "order_id",
         "if(payment_status = 'completed', amount, NULL) AS paid",
@@ -49,18 +53,26 @@ def reconcile_orders(silver: Tables, tolerance: Decimal = TOLERANCE) -> DataFram
     def differ(one: str, other: str) -> Column:
         return F.abs(F.col(one) - F.col(other)) > F.lit(tolerance)
 
+    status = F.col("status")
+    live = status != "cancelled"
+    due = live & ((status == "delivered") | F.col("is_overdue"))
+    facts = {"status": F.max, "is_overdue": F.bool_or, "has_lines": F.bool_or, "has_invoice": F.bool_or}
+    lines, invoices = lines.withColumn("has_lines", F.lit(True)), invoices.withColumn("has_invoice", F.lit(True))
     tests = {
         "lines_differ": differ("lines_total", "goods_total"),
         "invoices_differ": differ("invoiced", "order_total"),
         "overpaid": exceeds(F.col("paid"), F.col("order_total")),
         "refund_not_paid": exceeds(F.col("refunds_granted"), or_zero("refunds_paid")),
         "refunded_more_than_paid": exceeds(F.col("refunds_paid"), or_zero("paid")),
+        "underpaid": due & exceeds(F.col("order_total"), or_zero("paid")),
+        "no_lines": live & F.col("has_lines").isNull(),
+        "not_invoiced": status.isin("shipped", "delivered") & F.col("has_invoice").isNull(),
     }
     return (
         stack([orders, lines, invoices, payments, returns])
         .groupBy("order_id")
-        .agg(F.count("status").alias("known"), *(money_sum(name).alias(name) for name in AMOUNTS))
+        .agg(*(merge(name).alias(name) for name, merge in facts.items()), *(money_sum(name).alias(name) for name in AMOUNTS))
         .withColumn("discrepancies", those_that_apply(tests))
-        .where("known > 0 AND size(discrepancies) > 0")
-        .drop("known")
+        .where("status IS NOT NULL AND size(discrepancies) > 0")
+        .drop(*facts)
     )
