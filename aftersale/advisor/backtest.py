@@ -48,12 +48,13 @@ def with_present_terms(rows: DataFrame, policy: DataFrame) -> DataFrame:
 def with_estimates(terms: DataFrame, profile: DataFrame) -> DataFrame:
     """Add ``barred_returns``, ``estimated_return_reduction_pct`` and ``estimated_cost_savings`` to proposals.
 
-    ``terms`` has a row per ``policy_id`` with its ``product_category``, the present ``window`` and ``fee``, and the
-    proposed ``new_window`` and ``new_fee``. A return that was accepted although it missed the present window is not
-    counted as barred: it would have been let through again.
+    ``terms`` has a row per ``policy_id`` with its ``product_category``, the present ``window``, ``fee`` and
+    ``final_sale``, and the proposed ``new_window``, ``new_fee`` and ``new_final_sale``. A return that was accepted
+    against the present terms is not counted as barred: it would have been let through again.
     """
     by_choice, wait = F.col("by_choice"), F.col("wait")
-    barred = by_choice & (wait > F.col("new_window")) & (wait <= F.col("window"))
+    refused_now, refused_then = (F.col(f"{age}final_sale") | (wait > F.col(f"{age}window")) for age in ("", "new_"))
+    barred = by_choice & refused_then & ~refused_now
     kept_share = F.when(barred, 1).when(by_choice, (F.col("new_fee") - F.col("fee")).cast("decimal(12,2)") / 100)
     effects = (
         terms.join(profile, "product_category", "left")
@@ -70,7 +71,7 @@ def with_estimates(terms: DataFrame, profile: DataFrame) -> DataFrame:
 def check_claims(proposals: DataFrame, policy: DataFrame, profile: DataFrame) -> DataFrame:
     """Set what the authors of proposals claim beside the back-tested effect of their terms.
 
-    A term that a proposal leaves out stays as it is, and a final sale is tested as a window that no request meets.
+    A term that a proposal leaves out stays as it is.
     """
     claims = pick(
         proposals,
@@ -82,9 +83,12 @@ def check_claims(proposals: DataFrame, policy: DataFrame, profile: DataFrame) ->
         claimed_return_reduction_pct="estimated_return_reduction_pct",
         claimed_cost_savings="estimated_cost_savings",
     )
-    window = F.when(F.col("proposed_is_final_sale"), -1).otherwise(F.coalesce("proposed_return_window_days", "window"))
     terms = with_present_terms(claims, policy).withColumns(
-        {"new_window": window, "new_fee": F.coalesce("proposed_restocking_fee_pct", "fee")}
+        {
+            "new_window": F.coalesce("proposed_return_window_days", "window"),
+            "new_fee": F.coalesce("proposed_restocking_fee_pct", "fee"),
+            "new_final_sale": F.coalesce("proposed_is_final_sale", "final_sale"),
+        }
     )
     effects = ["barred_returns", "estimated_return_reduction_pct", "estimated_cost_savings"]
     return with_estimates(terms, profile).select(*claims.columns, *effects)

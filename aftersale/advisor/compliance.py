@@ -46,7 +46,7 @@ def assess(revised: DataFrame, limits: Limits) -> DataFrame:
     """Add the compliance status, customer impact, a risk from 1 to 10 and a recommendation to back-tested drafts.
 
     Risk rises by a point for each week cut from the window, each five points of added fee, and each five percent of
-    returns that would have been barred.
+    returns that would have been barred. A draft for a misspelled category fails: the catalog needs mending instead.
     """
     days_cut, fee_added = F.col("window") - F.col("new_window"), F.col("new_fee") - F.col("fee")
     harsher, milder = (days_cut > 0) | (fee_added > 0), (days_cut < 0) | (fee_added < 0)
@@ -54,12 +54,13 @@ def assess(revised: DataFrame, limits: Limits) -> DataFrame:
     risk = F.least(sum((F.ceil(F.greatest(burden, F.lit(0))) for burden in burdens), F.lit(1)), F.lit(MAX_RISK))
     impact = F.when(harsher == milder, "neutral").when(harsher, "negative").otherwise("positive")
     pointless = (impact == "negative") & (F.col("estimated_cost_savings") <= 0)
-    verdict = F.when(pointless, "reject").when(risk > limits.max_risk_to_approve, "revise").otherwise("approve")
+    misspelled = F.col("finding") == "misspelled_category"
+    verdict = F.when(pointless | misspelled, "reject").when(risk > limits.max_risk_to_approve, "revise")
     return revised.withColumns(
         {
-            "compliance_status": F.when(F.size("issues") == 0, "pass").otherwise("flag"),
+            "compliance_status": F.when(misspelled, "fail").when(F.size("issues") == 0, "pass").otherwise("flag"),
             "estimated_customer_impact": impact,
             "risk_score": risk.cast("int"),
-            "recommendation": verdict,
+            "recommendation": verdict.otherwise("approve"),
         }
     )

@@ -41,8 +41,8 @@ def draft(report: DataFrame, policy: DataFrame, profile: DataFrame, rules: Draft
     misspelled = F.col("current_window_days").isNull() & (category != capitalised(category))
     rushed = F.col("near_deadline_pct") / 100 * window >= rules.deadline_rush * DEADLINE_DAYS
     finding = (
-        F.when(F.col("total_returns") < rules.min_returns, "too_few_returns")
-        .when(misspelled, "misspelled_category")
+        F.when(misspelled, "misspelled_category")
+        .when(F.col("total_returns") < rules.min_returns, "too_few_returns")
         .when(F.col("final_sale"), "final_sale_not_enforced")
         .when((gap >= rules.notable_gap_points) & (F.col("choice_pct") >= rules.min_choice_pct), "many_by_choice")
         .when(gap >= rules.notable_gap_points, "many_faults")
@@ -56,6 +56,7 @@ def draft(report: DataFrame, policy: DataFrame, profile: DataFrame, rules: Draft
         {
             "new_window": F.when(tighten, shorter).when(relax, window + WEEK).otherwise(window),
             "new_fee": F.when(tighten, fee + rules.fee_step_pct).otherwise(fee),
+            "new_final_sale": F.col("final_sale"),
             "rationale": _rationale(rules),
             "measures": _measures(rules),
         }

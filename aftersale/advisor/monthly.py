@@ -31,7 +31,8 @@ def run_advisor(
     """Propose terms for every category, to take effect next month, and return the drafts with their assessment.
 
     The documents are stored under ``policy_drafts`` and the proposals logged in the policy history. A proposal's id is
-    made from the month and the category, so a second run in the same month logs nothing new.
+    made from the month and the category, so a second run in the same month logs nothing new. Drafts that fail
+    the compliance review are returned but not logged.
     """
     report = deliver_reports(shop, warehouse)
     release = warehouse.releases("policy_drafts").draft().write({"drafts": propose(shop, report, rules, limits)})
@@ -39,7 +40,7 @@ def run_advisor(
     drafts.select("policy_id", "policy_document").write.partitionBy("policy_id").text(release.location("documents"))
     release.seal(as_of=shop.as_of.isoformat())
 
-    proposals = drafts.withColumns(
+    proposals = drafts.where("compliance_status <> 'fail'").withColumns(
         {
             "proposed_at": now(shop.as_of),
             "proposed_by": F.lit(AUTOMATIC_AUTHOR),

@@ -6,8 +6,8 @@ WITH accepted AS (
     GROUP BY ALL
 ), effects AS (
     SELECT *, present_window: ifnull(current_return_window_days, 30),
-        barred: by_choice AND wait <= present_window
-            AND wait > if(proposed_is_final_sale, -1, proposed_return_window_days),
+        barred: by_choice AND wait <= present_window AND current_is_final_sale IS NOT TRUE
+            AND (proposed_is_final_sale OR wait > proposed_return_window_days),
         added_fee: proposed_restocking_fee_pct - ifnull(current_restocking_fee_pct, 0),
         saved: CASE WHEN barred THEN refund WHEN by_choice THEN refund * added_fee * 0.01 END
     FROM ${logged_proposals} LEFT JOIN accepted USING (product_category)

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from aftersale import Shop, Warehouse
-from aftersale.advisor import tools
+from aftersale.advisor import backtest, tools
 from aftersale.advisor.history import PolicyHistory, first_proposals
 from aftersale.advisor.monthly import run_advisor
 from aftersale.sources.extract import INPUT_SCHEMAS
@@ -113,3 +113,19 @@ def test_lookups_give_the_same_rows_in_python_and_sql(spark, shop):
         from_sql = spark.sql(f"SELECT * FROM {tool.__name__}('Lamps')").collect()
         assert from_sql == tool(shop, "Lamps").collect()
         assert len(from_sql) == 1
+
+
+@pytest.mark.parametrize(("already_final", "saved"), [(True, 0), (False, 100)])
+def test_a_final_sale_saves_money_only_where_it_is_new(spark, already_final, saved):
+    policy = shop_with(spark, return_policy=[{"is_final_sale": already_final}]).bronze["return_policy"]
+    proposals = entries(spark, {"product_category": "Kitchen", "proposed_is_final_sale": True})
+    schema = "product_category string, wait int, by_choice boolean, returns long, refunds decimal(22,2)"
+    profile = table(spark, schema, [("Kitchen", 3, True, 1, Decimal(100))])
+    assert values(backtest.check_claims(proposals, policy, profile), "estimated_cost_savings") == [saved]
+
+
+def test_a_draft_for_a_misspelled_category_is_rejected_and_not_logged(spark, warehouse):
+    dated = [{"order_date": "2026-02-01", "requested_at": "2026-02-04"}]
+    drafts = run_advisor(shop_with(spark, products=[{"category": "kitchen"}], orders=dated, returns=dated), warehouse)
+    assert values(drafts, "finding", "compliance_status", "recommendation") == [("misspelled_category", "fail", "reject")]
+    assert PolicyHistory(warehouse).read().isEmpty()
