@@ -1,5 +1,8 @@
 """Answer a whole inbox of questions at once."""
 
+from collections import ChainMap
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from aftersale.functions.display import wording
 from aftersale.learning.routing import QuestionRouter
 from aftersale.operators.joins import lookup
 from aftersale.operators.shapes import stack
+from aftersale.plans.gold.eligibility import apply_policy
+from aftersale.plans.policy.report import policy_in_force
 from aftersale.plans.support.identify import identify_all
 from aftersale.plans.support.lookups import ASK_DETAILS, ASKER, LOOKUPS
 from aftersale.session import checkpoint, run_concurrently
@@ -20,8 +25,11 @@ def answer_questions(questions: DataFrame, shop: Shop, router: QuestionRouter) -
 
     There is one ``answer`` per order, line, return or invoice found, so a long answer is never gathered in one value. A
     request without any gets one row that says why. ``outcome`` is answered, nothing_found, unknown_customer or
-    unclear_question.
+    unclear_question. Eligibility follows the policy in force, with its final sales and fees, and earlier returns.
     """
+    policy = policy_in_force(shop.bronze["return_policy"])
+    eligibility = apply_policy(shop.gold["return_eligibility"], policy, shop.silver["returns"])
+    shop = replace(shop, gold=ChainMap({"return_eligibility": eligibility}, shop.gold))
     requests = checkpoint(understand(questions, router, shop.silver["products"], shop.as_of))
     asks = checkpoint(identify_all(requests, shop.silver["customers"]).select(*ASKER, "intent", *ASK_DETAILS))
 

@@ -46,7 +46,9 @@ BROADER_LOOKUPS = {
 
 MONTHS = "january february march april may june july august september october november december".split()
 
-MAX_PRODUCT_WORDS = 3
+# Requests to do something, which no lookup can fulfil.
+ACTION_REQUEST = r"(?i)\b(cancel|change|update|delete|exchange)\s+(my|the|this|order)\b"
+
 # In shorter names, a missing letter would often give an ordinary word.
 MIN_LENGTH_FOR_TYPOS = 5
 
@@ -66,7 +68,8 @@ def train_router(tagged_requests: DataFrame) -> QuestionRouter:
 def understand(questions: DataFrame, router: QuestionRouter, products: DataFrame, as_of: datetime) -> DataFrame:
     """Turn ``request_id``, ``customer_ref`` and ``question`` into requests as staff would have tagged them.
 
-    ``intent`` is null where the question is unclear.
+    ``intent`` is null where the question is unclear, asks for an action, or names a period or an order that its lookup
+    cannot take into account. Such a question goes to a person, rather than getting the answer to another.
     """
     routed = router.route(questions.select("request_id", "customer_ref", "question"))
     number = {intent: F.upper(_found(F.col("question"), rf"(?i)\b({form})")) for intent, form in QUOTED_NUMBERS.items()}
@@ -76,6 +79,16 @@ def understand(questions: DataFrame, router: QuestionRouter, products: DataFrame
     )
     intent = F.col("intent")
     start, end = _period(lower_case("question"), as_of)
+    last_month = F.add_months(F.lit(as_of.date().replace(day=1)), -1)
+    other_period = F.coalesce(start, end).isNotNull() & ~(
+        start.eqNullSafe(last_month) & end.eqNullSafe(F.add_months(last_month, 1))
+    )
+    beyond_lookup = (
+        F.col("question").rlike(ACTION_REQUEST)
+        | ((intent == "spend_last_month") & other_period)
+        | ((intent == "last_order_eligibility") & number["order_payment_status"].isNotNull())
+        | ((intent == "order_payment_status") & F.col("question").rlike(r"(?i)\breturn\b"))
+    )
     detailed = (
         routed.withColumn("intent", guess)
         .join(_named_products(questions, products), "request_id", "left")
@@ -87,11 +100,13 @@ def understand(questions: DataFrame, router: QuestionRouter, products: DataFrame
             F.when(intent == "last_order_eligibility", F.col("product")).alias("search_text"),
             start.alias("period_start"),
             end.alias("period_end"),
+            beyond_lookup.alias("beyond_lookup"),
         )
     )
     lacks_detail = F.coalesce("record_ref", "search_text").isNull()
     broader = (F.when(lacks_detail & (intent == narrow), broad) for narrow, broad in BROADER_LOOKUPS.items())
-    return detailed.withColumn("intent", F.coalesce(*broader, intent))
+    answerable = F.when(F.col("beyond_lookup"), None).otherwise(F.coalesce(*broader, intent))
+    return detailed.withColumn("intent", answerable).drop("beyond_lookup")
 
 
 def _named_products(questions: DataFrame, products: DataFrame) -> DataFrame:
@@ -102,12 +117,12 @@ def _named_products(questions: DataFrame, products: DataFrame) -> DataFrame:
     typos = F.when(F.length(kind) >= MIN_LENGTH_FOR_TYPOS, one_letter_short).otherwise(F.array())
     spellings = kinds.withColumn("phrase", F.explode(F.array_union(F.array(kind, F.concat(kind, F.lit("s"))), typos)))
 
-    def runs_of(length: int) -> Column:
-        return F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, length), " "))
-
-    runs = F.array_distinct(F.concat(*map(runs_of, range(1, MAX_PRODUCT_WORDS + 1))))
+    # Names meet questions on their first word and are then tested whole, so they may have any number of words.
+    spellings = spellings.withColumn("word", F.substring_index("phrase", " ", 1))
     split = questions.withColumn("words", F.split(lower_case("question"), r"[^\p{L}\p{N}-]+"))
-    mentions = lookup(split.select("request_id", F.explode(runs).alias("phrase")), spellings, "phrase")
+    said = split.select("request_id", "words", F.explode(F.array_distinct(words)).alias("word"))
+    whole_name = F.expr("contains(concat_ws(' ', '', words, ''), concat(' ', phrase, ' '))")
+    mentions = lookup(said, spellings, "word").where(whole_name)
     exact_then_longest = F.struct(F.col("phrase") == kind, F.length(kind), kind)
     return mentions.groupBy("request_id").agg(F.max_by(kind, exact_then_longest).alias("product"))
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from aftersale import open_shop
+from aftersale import codes, open_shop
 from aftersale.assistant.answers import answer_questions
 from aftersale.assistant.queries import answer_free_questions
 from aftersale.assistant.understanding import train_router, understand
@@ -83,11 +83,11 @@ def test_periods_are_read_from_the_question(spark, untrained_router):
 
 
 def test_a_small_inbox_is_answered_in_sentences(spark, untrained_router):
-    returnable = "Blue Kettle from order ORD-1 can be returned. Days left: 14. The refund would be about $100.00."
+    returned = f"Blue Kettle from order ORD-1 cannot be returned. {codes.ALREADY_RETURNED}."
     reviewed = "Your return request is being reviewed (1-2 business days)"
     refund = f"Blue Kettle, return RET-1: {reviewed}. The amount is $100.00."
     inbox = [
-        ("C1", "Can I return the ketle from my last order?", returnable),
+        ("C1", "Can I return the ketle from my last order?", returned),
         ("ADA@shop.example", "where is my refund", refund),
         ("C1", "what's the status of my return?", refund),
         ("C1", "status of my return ret-1", "Blue Kettle, return RET-1: Return request under review."),
@@ -101,6 +101,21 @@ def test_a_small_inbox_is_answered_in_sentences(spark, untrained_router):
     assert values(answers, "request_id", "answer") == [(number, answer) for number, (*_, answer) in enumerate(inbox)]
 
 
+def test_answers_follow_the_policy_and_leave_other_questions_to_a_person(spark, untrained_router):
+    inbox = [
+        "Can I return the cast iron frying pan from my last order?",
+        "How much did I spend in January?",
+        "Can I return the cast iron frying pan from order ORD-2?",
+        "Please cancel my order ORD-1",
+    ]
+    pan = {"product_name": "Cast Iron Frying Pan", "subcategory": "Cast Iron Frying Pan"}
+    shop = shop_with(spark, products=[pan], returns=[], return_policy=[{"restocking_fee_pct": 10}])
+    questions = table(spark, QUESTIONS, [(number, "C1", text) for number, text in enumerate(inbox)])
+    first, *others = sorted(answer_questions(questions, shop, untrained_router).collect())
+    assert first.intent == "last_order_eligibility" and first.answer.endswith("The refund would be about $90.00.")
+    assert [row.outcome for row in others] == ["unclear_question"] * 3
+
+
 def test_held_out_questions_are_understood_as_staff_tagged_them(spark, sample_dir):
     earlier, later = hold_out(read_input(spark, sample_dir, "support_requests"), TODAY)
     found = understand(later, train_router(earlier), open_shop(spark, sample_dir).silver["products"], TODAY)
