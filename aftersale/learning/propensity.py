@@ -24,7 +24,7 @@ PRIOR_LINES = {"customer_id": 15, "product_id": 60, "brand": 100, "category": 10
 # A training line's rates leave out its own fold of orders. Otherwise they would give away its outcome.
 FOLDS = 5
 
-SCORE_STEPS = 100_000
+SCORE_STEPS = 1_000_000
 
 
 def score_later_lines(silver: Tables, cutoff: datetime) -> DataFrame:
@@ -61,7 +61,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
     Scores are compared in ``SCORE_STEPS`` steps, so only their histogram is sorted and never the lines.
     """
-    steps = scored.groupBy(F.floor(F.col("return_probability") * SCORE_STEPS).alias("step")).agg(
+    steps = scored.groupBy(F.round(F.col("return_probability") * SCORE_STEPS).alias("step")).agg(
         F.count_if("was_returned").alias("returned"),
         F.count_if(~F.col("was_returned")).alias("kept"),
         F.sum("return_probability").alias("expected"),
