@@ -66,7 +66,7 @@ def map_records(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[t
     wide = [place for place, kind in enumerate(arrow_schema.types) if kind in (pa.string(), pa.binary())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = ([column.to_pylist() for column in batch.columns] for batch in small_batches(batches))
+        tables = ([_values(column) for column in batch.columns] for batch in small_batches(batches))
         pending, size = [], 0
         for record in convert(record for columns in tables for record in zip(*columns)):
             pending.append(record)
@@ -81,6 +81,17 @@ def map_records(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[t
     return rows.mapInArrow(run, spark_schema)
 
 
+def _values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but through NumPy where possible, which avoids making an Arrow scalar of each value."""
+    if pa.types.is_list(column.type):
+        items, ends = _values(column.flatten()), column.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
+        present = column.is_valid().to_numpy(zero_copy_only=False)
+        return [items[start:end] if valid else None for start, end, valid in zip([0, *ends], ends, present)]
+    if column.null_count or pa.types.is_nested(column.type) or pa.types.is_temporal(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """A new file's name and stream. Names are never reused, so a retried task cannot damage another attempt's file."""
     file_system, path = _locate(folder)

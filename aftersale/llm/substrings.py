@@ -64,18 +64,17 @@ def _anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
     """The anchor and word range of every passage."""
     run = max(1, window * 2 // 5)
     for batch in small_batches(batches):
-        hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in batch["text"].to_pylist()]
-        sizes = np.array([len(words) for words in hashed])
+        words, ends = _word_codes(batch["text"].to_pylist())
+        sizes = np.diff(ends, prepend=0)
         if sizes.max() < window:
             continue
-        words, ends = np.concatenate(hashed), sizes.cumsum()
         runs = np.zeros(len(words) - run + 1, np.uint64)
         for shift in range(run):
-            runs *= np.uint64(_ODD_MULTIPLIER)
             runs += words[shift : shift + len(runs)]
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        starts = np.flatnonzero(np.arange(len(words)) + window <= ends[owner])
-        least = starts + sliding_window_view(runs, window - run + 1).argmin(axis=1)[starts]
+            runs *= np.uint64(_ODD_MULTIPLIER)
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        starts = np.flatnonzero(owner[: len(owner) - window + 1] == owner[window - 1 :])
+        least = _sliding_argmin(runs, window - run + 1)[starts]
         opens = np.flatnonzero(np.diff(least, prepend=-1))
         first, last = starts[opens], starts[np.append(opens[1:], len(starts)) - 1]
         origin = (ends - sizes)[owner[first]]
@@ -89,6 +88,29 @@ def _anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         )
 
 
+def _word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word, from its length and leading bytes, and the word count up to the end of each text."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    content = np.frombuffer(joined, np.uint8)
+    blank = (content == 32) | ((content >= 9) & (content <= 13))
+    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+    lengths = (ends - starts).view(np.uint64)
+    codes = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))[starts]
+    codes &= np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).take(lengths.view(np.int64), mode="clip")
+    codes += lengths
+    return codes, np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
+
+
+def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where each ``width`` consecutive hashes first have their least upper half."""
+    keys = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
+    return keys.view(np.int64) & 0xFFFFFFFF
+
+
 def _shared_places(anchors: DataFrame, block_passages: int) -> DataFrame:
     """Per document, the passages whose anchor occurs again, and their blocks. All other text is known to be new.
 
@@ -114,8 +136,14 @@ def _parse_blocks(passages: Iterator[tuple], window: int) -> Iterator[tuple]:
     """Factor each passage against the earlier ones of its block. Split blocks also report their literal windows."""
     for (_, split), block in groupby(passages, itemgetter(0, 1)):
         index: BlockIndex = {}
+        parsed = set()
         for (doc_id, start), copies in groupby(block, itemgetter(2, 3)):
-            words = tuple(next(copies)[4].split())
+            passage = next(copies)[4]
+            if passage in parsed:
+                yield doc_id, start, start + passage.count(b" ") + 1, None
+                continue
+            parsed.add(passage)
+            words = tuple(passage.split())
             for begin, end, copied in _factorise(words, index, window):
                 if copied or split:
                     yield doc_id, start + begin, start + end, None if copied else b" ".join(words[begin:end])
