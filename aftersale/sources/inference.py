@@ -2,11 +2,12 @@
 
 Spark's own inference takes the header of one CSV file for all of them, and cannot load JSON fields whose names differ
 only in case. Here a record is three parallel arrays, ``names``, ``values`` and ``quoted``, and the types come from one
-aggregation over them.
+aggregation over them. A sender may use data as field names, so only a feed's best filled fields get columns of their
+own. The others are stored together in ``OTHER_FIELDS``.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntFlag
 
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 
 from aftersale.functions.convert import TEXT_FORMS, has_form, read_as
 from aftersale.operators.joins import lookup
-from aftersale.operators.shapes import stack
+from aftersale.operators.ranking import top_per_group
+from aftersale.operators.shapes import no_rows, stack
 from aftersale.session import checkpoint
 from aftersale.sources import json_text
-from aftersale.sources.feeds import LOAD_COLUMNS, Feed, ddl
+from aftersale.sources.feeds import LOAD_COLUMNS, Feed
 from aftersale.sources.landing import lineage
-from aftersale.sources.records import CSV_DIALECT, Reader, read_csv_fields, read_lines
+from aftersale.sources.records import Reader, csv_fields, csv_value, read_csv_lines, read_lines
 
-# More names than this mean that a sender uses data as field names; such a feed is no table.
-MAX_COLUMNS = 10_000
+OTHER_FIELDS = "_other_fields"
 
 
 class Seen(IntFlag):
@@ -62,14 +63,21 @@ class UntypedFeed:
         self.path = path
         self.feed = feed
         if feed.file_format == "csv":
-            self._headers, self._positions = _csv_headers(read_lines(spark.read, path))
+            self._headers = _csv_headers(read_lines(spark.read, path))
 
     def records(self, reader: Reader) -> DataFrame:
         return self._csv_records(reader) if self.feed.file_format == "csv" else self._json_records(reader)
 
+    def evidence(self, spark: SparkSession) -> DataFrame:
+        """The records, and a row without values for each CSV header, since a file may hold nothing else."""
+        if self.feed.file_format != "csv":
+            return self.records(spark.read)
+        headers = self._headers.selectExpr("names", "array() AS values", "array() AS quoted")
+        return stack([self.records(spark.read), headers])
+
     def _csv_records(self, reader: Reader) -> DataFrame:
-        fields = read_csv_fields(reader, self.path, self._positions)
-        records = fields.select(_file_key(), F.array(*self._positions).alias("values"), *lineage())
+        values = F.transform(csv_fields("value"), csv_value)
+        records = read_csv_lines(reader, self.path).select(_file_key(), values.alias("values"), *lineage())
         unseen = F.raise_error(F.concat(F.lit("Run again: a file arrived after the headers were read: "), "file"))
         return lookup(records, self._headers, "file", "left").select(
             F.coalesce("names", unseen).alias("names"),
@@ -95,33 +103,42 @@ class UntypedFeed:
         )
 
 
-def infer_columns(records: Mapping[str, DataFrame]) -> dict[str, list[InferredColumn]]:
-    """The columns of each feed, sorted by name, from one job over all feeds' records."""
-    columns: dict[str, list[InferredColumn]] = {feed: [] for feed in records}
-    if not records:
-        return columns
-    fields = stack(rows.withColumn("feed", F.lit(feed)) for feed, rows in records.items()).select(
-        "feed", F.inline(F.arrays_zip("names", "values", "quoted")).alias("name", "value", "quoted")
+def profile_fields(spark: SparkSession, feeds: Mapping[str, UntypedFeed]) -> DataFrame:
+    """``feed``, ``name``, ``kind``, ``stored_type`` and ``filled_rows`` of every field, from one pass over all feeds."""
+    nothing = no_rows(spark, "feed string, names array<string>, values array<string>, quoted array<string>")
+    records = stack([nothing, *(feed.evidence(spark).withColumn("feed", F.lit(name)) for name, feed in feeds.items())])
+    fields = records.select("feed", F.inline(F.arrays_zip("names", "values", "quoted")).alias("name", "value", "quoted"))
+    seen = F.col("seen")
+    fitting = (F.when((seen > 0) & (seen.bitwiseAND(sorts.value) == seen), F.lit(names)) for sorts, *names in _TYPES)
+    chosen = F.coalesce(*fitting, F.lit(["text", "string"]))
+    return checkpoint(
+        fields.where("name IS NOT NULL")
+        .groupBy("feed", "name")
+        .agg(F.bit_or(_sort_of_value()).alias("seen"), F.count("value").alias("filled_rows"))
+        .select("feed", "name", chosen[0].alias("kind"), chosen[1].alias("stored_type"), "filled_rows")
     )
-    profile = fields.where("name IS NOT NULL").groupBy("feed", "name").agg(F.bit_or(_sort_of_value()))
-    found = profile.orderBy("feed", "name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The feeds have more than {MAX_COLUMNS} distinct field names; declare their schemas instead")
-    for feed, name, seen in found:
-        fitting = ((kind, type_name) for allowed, kind, type_name in _TYPES if seen and Seen(seen) in allowed)
-        kind, type_name = next(fitting, ("text", "string"))
+
+
+def choose_columns(profile: DataFrame, feeds: Iterable[str], width: int) -> dict[str, list[InferredColumn]]:
+    """The up to ``width`` best filled fields of each feed, sorted by name."""
+    columns: dict[str, list[InferredColumn]] = {feed: [] for feed in feeds}
+    best = top_per_group(profile, "feed", [F.desc("filled_rows"), F.asc("name")], width, "rank")
+    for feed, name, kind, type_name in sorted(best.select("feed", "name", "kind", "stored_type").collect()):
         columns[feed].append(InferredColumn(name, kind, _free_name(name, columns[feed]), type_name))
     return columns
 
 
 def to_table(records: DataFrame, columns: Sequence[InferredColumn]) -> DataFrame:
-    """The records with one typed column per inferred column, and their lineage."""
+    """The records with one typed column per inferred column, the names and texts of other fields, and their lineage."""
 
     def value_of(column: InferredColumn) -> Column:
         text = F.get("values", (F.array_position("names", column.name) - 1).cast("int"))
         return read_as(text, column.stored_type).alias(column.stored_name)
 
-    return records.select(*map(value_of, columns), "source_file", "file_mod_time")
+    fields = F.zip_with("names", "values", lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+    typed = [column.name for column in columns]
+    others = F.filter(fields, lambda field: field["name"].isNotNull() & ~field["name"].isin(typed))
+    return records.select(*map(value_of, columns), others.alias(OTHER_FIELDS), "source_file", "file_mod_time")
 
 
 def _sort_of_value() -> Column:
@@ -139,7 +156,7 @@ def _sort_of_value() -> Column:
 
 def _free_name(name: str, others: Sequence[InferredColumn]) -> str:
     """A plain column name that differs from the others in more than case."""
-    taken = {*LOAD_COLUMNS, *(column.stored_name.lower() for column in others)}
+    taken = {*LOAD_COLUMNS, OTHER_FIELDS, *(column.stored_name.lower() for column in others)}
     candidate = re.sub(r"\W", "_", name) or "_"
     while candidate.lower() in taken:
         candidate += "_"
@@ -151,12 +168,9 @@ def _file_key() -> Column:
     return F.regexp_replace("_metadata.file_path", r"\A\w+:/+", "").alias("file")
 
 
-def _csv_headers(lines: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The header ``names`` of each ``file``, and enough positional column names for the widest."""
+def _csv_headers(lines: DataFrame) -> DataFrame:
+    """The header ``names`` of each ``file``."""
     first_splits = lines.where("_metadata.file_block_start = 0")
     numbered = first_splits.select(_file_key(), "value", F.monotonically_increasing_id().alias("position"))
-    headers = checkpoint(numbered.groupBy("file").agg(F.min_by("value", "position").alias("header")))
-    commas = headers.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0] or 0
-    positions = [f"_{position}" for position in range(commas + 1)]
-    split = F.from_csv("header", ddl(dict.fromkeys(positions, "string")), CSV_DIALECT)
-    return headers.withColumn("fields", split).select("file", F.array("fields.*").alias("names")), positions
+    headers = numbered.groupBy("file").agg(F.min_by("value", "position").alias("header"))
+    return checkpoint(headers.select("file", F.transform(csv_fields("header"), csv_value).alias("names")))

@@ -7,22 +7,16 @@ whatever follows the first object. Bronze must notice all three.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | _NO_LIMITS
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NESTED_VALUE = r'"\s*+:\s*+[\[{]'
+_UP_TO_NEXT_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
 
-
-def _nested(depth: int) -> str:
-    inner = f"|{_nested(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
-
-
-# Group 2 is the next top-level number or boolean, and group 1 everything since the one before. The search ends at a
-# value nested more than eight deep; numbers behind it are still read, in Spark's spelling.
-_BARE_VALUE = (
-    rf'((?:\A\s*+\{{|\G(?!\A))(?:[^"\[\]{{}}\dtf-]++|{_STRING}|{_nested(8)})*+)({_NUMBER}|true|false)(?=\s*+[,}}])'
-)
+# In a line without nested values, group 2 is the next number or boolean, and group 1 everything since the one before.
+_BARE_VALUE = rf'((?:\A\s*+\{{|\G(?!\A))(?:[^"\[\]{{}}\dtf-]++|{_STRING})*+)({_NUMBER}|true|false)(?=\s*+[,}}])'
 
 # A field whose number is anything but a plain integer or amount. Spark leaves those two as they are written.
 _UNUSUAL_NUMBER = r'"\s*+:\s*+(?=[-\d])(?!(?:0|-?[1-9]\d*+|-?\d{1,7}+\.\d[1-9]?)\s*+[,}])'
@@ -33,20 +27,48 @@ def parse(line: Column) -> Column:
 
     Spark would respell 1.50 as 1.5 and 10000000.0 as 1.0E7, so such numbers are put in quotes first.
     """
-    quoted = F.regexp_replace(line, _BARE_VALUE, '$1"$2"')
-    return _parse(F.when(line.rlike(_UNUSUAL_NUMBER), quoted).otherwise(line))
+
+    def quoted(flat: Column) -> Column:
+        return F.regexp_replace(flat, _BARE_VALUE, '$1"$2"')
+
+    nested = F.when(line.rlike(_NESTED_VALUE), quoted(_flattened(line)))
+    return _parse(nested.when(line.rlike(_UNUSUAL_NUMBER), quoted(line)).otherwise(line))
 
 
 def parse_without_bare_values(line: Column) -> Column:
     """Like :func:`parse`, but numbers and booleans become null, which tells them from quoted ones."""
-    return _parse(F.regexp_replace(line, _BARE_VALUE, "$1null"))
+    flat = F.when(line.rlike(_NESTED_VALUE), _flattened(line)).otherwise(line)
+    return _parse(F.regexp_replace(flat, _BARE_VALUE, "$1null"))
 
 
 def members(parsed: str) -> Column:
-    """The top-level fields as text, nested values as compact JSON; null unless the line is exactly one object."""
+    """The top-level fields as text, nested values as written; null unless the line is exactly one object."""
     return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
-def _parse(line: Column) -> Column:
+def _flattened(line: Column) -> Column:
+    """The line with each nested value, however deep, turned into a string of its own text. Null if the line is broken."""
+
+    def count_bracket(state: Column, run: Column) -> Column:
+        end = state["end"] + F.length(run)
+        depth = state["depth"] + F.when(run.endswith("{") | run.endswith("["), 1).otherwise(-1)
+        cut = F.when(depth == 2, end - 1).otherwise(end)
+        crosses_top_level = F.least(depth, state["depth"]) == 1
+        cuts = F.when(crosses_top_level, F.concat(state["cuts"], F.array(cut))).otherwise(state["cuts"])
+        return F.struct(end.alias("end"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def rejoin(state: Column) -> Column:
+        def piece(start: Column, number: Column) -> Column:
+            text = F.substring(line, start + 1, F.coalesce(F.get(state["cuts"], number + 1), F.length(line)) - start)
+            return F.when(number % 2 == 0, text).otherwise(F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+
+        return F.array_join(F.transform(state["cuts"], piece), "")
+
+    outside = F.struct(F.lit(0).alias("end"), F.lit(0).alias("depth"), F.lit([0]).alias("cuts"))
+    flat = F.aggregate(F.regexp_extract_all(line, F.lit(_UP_TO_NEXT_BRACKET), 0), outside, count_bracket, rejoin)
+    return F.when(F.size(_parse(line, "struct<>")) == 2, flat)
+
+
+def _parse(line: Column, record_type: str = "map<string,string>") -> Column:
     # Inside an array, anything after the object breaks the syntax or changes the length.
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), "array<map<string,string>>", _STRICT)
+    return F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), f"array<{record_type}>", _STRICT)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from aftersale.functions.convert import read_as
 from aftersale.sources import json_text
-from aftersale.sources.feeds import FEEDS, JSON_FEEDS, Feed, ddl
+from aftersale.sources.feeds import FEEDS, JSON_FEEDS, Feed
 from aftersale.sources.landing import feed_files, is_record, lineage
 
 Reader = DataFrameReader | DataStreamReader
@@ -26,17 +26,20 @@ PROBLEMS = "array<struct<field_name:string,problem:string,raw_value:string>>"
 # RFC 4180: a quote inside a field is doubled, and no other character escapes anything.
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# Spark's parser fails the whole load on a line with more fields than this. Its own limit is only 20,480.
-MAX_CSV_FIELDS = 1_000_000
+_QUOTED_FIELD = r'"((?:[^"]++|"")*+)"?'
+
+# No line can hold this separator. Spark's CSV reader then only skips the headers, and its limit on fields never applies.
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\x01\n\x01", "quote": ""}
 
 
 def read_feed(reader: Reader, landing: str, feed: Feed) -> DataFrame:
     """The feed's columns, ``_rescued_data``, ``source_file`` and ``file_mod_time``."""
     path = feed_files(landing, feed)
     if feed.file_format == "csv":
-        records = read_csv_fields(reader, path, list(feed.columns)).select("*", *lineage())
-        texts = {name: F.col(name) for name in feed.columns}
-        problems = _problems(feed, texts, F.col("_malformed"))
+        lines = read_csv_lines(reader, path).select("value", csv_fields("value").alias("_fields"), *lineage())
+        fields = {name: csv_value(F.get("_fields", place)) for place, name in enumerate(feed.columns)}
+        records, texts = lines.withColumns(fields), {name: F.col(name) for name in fields}
+        problems = _problems(feed, texts, F.when(F.size("_fields") != len(fields), F.col("value")))
     else:
         records = _with_members(read_lines(reader, path).select("value", *lineage()), "value")
         texts = _json_texts(feed)
@@ -46,19 +49,26 @@ def read_feed(reader: Reader, landing: str, feed: Feed) -> DataFrame:
 
 
 def read_lines(reader: Reader, path: str) -> DataFrame:
-    """The non-blank lines of all files under a path, in the column ``value``."""
-    return reader.text(path, recursiveFileLookup=True).where(is_record("value"))
-
-
-def read_csv_fields(reader: Reader, path: str, names: list[str]) -> DataFrame:
-    """The first fields of each record as text. ``_malformed`` holds the line if it has more or fewer than that."""
-    # With pruning on, Spark counts a line's fields only if the query happens to read all of them.
-    return reader.options(**CSV_DIALECT, columnPruning=False, maxColumns=MAX_CSV_FIELDS).csv(
-        path,
-        schema=ddl(dict.fromkeys([*names, "_malformed"], "string")),
-        columnNameOfCorruptRecord="_malformed",
-        recursiveFileLookup=True,
-    )
+    """The non-blank lines of all files under a path, in the column ``value``. A line ends with LF or CRLF."""
+    return _records(reader.text(path, lineSep="\n", recursiveFileLookup=True))
+
+
+def read_csv_lines(reader: Reader, path: str) -> DataFrame:
+    """Like :func:`read_lines`, but without each file's header."""
+    return _records(reader.options(**_WHOLE_LINES).csv(path, schema="value string", recursiveFileLookup=True))
+
+
+def csv_fields(line: str) -> Column:
+    """All fields of a line as written, however many. A quote that is never closed runs to the end of the line."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_QUOTED_FIELD})?+[^,]*+)"), 1)
+
+
+def csv_value(field: Column) -> Column:
+    """The text of one of :func:`csv_fields`; null if it is empty."""
+    enclosed = rf"\A{_QUOTED_FIELD}\z"
+    inner = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"') & field.rlike(enclosed), inner).otherwise(field)
+    return F.when(~field.isin("", '"', '""'), text)
 
 
 def json_problems(lines: DataFrame) -> DataFrame:
@@ -73,6 +83,12 @@ def json_problems(lines: DataFrame) -> DataFrame:
     )
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    line = F.col("value")
+    without_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.where(is_record("value")).select(without_end.alias("value"), "_metadata")
+
+
 def _with_members(lines: DataFrame, line: str) -> DataFrame:
     parsed = lines.withColumn("_parsed", json_text.parse(F.col(line)))
     return parsed.withColumn("_members", json_text.members("_parsed"))

@@ -6,28 +6,30 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftersale.operators.shapes import no_rows, stack
+from aftersale.operators.shapes import no_rows, pick, stack
 from aftersale.session import run_concurrently
 from aftersale.sources.feeds import FEEDS
-from aftersale.sources.inference import UntypedFeed, infer_columns, to_table
+from aftersale.sources.inference import OTHER_FIELDS, UntypedFeed, choose_columns, profile_fields, to_table
 from aftersale.sources.landing import delivered_feeds
-from aftersale.sources.releases import Release
+from aftersale.sources.releases import Release, Releases
 from aftersale.sources.warehouse import Warehouse
 from aftersale.streaming.ingest import append_stream, file_stream, time_after
 
 LAYER = "bronze_inferred"
 
 
-def load_inferred(warehouse: Warehouse, landing: str) -> Release:
+def load_inferred(warehouse: Warehouse, landing: str, width: int = 500) -> Release:
     """Infer the columns of every delivered feed, and append the files that no earlier run has seen.
 
     Rows that are stored cannot change their types. If new files have changed any feed's columns, all files are
-    therefore loaded into fresh tables, which replace the old ones.
+    therefore loaded into fresh tables, which replace the old ones. Up to ``width`` fields of a feed get typed columns;
+    any others are stored as names and texts in one more column, and are described like the rest.
     """
     spark, releases = warehouse.spark, warehouse.releases(LAYER)
     delivered = delivered_feeds(spark, landing)
     feeds = run_concurrently(spark, lambda name: UntypedFeed(spark, delivered[name], FEEDS[name]), delivered)
-    columns = infer_columns({name: feed.records(spark.read) for name, feed in feeds.items()})
+    profile = profile_fields(spark, feeds)
+    columns = choose_columns(profile, feeds, width)
 
     facts = {name: [asdict(column) for column in found] for name, found in columns.items()}
     current = releases.current()
@@ -40,6 +42,11 @@ def load_inferred(warehouse: Warehouse, landing: str) -> Release:
         append_stream(rows.withColumn("ingested_at", F.lit(ingested_at)), release, name)
 
     run_concurrently(spark, load, delivered)
+    if any(len(found) == width for found in columns.values()):
+        typed = (F.when(F.col("feed") == name, F.col("name").isin([c.name for c in columns[name]])) for name in columns)
+        others = profile.where(~F.coalesce(*typed))
+        described = pick(others, "feed", "filled_rows", column_name="name", value_kind="kind")
+        _other_fields(release).draft().write({"profile": described}).seal()
     if not unchanged:
         release.seal(**facts)
     warehouse.publish(LAYER, release, {name: f"{FEEDS[name].comment}, with inferred columns" for name in delivered})
@@ -61,4 +68,10 @@ def describe_columns(release: Release) -> DataFrame:
         return release[feed].agg(F.array(*counts).alias("all")).select(F.lit(feed).alias("feed"), F.inline("all"))
 
     nothing = no_rows(release.spark, "feed string, column_name string, value_kind string, filled_rows bigint")
-    return stack([nothing, *(describe(feed, columns) for feed, columns in release.facts.items() if columns)])
+    typed = (describe(feed, columns) for feed, columns in release.facts.items() if columns)
+    return stack([nothing, *typed, *(_other_fields(release).current() or {}).values()])
+
+
+def _other_fields(release: Release) -> Releases:
+    """Where the fields without a column of their own are described, as of the last load."""
+    return Releases(release.spark, release.location(OTHER_FIELDS))

@@ -107,3 +107,15 @@ def test_inferred_tables_are_appended_to_until_a_type_changes(warehouse, landing
         tables = load_inferred(warehouse, str(landing))
         loads.append((tables.version, values(tables["products"], "stock")))
     assert loads == [("v000001", [1]), ("v000001", [1, 2]), ("v000002", ["1", "2", "many"])]
+
+
+def test_inference_lists_bare_headers_and_any_number_of_fields(warehouse, landing):
+    deliver(landing, "products", "a.csv", ["id,price"])
+    wide = "{" + ",".join(f'"k{number}": {number}' for number in range(10_001)) + "}"
+    deliver(landing, "orders", "a.json", [wide, '{"k7": 1.5}'])
+    tables = load_inferred(warehouse, str(landing), width=3)
+    expected = {("orders", f"k{number}", "integer", 1) for number in range(10_001) if number != 7}
+    expected |= {("orders", "k7", "number", 2), ("products", "id", "text", 0), ("products", "price", "text", 0)}
+    assert values(describe_columns(tables), "feed", "column_name", "value_kind", "filled_rows") == sorted(expected)
+    stored = tables["orders"].selectExpr("k7", "size(_other_fields) AS others")
+    assert values(stored, "k7", "others") == [(1.5, 0), (7.0, 9998)]

@@ -30,7 +30,7 @@ def members_of(spark, lines):
 def test_json_values_stay_as_written(spark):
     line = r'{"a": 1.50, "b": {"n": [1, "}"]}, "c": "x\"7, \\", "d": 10000000.0, "e": -1E3, "f": true, "g": null}'
     numbers = {"a": "1.50", "d": "10000000.0", "e": "-1E3"}
-    expected = numbers | {"b": '{"n":[1,"}"]}', "c": 'x"7, \\', "f": "true", "g": None}
+    expected = numbers | {"b": '{"n": [1, "}"]}', "c": 'x"7, \\', "f": "true", "g": None}
     assert members_of(spark, [line]) == {line: expected}
 
 
@@ -124,3 +124,25 @@ def test_a_large_file_is_landed_in_parts_without_losing_or_adding_a_row(spark, t
     assert len(list(folder.rglob("part-*"))) == 5
     found = values(read_feed(spark.read, str(folder), FEEDS["products"]), "product_id", "source_file")
     assert found == [(text, "big é.csv") for text in texts[2:]]
+
+
+def test_nested_values_of_any_depth_stay_as_written(spark):
+    nested = ["[" * depth + '{"é😀": 1.50,\t"b": 12345678901234567890.12}' + "]" * depth for depth in (0, 9, 50, 3000)]
+    expected = {f'{{"a": {text}, "n": 12345678.50, "z":[]}}': {"a": text, "n": "12345678.50", "z": "[]"} for text in nested}
+    expected |= dict.fromkeys(['{"a": [1}, "b": 2}', '{"a": {1}}', '{"a": [1,]}', '{"a": []} {}', '[{"a": []}]'])
+    assert members_of(spark, expected) == expected
+
+
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    deliver(tmp_path, "shipping_tracking", "a.json", ['{"tracking_id":"cr",\r"carrier":"UPS"}\r', "\r"])
+    deliver(tmp_path, "return_policy", "a.csv", ["header\r", 'Toys,30,0,"a\rb",true,,label\r', "\r"])
+    parcels, policy = (read_feed(spark.read, str(tmp_path), FEEDS[name]) for name in ("shipping_tracking", "return_policy"))
+    assert values(parcels, "tracking_id", "carrier", "_rescued_data") == [("cr", "UPS", None)]
+    assert values(policy, "conditions_text", "reason_label", "_rescued_data") == [("a\rb", "label", None)]
+
+
+def test_a_line_of_over_a_million_fields_is_rescued(spark, tmp_path):
+    line = "wide,30" + "," * 1_100_000
+    deliver(tmp_path, "return_policy", "a.csv", ["header", line])
+    rows = read_feed(spark.read, str(tmp_path), FEEDS["return_policy"])
+    assert rescued(rows, "return_window_days") == {30: [(None, "malformed", line)]}
