@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from aftersale.functions.arithmetic import percent
 from aftersale.functions.periods import now
 from aftersale.functions.text import lower_case
+from aftersale.session import checkpoint
 
-# The model holds FEATURES numbers per intent, and is sent to every executor.
+# The model is sent to every executor. It holds FEATURES numbers per intent, and fewer if they would exceed MODEL_SIZE.
 FEATURES = 2**14
-MAX_INTENTS = 1000
+MODEL_SIZE = 2**22
 SMOOTHING = 0.05
 
 HELD_OUT = timedelta(days=7)
@@ -33,17 +34,21 @@ class QuestionRouter:
     model: NaiveBayesModel | None
 
     @classmethod
-    def train(cls, requests: DataFrame, weight: str | None = None) -> "QuestionRouter":
-        """Learn from the rows that have both a ``question`` and an ``intent``, counting each ``weight`` times."""
-        examples = requests.selectExpr("question", "intent", f"double({weight or 1}) AS weight").dropna()
-        intents = [row.intent for row in examples.select("intent").distinct().orderBy("intent").take(MAX_INTENTS + 1)]
-        if len(intents) > MAX_INTENTS:
-            raise ValueError(f"More than {MAX_INTENTS} distinct intents; the tags look like free text")
+    def train(cls, requests: DataFrame, weight: str | None = None, max_examples: int = 100_000) -> "QuestionRouter":
+        """Learn from the rows that have both a ``question`` and an ``intent``, counting each ``weight`` times.
+
+        Equal rows are one example. Up to ``max_examples`` are used: the heaviest, and among equals a sample by hash.
+        """
+        tagged = requests.selectExpr("question", "intent", f"double({weight or 1}) AS weight").dropna()
+        distinct = tagged.groupBy("question", "intent").agg(F.sum("weight").alias("weight"))
+        examples = checkpoint(distinct.orderBy(F.desc("weight"), F.xxhash64("question", "intent")).limit(max_examples))
+        intents = sorted(row.intent for row in examples.select("intent").distinct().collect())
         if not intents:
             return cls([], None)
         label = F.array_position(F.lit(intents), F.col("intent")) - 1
+        features = _with_features(examples, max(1, min(FEATURES, MODEL_SIZE // len(intents))))
         learner = NaiveBayes(smoothing=SMOOTHING, weightCol="weight")
-        return cls(intents, learner.fit(_with_features(examples).withColumn("label", label)))
+        return cls(intents, learner.fit(features.withColumn("label", label)))
 
     def route(self, requests: DataFrame) -> DataFrame:
         """Add ``predicted_intent``, from the question alone, and ``margin``.
@@ -54,7 +59,7 @@ class QuestionRouter:
             return requests.withColumns({"predicted_intent": F.lit(None).cast("string"), "margin": F.lit(0.0)})
         scores = F.sort_array(vector_to_array("rawPrediction"), asc=False)
         lead = F.get(scores, 0) - F.get(scores, 1)
-        return self.model.transform(_with_features(requests)).select(
+        return self.model.transform(_with_features(requests, self.model.numFeatures)).select(
             *requests.columns,
             F.get(F.lit(self.intents), F.col("prediction").cast("int")).alias("predicted_intent"),
             F.coalesce(F.try_divide(lead, F.size("grams")), F.lit(0.0)).alias("margin"),
@@ -78,10 +83,10 @@ def accuracy(routed: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(requests: DataFrame) -> DataFrame:
+def _with_features(requests: DataFrame, features: int) -> DataFrame:
     # Which number is quoted says nothing about the intent, but that one is quoted does.
     text = F.regexp_replace(lower_case(F.concat_ws(" ", F.lit(""), "question", F.lit(""))), r"\d+", "0")
     words = F.regexp_replace(text, r"[^\p{L}0]+", " ")
     grams = F.array_distinct(F.regexp_extract_all(words, F.lit("(?=(.{4}))")))
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
+    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
     return hashing.transform(requests.withColumn("grams", grams))

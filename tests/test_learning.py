@@ -66,3 +66,10 @@ def test_later_returns_do_not_reach_the_model(spark, sample_dir, scored):
 def test_without_history_the_probability_is_still_a_number(spark):
     scored = score_later_lines(shop_with(spark).silver, CUTOFF)
     assert values(scored, "was_returned", "return_probability") == [(True, 0)]
+
+
+def test_routing_learns_over_a_thousand_intents_from_a_bounded_sample(spark):
+    words = "translate(sha2(string(id), 256), '0123456789', 'ghijklmnop')"
+    examples = spark.range(1001).selectExpr(f"{words} AS question", "string(id) AS intent")
+    assert QuestionRouter.train(examples).route(examples).where("intent = predicted_intent").count() == 1001
+    assert len(QuestionRouter.train(examples, max_examples=10).intents) == 10
