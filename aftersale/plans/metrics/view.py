@@ -8,6 +8,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftersale.operators.shapes import stack
+from aftersale.session import checkpoint
+
 
 @dataclass(frozen=True)
 class Term:
@@ -59,15 +62,16 @@ class MetricView:
         keys = [f"_{name}" for name in dimensions]
         selected = rows if where is None else rows.where(where)
         keyed = selected.withColumns(dict(zip(keys, self.dimension_columns(dimensions), strict=True)))
-        subsets = [list(subset) for size in range(1, len(keys) + 1) for subset in combinations(keys, size)]
-        # The total is evaluated apart because a grouping set gives no row at all for an empty input.
-        total = self.evaluate(selected, (), measures).select(F.lit("all").alias("grain"), "*")
-        if not subsets:
-            return total
+        if not keys:
+            return self.evaluate(selected, (), measures).select(F.lit("all").alias("grain"), "*")
+        subsets = [list(subset) for size in range(len(keys) + 1) for subset in combinations(keys, size)]
         grain = F.concat_ws(",", *(F.when(F.grouping(f"_{name}") == 0, name) for name in dimensions))
-        finer = keyed.groupingSets(subsets, *keys).agg(grain.alias("grain"), *self.measure_columns(measures))
-        named = finer.select("grain", *(F.col(f"_{name}").alias(name) for name in dimensions), *total.columns[1:])
-        return named.unionByName(total, allowMissingColumns=True)
+        grain = F.when(grain == "", "all").otherwise(grain)
+        found = checkpoint(keyed.groupingSets(subsets, *keys).agg(grain.alias("grain"), *self.measure_columns(measures)))
+        shown = (F.col(f"_{name}").alias(name) for name in dimensions)
+        named = found.select("grain", *shown, *found.drop("grain", *keys).columns)
+        # Grouping sets give no row at all for an empty input, but there is always a total.
+        return stack([named, self.evaluate_subsets(selected.limit(0), (), measures)]) if found.isEmpty() else named
 
     def dimension_columns(self, names: Sequence[str]) -> list[Column]:
         return self._columns("dimension", self.dimensions, names)

@@ -21,6 +21,11 @@ def return_rates(silver: Tables, by: str, period: Period | None = None, monthly:
 
     Without a period all rows count, undated ones too. With ``monthly`` there is a row per ``month_start``.
     """
+    return _rates(sales_and_returns(silver, by, period, monthly))
+
+
+def sales_and_returns(silver: Tables, by: str, period: Period | None = None, monthly: bool = False) -> DataFrame:
+    """What :func:`return_rates` counts: a row for each distinct ``order_id`` or ``return_id`` of a group."""
     month = ["month_start"] if monthly else []
 
     def dated(rows: DataFrame, time: str) -> DataFrame:
@@ -32,14 +37,7 @@ def return_rates(silver: Tables, by: str, period: Period | None = None, monthly:
     # Sales and returns share one join with the catalog and one pass that removes repeats.
     events = stack([sold.select("product_id", *month, "order_id"), returned.select("product_id", *month, "return_id")])
     products = pick(silver["products"], "product_id", **{by: PRODUCT_GROUPS[by]}).distinct()
-    return (
-        lookup(events, products, "product_id")
-        .drop("product_id")
-        .distinct()
-        .groupBy(by, *month)
-        .agg(F.count("order_id").alias("order_count"), F.count("return_id").alias("return_count"))
-        .withColumn("return_rate_pct", _rate())
-    )
+    return lookup(events, products, "product_id").drop("product_id").distinct()
 
 
 def rank_brands(silver: Tables) -> DataFrame:
@@ -49,17 +47,27 @@ def rank_brands(silver: Tables) -> DataFrame:
     return rates.withColumn("rate_rank", F.row_number().over(highest_first))
 
 
-def against_overall(silver: Tables, period: Period) -> DataFrame:
-    """Each category's rate, the rate of all categories' counts added up, and the gap in percentage points."""
+def against_overall(silver: Tables, period: Period, events: DataFrame | None = None) -> DataFrame:
+    """Each category's rate, the rate of all categories' counts added up, and the gap in percentage points.
+
+    ``events`` may hold the period's monthly :func:`sales_and_returns` per category, to share them between reports.
+    """
+    by = "product_category"
+    counted = return_rates(silver, by, period) if events is None else _rates(events.drop("month_start").distinct())
     categories = Window.partitionBy()
     overall = percent(F.sum("return_count").over(categories), F.sum("order_count").over(categories))
-    rates = return_rates(silver, "product_category", period).withColumn("overall_rate_pct", overall)
+    rates = counted.withColumn("overall_rate_pct", overall)
     return rates.withColumn("gap_points", F.col("return_rate_pct") - F.col("overall_rate_pct"))
 
 
-def monthly_trend(silver: Tables, period: Period) -> DataFrame:
-    """Each active category's rate in every month of the period, and its ``direction`` from the month before."""
-    observed = return_rates(silver, "product_category", period, monthly=True).withColumnRenamed("month_start", "seen")
+def monthly_trend(silver: Tables, period: Period, events: DataFrame | None = None) -> DataFrame:
+    """Each active category's rate in every month of the period, and its ``direction`` from the month before.
+
+    ``events`` is as for :func:`against_overall`.
+    """
+    if events is None:
+        events = sales_and_returns(silver, "product_category", period, monthly=True)
+    observed = _rates(events).withColumnRenamed("month_start", "seen")
     counts = (
         F.sum(F.when(F.col("seen") == F.col("month_start"), F.col(name)).otherwise(0)).alias(name)
         for name in ("order_count", "return_count")
@@ -74,5 +82,11 @@ def monthly_trend(silver: Tables, period: Period) -> DataFrame:
     )
 
 
+def _rates(events: DataFrame) -> DataFrame:
+    groups = events.groupBy(*events.drop("order_id", "return_id").columns)
+    counts = groups.agg(F.count("order_id").alias("order_count"), F.count("return_id").alias("return_count"))
+    return counts.withColumn("return_rate_pct", _rate())
+
+
 def _rate() -> Column:
     return percent("return_count", "order_count")

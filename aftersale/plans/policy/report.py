@@ -8,6 +8,7 @@ from aftersale.functions.periods import Period
 from aftersale.operators.latest import latest_per_key
 from aftersale.operators.shapes import pick
 from aftersale.plans.policy import REVIEW_MONTHS, costs, rates, reasons, timing
+from aftersale.session import checkpoint
 from aftersale.shop import Shop
 
 CATEGORY = "product_category"
@@ -22,16 +23,19 @@ def policy_in_force(policy: DataFrame) -> DataFrame:
 def category_report(shop: Shop, months: int = REVIEW_MONTHS) -> DataFrame:
     """Rate, trend, reasons, cost, abuse, timing and anomalies of each category over the last full months."""
     period = Period.full_months(shop.as_of, months)
-    returns = shop.gold["customer_returns"]
+    # Several sections read each of these two tables, which are therefore computed once.
+    needed = [CATEGORY, "return_id", "customer_id", "return_reason", "reason_label", "requested_at", "refund_amount"]
+    returns = checkpoint(shop.gold["customer_returns"].select(needed))
+    events = checkpoint(rates.sales_and_returns(shop.silver, CATEGORY, period, monthly=True))
     sections = [
-        _trend(rates.monthly_trend(shop.silver, period)),
+        _trend(rates.monthly_trend(shop.silver, period, events)),
         _reason_list(reasons.top_reasons(returns, period)),
         costs.abuse_exposure(returns, shop.gold["abuse_signals"], period),
         timing.deadline_clustering(shop.silver, period),
         _spike_count(reasons.reason_spikes(returns), period),
         pick(policy_in_force(shop.bronze["return_policy"]), CATEGORY, current_window_days="return_window_days"),
     ]
-    report = rates.against_overall(shop.silver, period).where(F.col(CATEGORY).isNotNull())
+    report = rates.against_overall(shop.silver, period, events).where(F.col(CATEGORY).isNotNull())
     for section in sections:
         report = report.join(section, CATEGORY, "left")
     return report.select(
