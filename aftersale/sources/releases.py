@@ -3,12 +3,12 @@
 Overwriting Parquet in place leaves readers with half a table when a job stops. Instead, each run writes into a new
 numbered folder, a release, and seals it by adding a manifest. Readers take the last sealed release, so they see all of
 a run's tables or none, and a report that is still reading the previous release is not disturbed. One job at a time
-may write to a folder of releases.
+may write to a folder of releases. A table that has not changed can stay in the folder of the release that wrote it.
 """
 
 import json
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ class Release(Mapping[str, DataFrame]):
         self.path = path
         self.schemas: dict[str, StructType] = {}
         self.facts: dict[str, Any] = {}
+        self.kept: dict[str, str] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Release":
@@ -36,6 +37,7 @@ class Release(Mapping[str, DataFrame]):
         release = cls(spark, path)
         release.schemas = {name: StructType.fromJson(schema) for name, schema in manifest["tables"].items()}
         release.facts = manifest["facts"]
+        release.kept = manifest.get("kept", {})
         return release
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -54,22 +56,32 @@ class Release(Mapping[str, DataFrame]):
     def version(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def origin(self, name: str) -> str:
+        """The version of the release that wrote a table."""
+        return self.kept.get(name, self.version)
+
     def location(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return f"{self.path.removesuffix(self.version)}{self.origin(name)}/{name}"
+
+    def keep(self, earlier: "Release", names: Iterable[str]) -> None:
+        """Take over tables of an earlier release in the same folder, without copying them."""
+        for name in names:
+            self.kept[name], self.schemas[name] = earlier.origin(name), earlier.schemas[name]
 
     def write(self, tables: Tables) -> "Release":
-        """Store tables side by side. They can be read from this object at once, and by others after :meth:`seal`."""
+        """Store the tables not kept, side by side. This object can read them at once, and others after :meth:`seal`."""
 
         def write_table(name: str) -> None:
             tables[name].write.parquet(self.location(name))
             self.schemas[name] = tables[name].schema
 
-        run_concurrently(self.spark, write_table, tables)
+        run_concurrently(self.spark, write_table, [name for name in tables if name not in self.kept])
         return self
 
     def seal(self, **facts: Any) -> "Release":
         self.facts = facts
-        manifest = {"facts": facts, "tables": {name: schema.jsonValue() for name, schema in self.schemas.items()}}
+        tables = {name: schema.jsonValue() for name, schema in self.schemas.items()}
+        manifest = {"facts": facts, "tables": tables, "kept": self.kept}
         files.write_new_text(self.spark, f"{self.path}/{MANIFEST}", json.dumps(manifest))
         return self
 

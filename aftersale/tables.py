@@ -19,6 +19,9 @@ class LazyTables(Mapping[str, DataFrame]):
             self._tables[name] = self._open_table(name)
         return self._tables[name]
 
+    def opened(self) -> list[str]:
+        return [name for name, table in self._tables.items() if table is not None]
+
     def __contains__(self, name: object) -> bool:
         return name in self._tables
 

@@ -136,3 +136,21 @@ def test_a_warehouse_can_be_attached_for_sql(refreshed, capsys):
     """
     main(["sql", statement, "--warehouse", refreshed.folder, "--name", "again"])
     assert "101.00" in capsys.readouterr().out
+
+
+def test_gold_is_laid_out_by_customer_and_only_changed_tables_are_rewritten(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"})
+    landing = tmp_path / "landing"
+    deliver_a_purchase(landing)
+    deliver(landing, "customers", "6.csv", ["header", *(f"K{n},Kim,k{n}@shop.example,,,,,," for n in range(20))])
+    deliver(landing, "orders", "2.json", [{"order_id": f"O{n}", "customer_id": f"K{n % 20}"} for n in range(200)])
+    orders = refresh(warehouse, str(landing), TODAY).gold["customer_orders"]
+    ranges = orders.groupBy("_metadata.file_path").agg(F.expr("'K5' BETWEEN min(customer_id) AND max(customer_id) AS hit"))
+    assert ranges.count() == 4 and sum(values(ranges, "hit")) <= 2
+
+    deliver(landing, "shipping_tracking", "2.json", [{"tracking_id": "T2", "return_id": "RET-1", "carrier": "Post"}])
+    gold = refresh(warehouse, str(landing), TODAY).gold
+    assert (gold.origin("invoice_details"), gold.origin("customer_returns")) == ("v000001", "v000002")
+    assert values(spark.table("test_gold.customer_returns"), "return_carrier") == ["Post"]
+    assert spark.table("test_gold.invoice_details").count() == 1
+    assert superseded_releases(warehouse) == []
