@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftersale.plans.silver.tables import SILVER_TABLES
@@ -17,20 +17,34 @@ DEFAULT_SHARDS = 16
 def upsert_customers(versions: DataFrame, folder: str, shards: int = DEFAULT_SHARDS) -> None:
     """Upsert a stream of bronze customer rows into the table in ``folder``.
 
-    The table holds each customer's winning version even if it fails a drop rule. That version has removed the customer,
-    and must still be there to beat an older one that turns up later.
+    A batch appends its winning version of each customer and reads nothing that is stored, so it costs only what it
+    holds. A winner is kept even if it fails a drop rule: it has removed the customer, and must still be there to beat
+    an older version that turns up later.
     """
-    shard = F.pmod(F.xxhash64(CUSTOMERS.key), F.lit(shards))
 
     def upsert(batch: DataFrame, tables: ShardedTables) -> None:
-        if CUSTOMERS.name in tables:
-            touched = batch.agg(F.collect_set(shard)).first()[0]
-            batch = batch.unionByName(tables.read(CUSTOMERS.name, touched))
-        tables.replace(CUSTOMERS.name, CUSTOMERS.candidates(batch), shard)
+        tables.append(CUSTOMERS.name, CUSTOMERS.candidates(batch), _shard(shards))
 
-    follow(versions, folder, f"{shards} hashes of {CUSTOMERS.key}", upsert)
+    follow(versions, folder, _layout(shards), upsert)
 
 
 def current_customers(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
     """The silver customers after the last finished batch."""
-    return CUSTOMERS.clean(ShardedTables(spark, folder).read(CUSTOMERS.name), as_of)
+    return CUSTOMERS.build(ShardedTables(spark, folder).read(CUSTOMERS.name), as_of)
+
+
+def compact_customers(spark: SparkSession, folder: str, shards: int = DEFAULT_SHARDS) -> None:
+    """Rewrite the table with one version per customer, to keep reading it cheap. Run this between upserts."""
+    tables = ShardedTables(spark, folder)
+    if tables.layout != _layout(shards):
+        raise ValueError(f"{folder} is sharded by {tables.layout}, not by {_layout(shards)}")
+    tables.replace(CUSTOMERS.name, CUSTOMERS.candidates(tables.read(CUSTOMERS.name)), _shard(shards))
+    tables.commit(tables.last_batch, tables.layout)
+
+
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64(CUSTOMERS.key), F.lit(shards))
+
+
+def _layout(shards: int) -> str:
+    return f"{shards} hashes of {CUSTOMERS.key}"

@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 
 from aftersale.sources.feeds import FEEDS
-from aftersale.streaming.customers import current_customers, upsert_customers
+from aftersale.streaming.customers import compact_customers, current_customers, upsert_customers
 from aftersale.streaming.ingest import stream_extract
 from aftersale.streaming.return_analysis import current_return_analysis, update_return_analysis
 from aftersale.streaming.shards import ShardedTables
@@ -42,14 +42,16 @@ def test_late_versions_neither_win_nor_revive_a_removed_customer(spark, arrive,
     assert_same_rows(current, shop_with(spark, customers=sum(deliveries, [])).silver["customers"])
 
 
-def test_a_batch_rewrites_only_the_shards_it_touches(spark, arrive, folder):
+def test_a_batch_writes_only_its_own_rows_until_they_are_compacted(spark, arrive, folder):
     upsert_customers(arrive("customers", [{"customer_id": f"C{number}"} for number in range(50)]), folder, shards=4)
-    stream = arrive("customers", [{"ingested_at": LATER}])
+    stream = arrive("customers", [{"customer_name": "new", "ingested_at": LATER}, {}])
     upsert_customers(stream, folder, shards=4)
-    releases = sorted(path.split("/")[-4] for path in current_customers(spark, folder, TODAY).inputFiles())
-    assert releases == ["v000001"] * 3 + ["v000002"]
-    upsert_customers(arrive("customers", [{}]), folder, shards=4)
-    assert ShardedTables(spark, folder).superseded() == [f"file:{folder}/v000002"]
+    assert spark.read.parquet(f"{folder}/v000002/customers").count() == 1
+    before = current_customers(spark, folder, TODAY)
+    compact_customers(spark, folder, shards=4)
+    assert_same_rows(current_customers(spark, folder, TODAY), before)
+    assert ShardedTables(spark, folder).read("customers").count() == 50
+    assert ShardedTables(spark, folder).superseded() == [f"file:{folder}/v000001", f"file:{folder}/v000002"]
     with pytest.raises(ValueError, match="sharded by 4"):
         upsert_customers(stream, folder, shards=8)
 
