@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aftersale.jobs.metric_views import publish_views, published_views
+from aftersale.jobs.profile_history import store_profile_history
 from aftersale.jobs.refresh import control_totals, inventory, refresh, refresh_gold, refresh_silver
 from aftersale.operators.expectations import keep_valid
 from aftersale.plans.metrics.definitions import METRIC_VIEWS
@@ -64,3 +65,8 @@ def validate_email(spark: SparkSession, data_dir: str) -> DataFrame:
     reachable = warehouse.releases("mailing").draft().write({"customers": keep_valid(customers, [EMAIL_FORM])}).seal()
     warehouse.publish("mailing", reachable, {"customers": "The customers whose email address is well formed"})
     return check_emails(customers)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each customer's profile versions with their periods of validity and the orders placed under them."""
+    return store_profile_history(open_shop(spark, data_dir), Warehouse.for_trial(spark))

@@ -16,6 +16,11 @@ def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFr
     return _pick(rows, key, order_by, F.max)
 
 
+def latest_per_load(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Like :func:`latest_per_key`, but keep a row of each key for every ``ingested_at``."""
+    return latest_per_key(rows.withColumn("_load", F.struct(key, "ingested_at")), "_load", order_by).drop("_load")
+
+
 def earliest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Like :func:`latest_per_key`, but keep the least row."""
     return _pick(rows, key, order_by, F.min)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftersale.plans.operations import backlog, billing, labels, parcels, reconciliation
+from aftersale.plans.operations import audit, backlog, billing, labels, parcels, reconciliation
 from aftersale.shop import open_shop
 
 
@@ -54,3 +54,9 @@ def stalled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines, invoices, payments or refunds do not add up, and in which way."""
     return reconciliation.reconcile_orders(open_shop(spark, data_dir).silver)
+
+
+def audit_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return judged by the policy in force when it was requested, and the money refunded against that policy."""
+    shop = open_shop(spark, data_dir)
+    return audit.audit_returns(shop.silver, shop.bronze["return_policy"])
