@@ -18,17 +18,25 @@ from aftersale.plans.policy.report import policy_in_force
 CHOICE_REASONS = ("CHANGED_MIND", "SIZE_FIT")
 
 
-def return_profile(customer_returns: DataFrame, period: Period) -> DataFrame:
-    """Accepted ``returns`` and their ``refunds`` per category, ``wait`` in days and ``by_choice``.
+def accepted_returns(customer_returns: DataFrame, period: Period) -> DataFrame:
+    return customer_returns.where(period.holds("requested_at") & (F.col("return_status") != "rejected"))
 
-    Each return counts once. The result has a few hundred rows per category, however many returns there are.
-    """
-    accepted = customer_returns.where(period.holds("requested_at") & (F.col("return_status") != "rejected"))
-    once = accepted.groupBy("product_category", "return_id").agg(
+
+def once_each(returns: DataFrame) -> DataFrame:
+    """Per category and ``return_id``: the ``wait`` in days, whether it was ``by_choice``, and the ``refund``."""
+    return returns.groupBy("product_category", "return_id").agg(
         F.min(F.datediff("requested_at", "order_date")).alias("wait"),
         F.coalesce(F.bool_and(F.col("return_reason").isin(*CHOICE_REASONS)), F.lit(False)).alias("by_choice"),
         F.max("refund_amount").alias("refund"),
     )
+
+
+def return_profile(customer_returns: DataFrame, period: Period) -> DataFrame:
+    """Accepted ``returns`` and their ``refunds`` per category, ``wait`` in days and ``by_choice``.
+
+    Each return counts once. The result has a few hundred rows per category, however many returns there are.
+    """
+    once = once_each(accepted_returns(customer_returns, period))
     return once.groupBy("product_category", "wait", "by_choice").agg(
         F.count("*").alias("returns"), money_sum("refund").alias("refunds")
     )
@@ -45,6 +53,23 @@ def with_present_terms(rows: DataFrame, policy: DataFrame) -> DataFrame:
     )
 
 
+def with_both_terms(proposals: DataFrame, policy: DataFrame) -> DataFrame:
+    """Add the present terms and ``new_window``, ``new_fee`` and ``new_final_sale``. A term left out stays as it is."""
+    return with_present_terms(proposals, policy).withColumns(
+        {
+            "new_window": F.coalesce("proposed_return_window_days", "window"),
+            "new_fee": F.coalesce("proposed_restocking_fee_pct", "fee"),
+            "new_final_sale": F.coalesce("proposed_is_final_sale", "final_sale"),
+        }
+    )
+
+
+def saved_share() -> Column:
+    """The share of a return's refund that the proposed terms would have saved, on a row that has both sets of terms."""
+    added_fee = (F.col("new_fee") - F.col("fee")).cast("decimal(12,2)") / 100
+    return F.when(_barred(), 1).when(F.col("by_choice"), added_fee)
+
+
 def with_estimates(terms: DataFrame, profile: DataFrame) -> DataFrame:
     """Add ``barred_returns``, ``estimated_return_reduction_pct`` and ``estimated_cost_savings`` to proposals.
 
@@ -52,10 +77,7 @@ def with_estimates(terms: DataFrame, profile: DataFrame) -> DataFrame:
     ``final_sale``, and the proposed ``new_window``, ``new_fee`` and ``new_final_sale``. A return that was accepted
     against the present terms is not counted as barred: it would have been let through again.
     """
-    by_choice, wait = F.col("by_choice"), F.col("wait")
-    refused_now, refused_then = (F.col(f"{age}final_sale") | (wait > F.col(f"{age}window")) for age in ("", "new_"))
-    barred = by_choice & refused_then & ~refused_now
-    kept_share = F.when(barred, 1).when(by_choice, (F.col("new_fee") - F.col("fee")).cast("decimal(12,2)") / 100)
+    barred, kept_share = _barred(), saved_share()
     effects = (
         terms.join(profile, "product_category", "left")
         .groupBy("policy_id")
@@ -83,16 +105,15 @@ def check_claims(proposals: DataFrame, policy: DataFrame, profile: DataFrame) ->
         claimed_return_reduction_pct="estimated_return_reduction_pct",
         claimed_cost_savings="estimated_cost_savings",
     )
-    terms = with_present_terms(claims, policy).withColumns(
-        {
-            "new_window": F.coalesce("proposed_return_window_days", "window"),
-            "new_fee": F.coalesce("proposed_restocking_fee_pct", "fee"),
-            "new_final_sale": F.coalesce("proposed_is_final_sale", "final_sale"),
-        }
-    )
+    terms = with_both_terms(claims, policy)
     effects = ["barred_returns", "estimated_return_reduction_pct", "estimated_cost_savings"]
     return with_estimates(terms, profile).select(*claims.columns, *effects)
 
 
+def _barred() -> Column:
+    now, then = (F.col(f"{age}final_sale") | (F.col("wait") > F.col(f"{age}window")) for age in ("", "new_"))
+    return F.col("by_choice") & then & ~now
+
+
 def _returns_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("returns"))))

@@ -47,6 +47,7 @@ def assess(revised: DataFrame, limits: Limits) -> DataFrame:
 
     Risk rises by a point for each week cut from the window, each five points of added fee, and each five percent of
     returns that would have been barred. A draft for a misspelled category fails: the catalog needs mending instead.
+    Past returns cannot tell what a longer window would cost, so such a draft has no estimates.
     """
     days_cut, fee_added = F.col("window") - F.col("new_window"), F.col("new_fee") - F.col("fee")
     harsher, milder = (days_cut > 0) | (fee_added > 0), (days_cut < 0) | (fee_added < 0)
@@ -56,8 +57,10 @@ def assess(revised: DataFrame, limits: Limits) -> DataFrame:
     pointless = (impact == "negative") & (F.col("estimated_cost_savings") <= 0)
     misspelled = F.col("finding") == "misspelled_category"
     verdict = F.when(pointless | misspelled, "reject").when(risk > limits.max_risk_to_approve, "revise")
+    estimates = ("estimated_return_reduction_pct", "estimated_cost_savings")
     return revised.withColumns(
         {
+            **{name: F.when(days_cut >= 0, F.col(name)) for name in estimates},
             "compliance_status": F.when(misspelled, "fail").when(F.size("issues") == 0, "pass").otherwise("flag"),
             "estimated_customer_impact": impact,
             "risk_score": risk.cast("int"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftersale.advisor import backtest, tools
+from aftersale.advisor import backtest, review, tools
 from aftersale.advisor.history import PolicyHistory, first_proposals, with_evidence
 from aftersale.advisor.monthly import deliver_reports, run_advisor
 from aftersale.functions.periods import Period
@@ -62,3 +62,9 @@ def backtest_policy_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, proposals = open_shop(spark, data_dir), first_proposals(read_input(spark, data_dir, "policy_proposals"))
     profile = backtest.return_profile(shop.gold["customer_returns"], Period.full_months(shop.as_of, REVIEW_MONTHS))
     return backtest.check_claims(proposals, shop.bronze["return_policy"], profile)
+
+
+def review_policy_proposals(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+    """Pass, flag or fail each submitted proposal, with its issues and the customers who would lose by it."""
+    proposals = first_proposals(read_input(spark, data_dir, "policy_proposals"))
+    return review.review_proposals(proposals, open_shop(spark, data_dir), category)
