@@ -1,8 +1,5 @@
 """Answer a whole inbox of questions at once."""
 
-from collections import ChainMap
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +9,10 @@ from aftersale.functions.display import wording
 from aftersale.learning.routing import QuestionRouter
 from aftersale.operators.joins import lookup
 from aftersale.operators.shapes import stack
-from aftersale.plans.gold.eligibility import apply_policy
 from aftersale.plans.policy.report import policy_in_force
+from aftersale.plans.support.detailed import DETAILED_LOOKUPS, under_policy
 from aftersale.plans.support.identify import identify_all
-from aftersale.plans.support.lookups import ASK_DETAILS, ASKER, LOOKUPS
+from aftersale.plans.support.lookups import ASK_DETAILS, ASKER
 from aftersale.session import checkpoint, run_concurrently
 from aftersale.shop import Shop
 
@@ -27,18 +24,16 @@ def answer_questions(questions: DataFrame, shop: Shop, router: QuestionRouter) -
     request without any gets one row that says why. ``outcome`` is answered, nothing_found, unknown_customer or
     unclear_question. Eligibility follows the policy in force, with its final sales and fees, and earlier returns.
     """
-    policy = policy_in_force(shop.bronze["return_policy"])
-    eligibility = apply_policy(shop.gold["return_eligibility"], policy, shop.silver["returns"])
-    shop = replace(shop, gold=ChainMap({"return_eligibility": eligibility}, shop.gold))
+    shop = under_policy(shop, policy_in_force(shop.bronze["return_policy"]))
     requests = checkpoint(understand(questions, router, shop.silver["products"], shop.as_of))
     asks = checkpoint(identify_all(requests, shop.silver["customers"]).select(*ASKER, "intent", *ASK_DETAILS))
 
     def answer(intent: str) -> DataFrame:
-        found = LOOKUPS[intent](asks.where(F.col("intent") == intent).dropna(subset="customer_id"), shop)
+        found = DETAILED_LOOKUPS[intent](asks.where(F.col("intent") == intent).dropna(subset="customer_id"), shop)
         labels = [F.lit(intent).alias("intent"), F.lit("answered").alias("outcome")]
         return checkpoint(found.select(*ASKER, *labels, replies.REPLIES[intent]().alias("answer")))
 
-    answers = stack(run_concurrently(questions.sparkSession, answer, LOOKUPS).values())
+    answers = stack(run_concurrently(questions.sparkSession, answer, DETAILED_LOOKUPS).values())
     unknown, unclear = F.col("customer_id").isNull(), F.col("intent").isNull()
     outcome = F.when(unknown, "unknown_customer").when(unclear, "unclear_question").otherwise("nothing_found")
     excuse = F.when(unknown, replies.UNKNOWN_CUSTOMER).when(unclear, replies.UNCLEAR_QUESTION)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aftersale.assistant.answers import answer_questions
+from aftersale.assistant.desk import resolve_requests
 from aftersale.assistant.understanding import train_router
 from aftersale.learning.routing import hold_out
 from aftersale.shop import open_shop
@@ -14,3 +15,8 @@ def answer_free_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, requests = open_shop(spark, data_dir), read_input(spark, data_dir, "support_requests")
     earlier, _ = hold_out(requests, shop.as_of)
     return answer_questions(requests, shop, train_router(earlier))
+
+
+def resolve_support_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outcome and reply per tagged request, under the return policy and for the order or period that it names."""
+    return resolve_requests(read_input(spark, data_dir, "support_requests"), open_shop(spark, data_dir))

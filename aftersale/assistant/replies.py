@@ -10,11 +10,17 @@ from aftersale.functions.display import date_text, money_text, phrase, sentences
 UNKNOWN_CUSTOMER = "Please tell us the email address or customer id of your account, so that we can look this up."
 UNCLEAR_QUESTION = "We could not tell what you need, so a colleague will get back to you."
 
+NOT_LOOKED_UP = {
+    "unknown_customer": UNKNOWN_CUSTOMER,
+    "ambiguous_customer": "Several accounts match. Please tell us your customer id, or an email address only you use.",
+    "unclear_question": UNCLEAR_QUESTION,
+}
+
 NOTHING_FOUND = {
-    "recent_orders": "You have no recent orders.",
+    "recent_orders": "We found no orders for that time.",
     "last_order_eligibility": "We found no such product in your shipped orders.",
     "eligible_items": "None of your items can be returned at the moment.",
-    "return_status": "We found no return with that number in your account.",
+    "return_status": "We found no such return in your account.",
     "rejected_returns": "None of your returns was rejected.",
     "returned_products": "You have not returned anything.",
     "refund_lookup": "We found no returns or refunds in your account.",
@@ -137,7 +143,10 @@ def _invoice() -> Column:
 def _spend() -> Column:
     orders = F.col("total_orders")
     noun = F.when(orders == 1, " order.").otherwise(" orders.")
-    return phrase("Last month you spent ", money_text("total_revenue"), " in ", orders, noun)
+    start, end = date_text("period_start"), date_text("period_end")
+    bounds = [phrase("Since ", start, " and before ", end), phrase("Since ", start), phrase("Before ", end)]
+    period = F.coalesce(*bounds, F.lit("Last month"))
+    return phrase(period, " you spent ", money_text("total_revenue"), " in ", orders, noun)
 
 
 REPLIES: dict[str, Callable[[], Column]] = {

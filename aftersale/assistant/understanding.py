@@ -38,7 +38,6 @@ QUOTED_NUMBERS = {
 
 # A question that names no record or product is answered by the lookup that lists all of them.
 BROADER_LOOKUPS = {
-    "return_status": "refund_lookup",
     "invoice_lookup": "invoices_in_period",
     "order_payment_status": "recent_orders",
     "last_order_eligibility": "eligible_items",
@@ -49,8 +48,7 @@ MONTHS = "january february march april may june july august september october no
 # Requests to do something, which no lookup can fulfil.
 ACTION_REQUEST = r"(?i)\b(cancel|change|update|delete|exchange)\s+(my|the|this|order)\b"
 
-# In shorter names, a missing letter would often give an ordinary word.
-MIN_LENGTH_FOR_TYPOS = 5
+ASKS_TO_RETURN = r"(?i)\b(can|could|may)\s+i\s+(still\s+)?(return|send\s+back)\b"
 
 
 def train_router(tagged_requests: DataFrame) -> QuestionRouter:
@@ -65,33 +63,31 @@ def train_router(tagged_requests: DataFrame) -> QuestionRouter:
     return QuestionRouter.train(tagged.selectExpr("question", "intent", "1 AS times").union(known), "times")
 
 
-def understand(questions: DataFrame, router: QuestionRouter, products: DataFrame, as_of: datetime) -> DataFrame:
+def understand(
+    questions: DataFrame, router: QuestionRouter, products: DataFrame, as_of: datetime, typo_length: int = 5
+) -> DataFrame:
     """Turn ``request_id``, ``customer_ref`` and ``question`` into requests as staff would have tagged them.
 
-    ``intent`` is null where the question is unclear, asks for an action, or names a period or an order that its lookup
-    cannot take into account. Such a question goes to a person, rather than getting the answer to another.
+    ``intent`` is null where the question is unclear or asks for an action. Such a question goes to a person, rather than
+    getting the answer to another. A product name of at least ``typo_length`` letters is recognised with one of them
+    missing; shorter names would often turn into ordinary words.
     """
     routed = router.route(questions.select("request_id", "customer_ref", "question"))
     number = {intent: F.upper(_found(F.col("question"), rf"(?i)\b({form})")) for intent, form in QUOTED_NUMBERS.items()}
+    order = number["order_payment_status"]
     guess = F.coalesce(
+        F.when(order.isNotNull() & F.col("question").rlike(ASKS_TO_RETURN), "last_order_eligibility"),
         F.when(F.col("margin") >= MIN_MARGIN, F.col("predicted_intent")),
         *(F.when(quoted.isNotNull(), intent) for intent, quoted in number.items()),
     )
     intent = F.col("intent")
     start, end = _period(lower_case("question"), as_of)
-    last_month = F.add_months(F.lit(as_of.date().replace(day=1)), -1)
-    other_period = F.coalesce(start, end).isNotNull() & ~(
-        start.eqNullSafe(last_month) & end.eqNullSafe(F.add_months(last_month, 1))
-    )
-    beyond_lookup = (
-        F.col("question").rlike(ACTION_REQUEST)
-        | ((intent == "spend_last_month") & other_period)
-        | ((intent == "last_order_eligibility") & number["order_payment_status"].isNotNull())
-        | ((intent == "order_payment_status") & F.col("question").rlike(r"(?i)\breturn\b"))
-    )
+    about_a_return = (intent == "order_payment_status") & F.col("question").rlike(r"(?i)\breturn\b")
+    beyond_lookup = F.col("question").rlike(ACTION_REQUEST) | about_a_return
+    number |= {"last_order_eligibility": order, "eligible_items": order}
     detailed = (
         routed.withColumn("intent", guess)
-        .join(_named_products(questions, products), "request_id", "left")
+        .join(_named_products(questions, products, typo_length), "request_id", "left")
         .select(
             "request_id",
             "customer_ref",
@@ -103,18 +99,18 @@ def understand(questions: DataFrame, router: QuestionRouter, products: DataFrame
             beyond_lookup.alias("beyond_lookup"),
         )
     )
-    lacks_detail = F.coalesce("record_ref", "search_text").isNull()
+    lacks_detail = F.expr("if(intent = 'last_order_eligibility', search_text, record_ref) IS NULL")
     broader = (F.when(lacks_detail & (intent == narrow), broad) for narrow, broad in BROADER_LOOKUPS.items())
     answerable = F.when(F.col("beyond_lookup"), None).otherwise(F.coalesce(*broader, intent))
     return detailed.withColumn("intent", answerable).drop("beyond_lookup")
 
 
-def _named_products(questions: DataFrame, products: DataFrame) -> DataFrame:
+def _named_products(questions: DataFrame, products: DataFrame, typo_length: int) -> DataFrame:
     """The kind of ``product`` that each request names, from a join of its phrases with the catalog's subcategories."""
     kind, words = F.col("product"), F.col("words")
     kinds = products.select(folded("subcategory").alias("product")).where("product <> ''").distinct()
     one_letter_short = F.transform(F.sequence(F.lit(1), F.length(kind)), lambda at: F.overlay(kind, F.lit(""), at, 1))
-    typos = F.when(F.length(kind) >= MIN_LENGTH_FOR_TYPOS, one_letter_short).otherwise(F.array())
+    typos = F.when(F.length(kind) >= typo_length, one_letter_short).otherwise(F.array())
     spellings = kinds.withColumn("phrase", F.explode(F.array_union(F.array(kind, F.concat(kind, F.lit("s"))), typos)))
 
     # Names meet questions on their first word and are then tested whole, so they may have any number of words.

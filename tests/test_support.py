@@ -89,7 +89,7 @@ def test_a_small_inbox_is_answered_in_sentences(spark, untrained_router):
     inbox = [
         ("C1", "Can I return the ketle from my last order?", returned),
         ("ADA@shop.example", "where is my refund", refund),
-        ("C1", "what's the status of my return?", refund),
+        ("C1", "what's the status of my return?", "Blue Kettle, return RET-1: Return request under review."),
         ("C1", "status of my return ret-1", "Blue Kettle, return RET-1: Return request under review."),
         ("C1", "ORD-1", "Order ORD-1: Your payment went through. It was $100.00 on April 1, 2026."),
         ("C1", "How much did I spend last month?", "Last month you spent $0.00 in 0 orders."),
@@ -101,7 +101,7 @@ def test_a_small_inbox_is_answered_in_sentences(spark, untrained_router):
     assert values(answers, "request_id", "answer") == [(number, answer) for number, (*_, answer) in enumerate(inbox)]
 
 
-def test_answers_follow_the_policy_and_leave_other_questions_to_a_person(spark, untrained_router):
+def test_answers_follow_the_policy_and_the_named_details_and_leave_actions_to_a_person(spark, untrained_router):
     inbox = [
         "Can I return the cast iron frying pan from my last order?",
         "How much did I spend in January?",
@@ -109,11 +109,15 @@ def test_answers_follow_the_policy_and_leave_other_questions_to_a_person(spark,
         "Please cancel my order ORD-1",
     ]
     pan = {"product_name": "Cast Iron Frying Pan", "subcategory": "Cast Iron Frying Pan"}
-    shop = shop_with(spark, products=[pan], returns=[], return_policy=[{"restocking_fee_pct": 10}])
+    orders = [{}, {"order_id": "ORD-2", "order_date": "2026-01-05", "total_amount": 77.0}]
+    lines, policy = [{}, {"order_item_id": "L2", "order_id": "ORD-2"}], [{"restocking_fee_pct": 10}]
+    shop = shop_with(spark, products=[pan], orders=orders, order_items=lines, returns=[], return_policy=policy)
     questions = table(spark, QUESTIONS, [(number, "C1", text) for number, text in enumerate(inbox)])
-    first, *others = sorted(answer_questions(questions, shop, untrained_router).collect())
+    first, spend, expired, action = sorted(answer_questions(questions, shop, untrained_router).collect())
     assert first.intent == "last_order_eligibility" and first.answer.endswith("The refund would be about $90.00.")
-    assert [row.outcome for row in others] == ["unclear_question"] * 3
+    assert spend.answer == "Since January 1, 2026 and before February 1, 2026 you spent $77.00 in 1 order."
+    assert expired.answer.startswith("Cast Iron Frying Pan from order ORD-2 cannot be returned.")
+    assert action.outcome == "unclear_question"
 
 
 def test_held_out_questions_are_understood_as_staff_tagged_them(spark, sample_dir):
