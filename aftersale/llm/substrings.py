@@ -7,17 +7,17 @@ block. A passage is factored against its block only, because no other can hold a
 passages: every match is decided on the words themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from aftersale.llm.corpus import map_records, small_batches, utf8_texts
 from aftersale.operators.joins import lookup
@@ -27,6 +27,9 @@ Words = tuple[bytes, ...]
 BlockIndex = dict[Words, tuple[Words, int]]
 
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+# A least hash has predictable top bits and poorly mixed bottom ones. The six bytes between are enough to route by.
+_ANCHOR_BITS = 0x00FFFFFFFFFFFF00
+_REMEMBERED_BYTES = 32 << 20
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, block_passages: int = 128) -> DataFrame:
@@ -41,11 +44,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_passages: int = 128)
     if window < 1 or block_passages < 1:
         raise ValueError("window and block_passages must be positive")
     texts = utf8_texts(docs).where("doc_id IS NOT NULL")
-    anchors = texts.mapInArrow(partial(_anchor, window=window), "anchor long, doc_id long, start int, end int")
+    anchors = texts.mapInArrow(partial(_anchor, window=window), "anchor long, doc_id long, extent long")
+    # Both joins below read one shuffle of the texts, which travel compressed.
+    packed = map_records(texts, _compress, "doc_id long, text binary").where("doc_id IS NOT NULL")
     passages = map_records(
-        texts.join(_shared_places(anchors, block_passages), "doc_id"),
-        _cut_passages,
-        "block long, split boolean, doc_id long, start int, words binary",
+        packed.join(_shared_places(anchors, block_passages), "doc_id"),
+        partial(_cut_passages, window=window),
+        "block long, split boolean, doc_id long, start int, end int, words binary",
     )
     factors = map_records(
         passages.repartition("block").sortWithinPartitions(passages.columns),
@@ -54,14 +59,24 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_passages: int = 128)
     )
     spans = _duplicate_spans(factors).groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
     return map_records(
-        texts.join(spans, "doc_id", "left"),
+        packed.join(spans, "doc_id", "left"),
         _remove_spans,
         "doc_id long, n_words long, n_removed long, spans array<struct<start:int,end:int>>, text string",
     )
 
 
+def _compress(docs: Iterator[tuple]) -> Iterator[tuple]:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return ((doc_id, compress(text)) for doc_id, text in docs)
+
+
+def _with_words(docs: Iterator[tuple]) -> Iterator[tuple]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return ((doc_id, decompress(text).split(), joined) for doc_id, text, joined in docs)
+
+
 def _anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The anchor and word range of every passage."""
+    """The anchor of every passage, and its ``extent``: the start and the length, under two windows, as one number."""
     run = max(1, window * 2 // 5)
     for batch in small_batches(batches):
         words, ends = _word_codes(batch["text"].to_pylist())
@@ -80,10 +95,9 @@ def _anchor(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         origin = (ends - sizes)[owner[first]]
         yield pa.record_batch(
             {
-                "anchor": runs[least[opens]].view(np.int64),
+                "anchor": runs[least[opens]].view(np.int64) & _ANCHOR_BITS,
                 "doc_id": batch["doc_id"].take(owner[first]),
-                "start": (first - origin).astype(np.int32),
-                "end": (last + window - origin).astype(np.int32),
+                "extent": (first - origin) * 2 * window + last + window - first,
             }
         )
 
@@ -120,16 +134,31 @@ def _shared_places(anchors: DataFrame, block_passages: int) -> DataFrame:
     uses = F.col("count")
     blocks = F.ceil(uses / F.greatest(F.lit(block_passages), F.sqrt(uses))).alias("blocks")
     shared = anchors.groupBy("anchor").count().where(uses > 1).select("anchor", blocks)
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks")))
-    place = F.array(block, (F.col("blocks") > 1).cast("long"), "start", "end")
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "extent"), F.col("blocks")))
+    place = F.array(block, (F.col("blocks") > 1).cast("long"), "extent")
     return lookup(anchors, shared, "anchor").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
 
 
-def _cut_passages(docs: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, text, places in docs:
-        words = text.split()
-        for block, split, start, end in places:
-            yield block, bool(split), doc_id, start, b" ".join(words[start:end])
+def _cut_passages(docs: Iterator[tuple], window: int) -> Iterator[tuple]:
+    """Each passage with its block. One that this task has met at an earlier place is a whole factor already.
+
+    Such factors go on merged and without their words, so a much copied text is sent once per task.
+    """
+    first_places, size = {}, 0
+    for doc_id, words, places in _with_words(docs):
+        known = []
+        for block, split, extent in sorted(places, key=itemgetter(2)):
+            start, length = divmod(extent, 2 * window)
+            passage, place = b" ".join(words[start : start + length]), (doc_id, start)
+            if first_places.get(passage, place) < place:
+                known.append((start, start + length))
+                continue
+            if (size := size + len(passage)) > _REMEMBERED_BYTES:
+                first_places, size = {}, len(passage)
+            first_places[passage] = place
+            yield block, bool(split), doc_id, start, start + length, passage
+        for start, end in _merged(known):
+            yield doc_id, False, doc_id, start, end, None
 
 
 def _parse_blocks(passages: Iterator[tuple], window: int) -> Iterator[tuple]:
@@ -138,9 +167,9 @@ def _parse_blocks(passages: Iterator[tuple], window: int) -> Iterator[tuple]:
         index: BlockIndex = {}
         parsed = set()
         for (doc_id, start), copies in groupby(block, itemgetter(2, 3)):
-            passage = next(copies)[4]
-            if passage in parsed:
-                yield doc_id, start, start + passage.count(b" ") + 1, None
+            *_, passage_end, passage = next(copies)
+            if passage is None or passage in parsed:
+                yield doc_id, start, passage_end, None
                 continue
             parsed.add(passage)
             words = tuple(passage.split())
@@ -173,16 +202,22 @@ def _duplicate_spans(factors: DataFrame) -> DataFrame:
     return factors.withColumn("turn", F.rank().over(same_words)).where(copied | (F.col("turn") > 1))
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def _remove_spans(docs: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, text, spans in docs:
-        words, kept, merged, done = text.split(), [], [], 0
-        for start, end in sorted(spans or ()):
-            if start >= len(words):
-                break
+    for doc_id, words, spans in _with_words(docs):
+        removed = _merged((start, min(end, len(words))) for start, end in spans or () if start < len(words))
+        kept, done = [], 0
+        for start, end in removed:
             kept += words[done:start]
-            if merged and start <= done:
-                start = merged.pop()[0]
-            done = min(max(done, end), len(words))
-            merged.append((start, done))
+            done = end
         kept += words[done:]
-        yield doc_id, len(words), len(words) - len(kept), merged, b" ".join(kept)
+        yield doc_id, len(words), len(words) - len(kept), removed, b" ".join(kept)
