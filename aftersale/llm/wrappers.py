@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from aftersale.llm.corpus import map_records, or_empty
+from aftersale.llm.corpus import map_records, or_empty, stored
 from aftersale.llm.markup import CONTAINER_TAGS, Block, tag_of, text_blocks
-from aftersale.operators.joins import lookup
 
 Path = tuple[str, ...]
 
@@ -89,21 +88,27 @@ def infer_wrappers(pages: DataFrame, min_support: int = 3, max_terms: int = 2000
     )
 
 
-def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None, broadcast_bytes: int = 8 << 20) -> DataFrame:
     """Each row's ``page_id``, ``url`` and main ``text``, by the given wrappers or by those inferred from the pages.
 
     A page without a host or wrapper, or that does not fit its wrapper, is read by a wrapper of that page alone. Null
     or empty html gives empty text; long, deep and broken pages are read to their end. Repeated rows and rows without a
     page_id each get a result. Other columns are ignored, and an empty table gives no rows.
+
+    Wrappers of up to ``broadcast_bytes`` in all are sent to the pages, which then need no shuffle. Beyond that size
+    they are joined, with each host's pages spread over several lanes.
     """
     rules = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "article", "template")
-    # The small side is repeated for each lane, which spreads a large host's pages without help from the planner.
-    rules = rules.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_MERGE_LANES - 1))))
-    dealt = _with_host(pages).withColumn("lane", F.pmod(F.hash("page_id", "url"), F.lit(_MERGE_LANES)))
+    rules = stored(rules, "wrappers")
+    size = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= broadcast_bytes:
+        paired = _with_host(pages).join(F.broadcast(rules), "host", "left")
+    else:
+        lanes = rules.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_MERGE_LANES - 1))))
+        dealt = _with_host(pages).withColumn("lane", F.pmod(F.hash("page_id", "url"), F.lit(_MERGE_LANES)))
+        paired = dealt.join(lanes.hint("merge"), ["host", "lane"], "left")
     return map_records(
-        lookup(dealt, rules, ["host", "lane"], "left").select("page_id", "url", "html", "article", "template"),
-        _extract,
-        "page_id long, url string, text string",
+        paired.select("page_id", "url", "html", "article", "template"), _extract, "page_id long, url string, text string"
     )
 
 

@@ -4,9 +4,9 @@ from aftersale.llm.wrappers import align, extract_articles, page_wrapper
 from tests.llm.samples import prose, table
 
 
-def extracted(spark, cases):
+def extracted(spark, cases, **options):
     rows = [(page_id, url, html) for page_id, (url, html, _) in enumerate(cases)]
-    return [row.text for row in sorted(extract_articles(table(spark, rows, PAGES)).collect())]
+    return [row.text for row in sorted(extract_articles(table(spark, rows, PAGES), **options).collect())]
 
 
 def test_mismatches_become_slots_options_and_repeats():
@@ -26,6 +26,7 @@ def test_a_template_without_telling_names_is_learnt_from_its_host(spark):
         )
         cases.append((f"https://Site.example/{n}", html, " ".join([f"Title {n}", *body])))
     assert extracted(spark, cases) == [text for *_, text in cases]
+    assert extracted(spark, cases, broadcast_bytes=0) == [text for *_, text in cases]
 
 
 def test_odd_pages(spark):
