@@ -3,27 +3,28 @@
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of edges
 never grows, and a pass roughly halves the longest chain. A node's neighbours are never gathered in one place: their
 minimum is aggregated and joined back. Finished components are set aside after each pass, so one long chain does not
-keep all the pairs waiting. Every task also flattens the batch of edges that it has in hand, which settles the last few
-thousand edges at once.
+keep all the pairs waiting. Before each pass, tasks flatten the edges in chunks of bounded size. The number of tasks
+follows the edges that are left, so the last chunk is settled at once however many partitions the session uses.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from aftersale.operators.joins import lookup
 from aftersale.operators.shapes import pick, stack
 from aftersale.session import new_work_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 200_000) -> DataFrame:
     """Label each ``node`` of an undirected graph with the least node of its ``component``.
 
     ``edges`` has two columns, the two ends. Edges from a node to itself or to null are ignored, so only nodes with at
-    least one neighbour appear.
+    least one neighbour appear. A task holds at most ``chunk_edges`` edges at a time; the result does not depend on it.
     """
     spark = edges.sparkSession
     folder, steps = new_work_folder(spark, "components"), count()
@@ -36,11 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # From here on every edge points from the greater node down to a lesser parent.
     ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")]
-    links = stored(_flatten_batches(edges.select(ends).where("node <> parent").distinct()))
+    links = stored(edges.select(ends).where("node <> parent"))
     stars = []
-    while not (tangled := stored(_tangled_parents(links))).isEmpty():
+    while chunks := -(-links.count() // chunk_edges):
+        links = stored(_flatten_chunks(links.coalesce(chunks), chunk_edges))
+        if chunks == 1 or (tangled := stored(_tangled_parents(links))).isEmpty():
+            break
         stars.append(links.join(tangled, "parent", "left_anti"))
-        links = stored(_flatten_batches(_merge_parents(_skip_to_grandparents(links.join(tangled, "parent")))))
+        links = stored(_merge_parents(_skip_to_grandparents(links.join(tangled, "parent"))))
     members = stack([*stars, links])
     roots = pick(members, node="parent", component="parent").distinct()
     return stack([pick(members, "node", component="parent"), roots])
@@ -54,8 +58,9 @@ def _tangled_parents(links: DataFrame) -> DataFrame:
     return busy.select(F.explode(F.array("node", "parent")).alias("parent")).distinct()
 
 
-def _flatten_batches(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by stars that connect the same nodes."""
+def _flatten_chunks(links: DataFrame, chunk_edges: int) -> DataFrame:
+    """Replace each chunk of edges by stars that connect the same nodes."""
+    schema = to_arrow_schema(links.schema)
 
     # Defined here so that it is sent to the executors by value, and they do not need the library installed.
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,13 +72,14 @@ def _flatten_batches(links: DataFrame) -> DataFrame:
                 node = parents[node]
             return node
 
-        for batch in batches:
+        edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values(), strict=True))
+        for first in edges:
             parents.clear()
-            for edge in zip(*batch.to_pydict().values(), strict=True):
+            for edge in chain([first], islice(edges, chunk_edges - 1)):
                 lesser, greater = sorted(map(root_of, edge))
                 if lesser != greater:
                     parents[greater] = lesser
-            yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=batch.schema)
+            yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=schema)
 
     return links.mapInArrow(flatten, links.schema)
 

@@ -78,5 +78,5 @@ def graphs():
 def test_components_equal_those_found_by_flooding(spark, settings, shape, edges_per_batch):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     edges = graphs()[shape]
-    found = connected_components(table(spark, "one int, other int", edges))
+    found = connected_components(table(spark, "one int, other int", edges), chunk_edges=int(edges_per_batch))
     assert values(found, "node", "component") == components_by_flooding(edges)
