@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (ValueError, FileNotFoundError) as mistake:
         raise SystemExit(f"aftersale: {mistake}") from mistake
     if result is not None and args.output:
-        WRITERS[args.format](result, args.output)
+        print(WRITERS[args.format](result, args.output) or args.output)
     elif result is not None:
         result.show(args.rows, truncate=60)
 
@@ -56,7 +57,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return control_totals("live", catch_up(Warehouse(spark, args.warehouse, args.name), args.shards))
+    return control_totals("live", catch_up(Warehouse(spark, args.warehouse, args.name), args.shards, args.compact))
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -79,7 +80,19 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return REPORTS[args.report](_at_time(spark, args), args.data)
+    report, chosen = REPORTS[args.report], dict(args.set)
+    known = list(inspect.signature(report).parameters)[2:]
+    if unknown := chosen.keys() - set(known):
+        raise ValueError(f"{args.report} has no parameter {min(unknown)}; it has {', '.join(known) or 'none'}")
+    return report(_at_time(spark, args), args.data, **chosen)
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -132,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--full", action="store_true", help="load all files again")
     options = job("catch-up", _catch_up, "take new customers and returns into their live tables")
     options.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="into how many shards customers are split")
+    options.add_argument("--compact", action="store_true", help="also drop outdated versions of the live customers")
     options = job("explore", _explore, "load feed files with inferred schemas, and show their columns")
     options.add_argument("--landing", required=True, help="folder with one subfolder of files per feed")
     job("advise", _advise, "draft, check and log next month's return policies")
@@ -140,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
 
     options = question("report", _report, "run a ready-made report")
     options.add_argument("report", choices=REPORTS, metavar="REPORT")
+    options.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter, as JSON or text"
+    )
     options = question("metrics", _metrics, "evaluate a metric view at any grain")
     options.add_argument("view", help=f"{', '.join(METRIC_VIEWS)}, or one that was published")
     options.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")

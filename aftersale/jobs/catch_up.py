@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame
 
 from aftersale.shop import Shop
 from aftersale.sources.warehouse import Warehouse
-from aftersale.streaming.customers import DEFAULT_SHARDS, current_customers, upsert_customers
+from aftersale.streaming.customers import DEFAULT_SHARDS, compact_customers, current_customers, upsert_customers
 from aftersale.streaming.ingest import load_bronze, stream_table
 from aftersale.streaming.return_analysis import current_return_analysis, update_return_analysis
 
 
-def catch_up(warehouse: Warehouse, customer_shards: int = DEFAULT_SHARDS) -> dict[str, DataFrame]:
+def catch_up(
+    warehouse: Warehouse, customer_shards: int = DEFAULT_SHARDS, compact: bool = False
+) -> dict[str, DataFrame]:
     """Load new customer and return files, and return the live ``customers`` and ``return_analysis`` that include them.
 
     Each live table is kept under the release that it builds on. So a full refresh starts both afresh, and any refresh
-    the analysis, which then also counts the returns that had come before their orders.
+    the analysis, which then also counts the returns that had come before their orders. ``compact`` also rewrites the
+    live customers without their outdated versions.
     """
     spark, shop = warehouse.spark, Shop.from_warehouse(warehouse)
     bronze = load_bronze(warehouse, **warehouse.read("bronze").facts, feeds=["customers", "returns"])
     customers = f"{warehouse.folder}/live/customers/bronze-{bronze.version}"
     analysis = f"{warehouse.folder}/live/return_analysis/bronze-{bronze.version}-silver-{shop.silver.version}"
     upsert_customers(stream_table(bronze, "customers"), customers, customer_shards)
+    if compact:
+        compact_customers(spark, customers, customer_shards)
     update_return_analysis(stream_table(bronze, "returns"), shop.silver, analysis, shop.as_of)
     return {
         "customers": current_customers(spark, customers, shop.as_of),

@@ -1,4 +1,6 @@
-"""The policy team's standing questions, over a data folder."""
+"""The policy team's standing questions, over a data folder. The numbers in the descriptions are the defaults."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +9,8 @@ from aftersale.plans.policy import REVIEW_MONTHS, cohorts, costs, rates, reasons
 from aftersale.shop import Shop, open_shop
 
 
-def _under_review(shop: Shop) -> Period:
-    return Period.full_months(shop.as_of, REVIEW_MONTHS)
+def _under_review(shop: Shop, months: int) -> Period:
+    return Period.full_months(shop.as_of, months)
 
 
 def category_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +24,16 @@ def brand_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rank_brands(open_shop(spark, data_dir).silver)
 
 
-def category_vs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_vs_overall(spark: SparkSession, data_dir: str, months: int = REVIEW_MONTHS) -> DataFrame:
     """The gap between each category's return rate and the overall rate in the last six full months."""
     shop = open_shop(spark, data_dir)
-    return rates.against_overall(shop.silver, _under_review(shop))
+    return rates.against_overall(shop.silver, _under_review(shop, months))
 
 
-def category_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_rate_trend(spark: SparkSession, data_dir: str, months: int = REVIEW_MONTHS) -> DataFrame:
     """Each category's return rate in each of the last six full months, and which way it moved."""
     shop = open_shop(spark, data_dir)
-    return rates.monthly_trend(shop.silver, _under_review(shop))
+    return rates.monthly_trend(shop.silver, _under_review(shop, months))
 
 
 def return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +57,24 @@ def brand_defective_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.brand_defective_rate(open_shop(spark, data_dir).gold["return_analysis"])
 
 
-def compare_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_reasons(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = ("Electronics", "Clothing")
+) -> DataFrame:
     """The return reasons of Electronics and Clothing side by side."""
-    return reasons.compare_reasons(open_shop(spark, data_dir).gold["customer_returns"], ["Electronics", "Clothing"])
+    return reasons.compare_reasons(open_shop(spark, data_dir).gold["customer_returns"], categories)
 
 
-def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_reasons(
+    spark: SparkSession, data_dir: str, months: int = REVIEW_MONTHS, count: int = reasons.TOP_REASONS
+) -> DataFrame:
     """The three leading return reasons of each category in the last six full months."""
     shop = open_shop(spark, data_dir)
-    return reasons.top_reasons(shop.gold["customer_returns"], _under_review(shop))
+    return reasons.top_reasons(shop.gold["customer_returns"], _under_review(shop, months), count)
 
 
-def reason_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_spikes(spark: SparkSession, data_dir: str, threshold_pct: int = reasons.SPIKE_PCT) -> DataFrame:
     """Months in which a category's returns for one reason jumped by 40 percent or more."""
-    return reasons.reason_spikes(open_shop(spark, data_dir).gold["customer_returns"])
+    return reasons.reason_spikes(open_shop(spark, data_dir).gold["customer_returns"], threshold_pct)
 
 
 def category_refund_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +88,9 @@ def refund_quarter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.quarter_comparison(shop.gold["return_analysis"], shop.as_of)
 
 
-def top_refund_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_refund_customers(spark: SparkSession, data_dir: str, count: int = costs.TOP_CUSTOMERS) -> DataFrame:
     """The ten customers who were paid the most in refunds."""
-    return costs.top_refund_customers(open_shop(spark, data_dir).gold["customer_returns"])
+    return costs.top_refund_customers(open_shop(spark, data_dir).gold["customer_returns"], count)
 
 
 def high_risk_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +98,10 @@ def high_risk_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.customers_by_risk(open_shop(spark, data_dir).gold["abuse_signals"])
 
 
-def category_abuse_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_abuse_exposure(spark: SparkSession, data_dir: str, months: int = REVIEW_MONTHS) -> DataFrame:
     """High-risk customers per category in the last six full months, and their share of its refund cost."""
     shop = open_shop(spark, data_dir)
-    return costs.abuse_exposure(shop.gold["customer_returns"], shop.gold["abuse_signals"], _under_review(shop))
+    return costs.abuse_exposure(shop.gold["customer_returns"], shop.gold["abuse_signals"], _under_review(shop, months))
 
 
 def category_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,16 +109,16 @@ def category_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.processing_time(open_shop(spark, data_dir).gold["customer_returns"])
 
 
-def rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_trend(spark: SparkSession, data_dir: str, months: int = REVIEW_MONTHS) -> DataFrame:
     """The share of returns rejected in each of the last six full months."""
     shop = open_shop(spark, data_dir)
-    return timing.rejection_trend(shop.gold["customer_returns"], _under_review(shop))
+    return timing.rejection_trend(shop.gold["customer_returns"], _under_review(shop, months))
 
 
-def deadline_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def deadline_clustering(spark: SparkSession, data_dir: str, months: int = REVIEW_MONTHS) -> DataFrame:
     """How long customers wait before asking for a return, and how many ask in the window's last three days."""
     shop = open_shop(spark, data_dir)
-    return timing.deadline_clustering(shop.silver, _under_review(shop))
+    return timing.deadline_clustering(shop.silver, _under_review(shop, months))
 
 
 def approx_days_to_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +126,11 @@ def approx_days_to_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.wait_percentiles(open_shop(spark, data_dir).silver)
 
 
-def window_tightening_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_tightening_candidates(
+    spark: SparkSession, data_dir: str, months: int = REVIEW_MONTHS, window_days: int = timing.TIGHTER_WINDOW_DAYS
+) -> DataFrame:
     """Categories with a high return rate, and the returns and refunds that a 21-day window would have barred."""
     shop = open_shop(spark, data_dir)
-    period = _under_review(shop)
+    period = _under_review(shop, months)
     category_rates = rates.against_overall(shop.silver, period)
-    return timing.tightening_candidates(category_rates, shop.gold["customer_returns"], period)
+    return timing.tightening_candidates(category_rates, shop.gold["customer_returns"], period, window_days)

@@ -69,7 +69,7 @@ def test_live_tables_show_what_the_next_refresh_will(warehouse, tmp_path):
     catch_up(warehouse)
     deliver(landing, "customers", "1.csv", ["header", "C1,Ada Renamed,ada@shop.example,,,,,,"])
     deliver(landing, "returns", "2.json", [{"return_id": "RET-2"}])
-    live = catch_up(warehouse)
+    live = catch_up(warehouse, compact=True)
     assert values(live["customers"], "customer_name") == ["Ada Renamed"]
     assert values(live["return_analysis"], "total_returns") == [2]
     shop = refresh(warehouse, str(landing), TODAY)
@@ -120,6 +120,7 @@ def test_a_table_that_somebody_else_manages_is_never_dropped(spark, tmp_path):
     ("command", "shown"),
     [
         ("report refund_status", "Your return request is being reviewed"),
+        ('report compare_reasons --set categories=["Kitchen","Toys"]', "kitchen"),
         ("metrics order_metrics --by order_day --measures total_revenue", "100.00"),
         ("lookup invoice_lookup --customer C1 --record-ref INV-2026-1", "Blue Kettle"),
     ],

@@ -3,10 +3,13 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pytest
+
 from aftersale.advisor.review import review_proposals
 from aftersale.assistant.desk import resolve_requests
 from aftersale.jobs.profile_history import store_profile_history
 from aftersale.plans.operations.audit import audit_returns
+from aftersale.reports import REPORTS
 from aftersale.sources.extract import INPUT_SCHEMAS
 from tests.builders import shop_with, table, values
 
@@ -102,3 +105,17 @@ def test_each_request_gets_one_outcome_for_what_it_names(spark):
     found = sorted(resolve_requests(table(spark, INPUT_SCHEMAS["support_requests"], rows), shop, spelled_out=1).collect())
     assert [(row.outcome, row.row_count, row.amount) for row in found] == [case[1:4] for case in cases]
     assert [row.reply for row, case in zip(found, cases) if case[4] not in row.reply] == []
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("audit_returns", "return_id"),
+        ("customer_history", "customer_id version"),
+        ("review_policy_proposals", "policy_id"),
+        ("resolve_support_requests", "request_id"),
+    ],
+)
+def test_keys_are_unique_on_the_sample(spark, sample_dir, name, key):
+    rows = REPORTS[name](spark, sample_dir).toArrow()
+    assert 0 < len(rows) == len(rows.group_by(key.split()).aggregate([]))
