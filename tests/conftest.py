@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample extract with a few thousand orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample extracts")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
