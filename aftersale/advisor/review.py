@@ -16,7 +16,9 @@ from aftersale.shop import Shop
 CATEGORY = "product_category"
 
 
-def review_proposals(proposals: DataFrame, shop: Shop, category: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def review_proposals(
+    proposals: DataFrame, shop: Shop, category: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Pass, flag or fail the proposals of one category or of all, with ``issues`` and a suggestion for each.
 
     An unknown category or too short a window fails, a new final sale is flagged, and a high fee asks for a revision.
@@ -26,7 +28,7 @@ def review_proposals(proposals: DataFrame, shop: Shop, category: str | None = No
     if category is not None:
         proposals = proposals.where(F.col(CATEGORY) == category)
     terms = backtest.with_both_terms(proposals, shop.bronze["return_policy"])
-    catalog = shop.silver["products"].select(capitalised("category").alias(CATEGORY), F.lit(True).alias("sold")).distinct()
+    catalog = shop.silver["products"].select(capitalised("category").alias(CATEGORY)).distinct()
     unknown, short = F.col("sold").isNull(), F.col("new_window") < limits.min_window_days
     new_final_sale = F.col("new_final_sale") & ~F.col("final_sale")
     checks = [
@@ -38,7 +40,9 @@ def review_proposals(proposals: DataFrame, shop: Shop, category: str | None = No
     harsher = F.expr("int(new_window < window) + int(new_fee > fee) + int(new_final_sale > final_sale)")
     milder = F.expr("int(new_window > window) + int(new_fee < fee) + int(new_final_sale < final_sale)")
     issues, fails = those_that_apply({issue: found for issue, found, _ in checks}), unknown | short
-    reviewed = lookup(terms, catalog, CATEGORY, "left").join(_losers(terms, shop), "policy_id", "left")
+    known = lookup(terms, catalog.withColumn("sold", F.lit(True)), CATEGORY, "left")
+    impact = F.when(harsher > milder, "negative").when(milder > harsher, "positive").otherwise("neutral")
+    reviewed = known.join(_losers(terms, shop), "policy_id", "left")
     return reviewed.select(
         "policy_id",
         CATEGORY,
@@ -47,7 +51,7 @@ def review_proposals(proposals: DataFrame, shop: Shop, category: str | None = No
         those_that_apply({advice: found for _, found, advice in checks}).alias("suggestions"),
         F.when(fails, "reject").when(F.size(issues) > 0, "revise").otherwise("approve").alias("final_recommendation"),
         *(or_zero(name).alias(name) for name in ("affected_customers", "legitimate_customers")),
-        F.when(harsher > milder, "negative").when(milder > harsher, "positive").otherwise("neutral").alias("customer_impact"),
+        impact.alias("customer_impact"),
         F.least(1 + harsher + F.size(issues) + 5 * fails.cast("int"), F.lit(MAX_RISK)).alias("risk_score"),
     )
 
@@ -56,10 +60,11 @@ def _losers(terms: DataFrame, shop: Shop) -> DataFrame:
     returns = backtest.accepted_returns(shop.gold["customer_returns"], Period.full_months(shop.as_of, REVIEW_MONTHS))
     askers = returns.select(CATEGORY, "return_id", "customer_id").distinct()
     chosen = lookup(askers, backtest.once_each(returns).where("by_choice"), [CATEGORY, "return_id"])
-    high_risk = shop.gold["abuse_signals"].where("abuse_risk_level = 'high_risk'").selectExpr("customer_id", "true AS risky")
-    losses = lookup(chosen, high_risk, "customer_id", "left").join(terms, CATEGORY)
+    high_risk = shop.gold["abuse_signals"].where("abuse_risk_level = 'high_risk'")
+    rated = lookup(chosen, high_risk.selectExpr("customer_id", "true AS risky"), "customer_id", "left")
     return (
-        losses.where(F.col("refund") * backtest.saved_share() > 0)
+        rated.join(terms, CATEGORY)
+        .where(F.col("refund") * backtest.saved_share() > 0)
         .groupBy("policy_id", "customer_id")
         .agg(F.max("risky").alias("risky"))
         .where("customer_id IS NOT NULL")

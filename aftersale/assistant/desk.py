@@ -30,10 +30,13 @@ def resolve_requests(requests: DataFrame, shop: Shop, spelled_out: int = 20) ->
     """
     spark, asks = requests.sparkSession, checkpoint(_with_accounts(requests, shop.silver["customers"]))
     known, gold = asks.dropna(subset="customer_id"), under_policy(shop, shop.bronze["return_policy"]).gold
-    # Several lookups read each table, so the rows of those who ask are set aside once.
-    own_rows = run_concurrently(spark, lambda name: checkpoint(referenced_by(gold[name], known, "customer_id")), _SOURCES)
-    by_intent = run_concurrently(spark, lambda name: _look_up(known, replace(shop, gold=own_rows), name), DETAILED_LOOKUPS)
-    found = stack(by_intent.values())
+
+    def own_rows(table: str) -> DataFrame:
+        # Several lookups read each table, so the rows of those who ask are set aside once.
+        return checkpoint(referenced_by(gold[table], known, "customer_id"))
+
+    narrowed = replace(shop, gold=run_concurrently(spark, own_rows, _SOURCES))
+    found = stack(run_concurrently(spark, lambda name: _look_up(known, narrowed, name), DETAILED_LOOKUPS).values())
 
     per_line = found.groupBy("request_id", "line").agg(F.count("*").alias("rows"), F.min("amount").alias("amount"))
     totals = per_line.groupBy("request_id").agg(F.sum("rows").alias("rows"), money_sum("amount").alias("amount"))
@@ -50,10 +53,11 @@ def resolve_requests(requests: DataFrame, shop: Shop, spelled_out: int = 20) ->
         .otherwise("answered")
     )
     amount = F.when(rows.isNotNull() & intent.isin("spend_last_month", *_ELIGIBILITY), or_zero("amount"))
+    refund = phrase("In all, the refund after fees would be ", money_text("amount"), ".")
     answer = sentences(
         F.col("text"),
         F.when(rows > spelled_out, phrase("Your account shows ", rows - spelled_out, " more.")),
-        F.when(intent.isin(*_ELIGIBILITY), phrase("In all, the refund after fees would be ", money_text("amount"), ".")),
+        F.when(intent.isin(*_ELIGIBILITY), refund),
     )
     excuse = F.coalesce(wording("outcome", replies.NOT_LOOKED_UP), wording("intent", replies.NOTHING_FOUND))
     reply = F.when(rows.isNotNull(), answer).otherwise(excuse).alias("reply")

@@ -69,13 +69,15 @@ def spend_last_month(asks: DataFrame, shop: Shop) -> DataFrame:
 
 
 def _with_orders(asks: DataFrame, shop: Shop) -> DataFrame:
-    return asks.select(*ASKER, "period_start", "period_end").join(splittable(shop.gold["customer_orders"]), "customer_id")
+    periods = asks.select(*ASKER, "period_start", "period_end")
+    return periods.join(splittable(shop.gold["customer_orders"]), "customer_id")
 
 
 def _quoted_or_all(asks: DataFrame, rows: DataFrame, number: str) -> DataFrame:
     """Each row is listed under its number and under none, so that both kinds of ask join on equal keys."""
     listed = rows.withColumn("wanted", F.explode(F.array_distinct(F.array(number, F.lit("")))))
-    return asks.select(*ASKER, F.coalesce("record_ref", F.lit("")).alias("wanted")).join(listed, ["customer_id", "wanted"])
+    wishes = asks.select(*ASKER, F.coalesce("record_ref", F.lit("")).alias("wanted"))
+    return wishes.join(listed, ["customer_id", "wanted"])
 
 
 # These expect a ``record_ref`` without outer spaces, and null rather than blank.
