@@ -7,13 +7,16 @@ varying prose, and which texts belong to the template.
 
 Two wrappers align just as a wrapper and a page do. So every task generalises the pages that it reads, and only
 wrappers are shuffled and merged: all pages count, and no task gathers a host's pages.
+
+An id or class name that only one page of a host bears says nothing about the template. Such elements become one
+element per tag, shown as ``tag *``, so a wrapper grows with the names that pages share and not with every anchor.
 """
 
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,7 +31,7 @@ Path = tuple[str, ...]
 
 TEXT = "#text"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_HOSTS_AT_ONCE = 512
+_PAGES_AT_ONCE = 1024
 _MERGE_LANES = 32
 _WRAPPERS = "host string, wrapper string"
 
@@ -37,7 +40,7 @@ _WRAPPERS = "host string, wrapper string"
 class Term:
     """An element with the terms inside it, or a text: constant while ``digest`` is set, and otherwise a slot.
 
-    Neighbouring terms that are ``repeated`` form one repeated group.
+    Neighbouring terms that are ``repeated`` form one repeated group. ``page`` numbers one of the pages that have it.
     """
 
     name: str
@@ -47,6 +50,7 @@ class Term:
     seen: int = 1
     optional: bool = False
     repeated: bool = False
+    page: int = 0
 
     def walk(self, path: Path = ()) -> Iterator[tuple[Path, "Term"]]:
         yield path, self
@@ -63,28 +67,35 @@ class Term:
         return f"({shown})?" if self.optional else shown
 
 
-def infer_wrappers(pages: DataFrame, min_support: int = 3, max_terms: int = 2000) -> DataFrame:
+def infer_wrappers(pages: DataFrame, min_support: int = 3) -> DataFrame:
     """Per ``host``: its wrapper as an ``expression``, the ``article`` path, and the paths of ``template`` texts.
 
-    A constant text belongs to the template once it was seen ``min_support`` times. A host whose wrapper outgrows
-    ``max_terms`` has no common template and gets no row.
+    Every host gets a row, however rich its pages. A constant text belongs to the template once it was seen
+    ``min_support`` times. In a path, ``tag *`` stands for any named element of that tag that is not among ``names``.
     """
-    local = map_records(
-        _with_host(pages).where("host <> ''").select("host", "html"),
-        partial(_generalise_pages, max_terms=max_terms),
-        _WRAPPERS,
+    samples = map_records(
+        _with_host(pages).where("host <> ''").select("host", "html"), _wrap_pages, f"{_WRAPPERS}, names array<string>"
     )
-    merge = partial(_merge_by_host, max_terms=max_terms)
+    samples = stored(samples.withColumn("page", F.monotonically_increasing_id()), "page-wrappers")
+    names = samples.select("host", "page", F.explode("names").alias("name"))
+    support = names.groupBy("host", "name").agg(F.count("*").alias("pages"), F.min("page").alias("page"))
+    one_offs = support.where("pages = 1").groupBy("page").agg(F.collect_list("name").alias("one_offs"))
+    marked = samples.join(one_offs, "page", "left").select("host", "wrapper", "page", "one_offs")
+    local = map_records(marked, _generalise_pages, _WRAPPERS)
     lanes = local.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_LANES)))
-    partly = map_records(lanes.sortWithinPartitions("host"), lambda rows: _dump(merge(rows)), _WRAPPERS)
+    partly = map_records(lanes.sortWithinPartitions("host"), lambda rows: _dump(_merge_by_host(rows)), _WRAPPERS)
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((host, str(wrapper), *_interpret(wrapper, min_support)) for host, wrapper in merge(rows) if wrapper)
+        for host, wrapper in _merge_by_host(rows):
+            article, template = _interpret(_common_layout(wrapper), min_support)
+            steps = set(article).union(*template)
+            known = {term.name for _, term in wrapper.walk() if f"{tag_of(term.name)} *" in steps}
+            yield host, str(wrapper), article, template, sorted(known)
 
     return map_records(
         partly.repartition("host").sortWithinPartitions("host"),
         describe,
-        "host string, expression string, article array<string>, template array<array<string>>",
+        "host string, expression string, article array<string>, template array<array<string>>, names array<string>",
     )
 
 
@@ -98,8 +109,9 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None, broadc
     Wrappers of up to ``broadcast_bytes`` in all are sent to the pages, which then need no shuffle. Beyond that size
     they are joined, with each host's pages spread over several lanes.
     """
-    rules = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "article", "template")
-    rules = stored(rules, "wrappers")
+    rules = infer_wrappers(pages) if wrappers is None else wrappers
+    names = F.col("names") if "names" in rules.columns else F.array().cast("array<string>")
+    rules = stored(rules.select("host", "article", "template", names.alias("names")), "wrappers")
     size = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         paired = _with_host(pages).join(F.broadcast(rules), "host", "left")
@@ -107,37 +119,26 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None, broadc
         lanes = rules.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_MERGE_LANES - 1))))
         dealt = _with_host(pages).withColumn("lane", F.pmod(F.hash("page_id", "url"), F.lit(_MERGE_LANES)))
         paired = dealt.join(lanes.hint("merge"), ["host", "lane"], "left")
-    return map_records(
-        paired.select("page_id", "url", "html", "article", "template"), _extract, "page_id long, url string, text string"
-    )
+    paired = paired.select("page_id", "url", "html", "article", "template", "names")
+    return map_records(paired, _extract, "page_id long, url string, text string")
 
 
 def page_wrapper(blocks: list[Block], name: str = "", depth: int = 0) -> Term:
     """The wrapper of one page. Siblings from an element's first to its last occurrence fold into a repeated group."""
-    children: dict[str, Term] = {}
+    terms = []
     for step, run in groupby(blocks, lambda block: block.path[depth] if len(block.path) > depth else TEXT):
         run = list(run)
         if step == TEXT:
             same = all(block.text == run[0].text for block in run)
             prose = sum(len(block.text) - block.link_chars for block in run)
             digest = xxh3_64_intdigest(run[0].text.encode()) if same else None
-            term = Term(TEXT, digest=digest, chars=prose, repeated=len(run) > 1)
-        else:
-            term = page_wrapper(run, step, depth + 1)
-        if step in children:
-            for _, inner in term.walk():
-                inner.seen = 0
-            align(children[step], term)
-            for member in reversed(children.values()):
-                member.repeated = True
-                if member.name == step:
-                    break
+            terms.append(Term(TEXT, digest=digest, chars=prose, repeated=len(run) > 1))
         else:
-            children[step] = term
-    element = Term(name, list(children.values()))
-    if name and list(children) == [TEXT]:
+            terms.append(page_wrapper(run, step, depth + 1))
+    element = Term(name, _fold(terms))
+    if name and [child.name for child in element.children] == [TEXT]:
         # Blocks that follow each other on one path come from sibling elements.
-        element.repeated, children[TEXT].repeated = children[TEXT].repeated, False
+        element.repeated, element.children[0].repeated = element.children[0].repeated, False
     return element
 
 
@@ -173,34 +174,79 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), "url", or_empty("html").alias("html"), host.alias("host"))
 
 
-def _merge(wrapper: Term | None, sample: Term | None, max_terms: int) -> Term | None:
-    """None stands for a wrapper that grew too large. It absorbs all others, so the order of merging does not matter."""
-    return _within(align(wrapper, sample), max_terms) if wrapper and sample else None
+def _fold(siblings: Iterable[Term]) -> list[Term]:
+    """One term for each name among siblings on one page, repeated from a name's first to its last occurrence."""
+    terms: dict[str, Term] = {}
+    group_ends, end = {}, 0
+    for term in siblings:
+        if terms.setdefault(term.name, term) is not term:
+            for _, inner in term.walk():
+                inner.seen = 0
+            align(terms[term.name], term)
+            group_ends[term.name] = len(terms)
+    for place, term in enumerate(terms.values()):
+        end = max(end, group_ends.get(term.name, 0))
+        term.repeated |= place < end
+    return list(terms.values())
+
 
+def _any_name(step: str) -> str:
+    """The step with ``*`` for its id or class name. Unnamed elements keep their number."""
+    tag, _, name = step.partition(" ")
+    return step if len(name) < 2 and not name.isalpha() else f"{tag} *"
 
-def _within(wrapper: Term, max_terms: int) -> Term | None:
-    return wrapper if sum(1 for _ in wrapper.walk()) <= max_terms else None
+
+def _forget_names(wrapper: Term, names: set[str]) -> Term:
+    wrapper.name = _any_name(wrapper.name) if wrapper.name in names else wrapper.name
+    wrapper.children = _fold(_forget_names(child, names) for child in wrapper.children)
+    return wrapper
 
 
-def _dump(wrappers: Iterator[tuple[str, Term | None]]) -> Iterator[tuple[str, str]]:
+def _dump(wrappers: Iterable[tuple[str, Term]]) -> Iterator[tuple[str, str]]:
     return ((host, json.dumps(wrapper, default=vars)) for host, wrapper in wrappers)
 
 
-def _generalise_pages(pages: Iterator[tuple], max_terms: int) -> Iterator[tuple]:
-    wrappers: dict[str, Term | None] = {}
+def _load(dumped: str) -> Term:
+    return json.loads(dumped, object_hook=lambda fields: Term(**fields))
+
+
+def _wrap_pages(pages: Iterator[tuple]) -> Iterator[tuple]:
     for host, html in pages:
-        if host not in wrappers and len(wrappers) >= _HOSTS_AT_ONCE:
+        wrapper = page_wrapper(text_blocks(html))
+        yield host, json.dumps(wrapper, default=vars), sorted({term.name for _, term in wrapper.walk()})
+
+
+def _generalise_pages(samples: Iterator[tuple]) -> Iterator[tuple]:
+    wrappers: dict[str, Term] = {}
+    for count, (host, dumped, page, one_offs) in enumerate(samples, 1):
+        sample = _load(dumped)
+        # Every page has the root. If that is a one-off, the page is its host's only one and needs all its names.
+        if one_offs and sample.name not in one_offs:
+            _forget_names(sample, set(one_offs))
+        for _, term in sample.walk():
+            term.seen, term.page = 1, page
+        wrappers[host] = align(wrappers[host], sample) if host in wrappers else sample
+        # Aligning costs more as a wrapper grows, so the wrappers so far are handed on to be merged.
+        if count % _PAGES_AT_ONCE == 0:
             yield from _dump(wrappers.items())
             wrappers = {}
-        sample = page_wrapper(text_blocks(html))
-        wrappers[host] = _merge(wrappers[host], sample, max_terms) if host in wrappers else _within(sample, max_terms)
     yield from _dump(wrappers.items())
 
 
-def _merge_by_host(rows: Iterator[tuple], max_terms: int) -> Iterator[tuple[str, Term | None]]:
+def _merge_by_host(rows: Iterator[tuple]) -> Iterator[tuple[str, Term]]:
     for host, group in groupby(rows, itemgetter(0)):
-        wrappers = (json.loads(dumped, object_hook=lambda fields: Term(**fields)) for _, dumped in group)
-        yield host, reduce(partial(_merge, max_terms=max_terms), wrappers)
+        yield host, reduce(align, (_load(dumped) for _, dumped in group))
+
+
+def _common_layout(wrapper: Term) -> Term:
+    """The terms that pages share, if few pages have others. One odd page, however long, must not move the article."""
+
+    def shared(term: Term) -> Term:
+        return replace(term, children=[shared(child) for child in term.children if child.seen > 1])
+
+    odd_pages = {term.page for _, term in wrapper.walk() if term.seen == 1}
+    alike = max((term.seen for _, term in wrapper.walk() if term.chars and term.digest is None), default=0)
+    return shared(wrapper) if 2 * len(odd_pages) < alike else wrapper
 
 
 def _interpret(wrapper: Term, min_support: int) -> tuple[Path, list[Path]]:
@@ -230,12 +276,21 @@ def _interpret(wrapper: Term, min_support: int) -> tuple[Path, list[Path]]:
 
 
 def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:
-    for page_id, url, html, article, template in pages:
+    for page_id, url, html, article, template, names in pages:
         blocks = text_blocks(html)
-        text = article is not None and _read(blocks, article, template)
+        text = article is not None and _read(_as_named(blocks, set(names or ())), article, template)
         yield page_id, url, text or _read(blocks, *_interpret(page_wrapper(blocks), min_support=2))
 
 
+def _as_named(blocks: list[Block], names: set[str]) -> list[Block]:
+    """The blocks with their paths as the wrapper spells them."""
+
+    def spelt(step: str) -> str:
+        return _any_name(step) if step not in names and _any_name(step) in names else step
+
+    return [block._replace(path=tuple(map(spelt, block.path))) for block in blocks] if names else blocks
+
+
 def _read(blocks: list[Block], article: Path, template: list[Path]) -> str:
     """The article's blocks. Unless the page declares its article, blocks that are nearly all links count as menus."""
     article, constants = tuple(article), set(map(tuple, template))

@@ -1,6 +1,6 @@
 from aftersale.llm.corpus import PAGES
 from aftersale.llm.markup import text_blocks
-from aftersale.llm.wrappers import align, extract_articles, page_wrapper
+from aftersale.llm.wrappers import align, extract_articles, infer_wrappers, page_wrapper
 from tests.llm.samples import prose, table
 
 
@@ -9,6 +9,16 @@ def extracted(spark, cases, **options):
     return [row.text for row in sorted(extract_articles(table(spark, rows, PAGES), **options).collect())]
 
 
+def site_page(host, n, anchors=(), container="class=x2"):
+    headings = {anchor: f"Part {anchor} of {n}" for anchor in anchors}
+    html = (
+        f"<div class=x1>{prose(7, 200)}</div><div {container}><h1>Title {n}</h1><p>{prose(n, 30)}"
+        + "".join(f"<h2 id={anchor}>{text}</h2>" for anchor, text in headings.items())
+        + f"<div class=x3>Tell a friend</div></div><div>{prose(n + 50, 3)}</div>"
+    )
+    return f"https://{host}.example/{n}", html, " ".join([f"Title {n}", prose(n, 30), *headings.values()])
+
+
 def test_mismatches_become_slots_options_and_repeats():
     pages = ["<h2>News</h2><h1>A</h1><p>a<p>b", "<h2>News</h2><h1>B</h1><h3>c</h3><p>d"]
     wrapper = align(*(page_wrapper(text_blocks(page)) for page in pages))
@@ -29,6 +39,31 @@ def test_a_template_without_telling_names_is_learnt_from_its_host(spark):
     assert extracted(spark, cases, broadcast_bytes=0) == [text for *_, text in cases]
 
 
+def test_an_oversized_page_leaves_its_hosts_other_pages_unchanged(spark):
+    index = "".join(f"<h2 id=a{k}>Entry</h2><p>{prose(k, 5)}" for k in range(1500))
+    entries = " ".join(f"Entry {prose(k, 5)}" for k in range(1500))
+    cases = [site_page(host, n) for host in ("plain", "alike", "unlike", "declared") for n in range(6)]
+    cases.append(site_page("alike", 6, [f"a{k}" for k in range(1500)]))
+    cases.append(("https://unlike.example/index", index, entries))
+    cases.append(("https://declared.example/index", f"<article>{index}</article>", entries))
+    assert [url for (url, _, text), found in zip(cases, extracted(spark, cases), strict=True) if found != text] == []
+
+
+def test_a_template_is_learnt_among_thousands_of_shared_names(spark):
+    cases = [site_page("rich", n, [f"a{n // 2}x{k}" for k in range(3)]) for n in range(2200)]
+    assert [url for (url, _, text), found in zip(cases, extracted(spark, cases), strict=True) if found != text] == []
+
+
+def test_one_off_names_become_one_element_per_tag(spark):
+    cases = [site_page("anchors", n, [f"a{n}x{k}" for k in range(30)], f"id=story{n}") for n in range(40)]
+    wrappers = infer_wrappers(table(spark, [(None, url, html) for url, html, _ in cases], PAGES))
+    assert [row.expression for row in wrappers.collect()] == [
+        "<div x1>#constant</><div *><h1>#slot</><p>#slot</>(<h2 *>#slot</>)+<div x3>#constant</></><div 1>#slot</>"
+    ]
+    cases.append(("https://lone.example/", f"<div id=a>Hello</div><div id=b>{prose(1, 30)}</div>", prose(1, 30)))
+    assert extracted(spark, cases, broadcast_bytes=0) == [text for *_, text in cases]
+
+
 def test_odd_pages(spark):
     full = (
         '<title>T</title><script>var t="</p>";</script><nav>menu</nav><!-- <p>x --><div class="ad">buy</div>'
