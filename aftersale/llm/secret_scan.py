@@ -18,15 +18,26 @@ PATTERNS = {
 MIN_ASSIGNED_LENGTH = 6
 KINDS = (*PATTERNS, "entropy")
 
-# The character classes of random keys, narrowest first, with the bits per character that a window must reach.
-# Each demands digits among the letters, which sets keys apart from long words.
+# The alphabets of random keys. The window slides over each one's own runs, so a prefix or a name hides no key.
 WINDOW = 20
+ALPHABETS = ("0-9A-Fa-f", "0-9a-z", "0-9A-Z", "A-Za-z0-9+/_=-")
+
+# The classes of runs, with the bits per character that a window must reach; the lowest that applies counts.
+# The first two and JUMBLED_BITS are the highest tenth of a bit that 99% of random keys of 20 characters reach.
+# The last two also admit words with a number among them, and so demand more.
 CHARACTER_CLASSES = {
-    "hexadecimal": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
+    "hexadecimal": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.9),
+    "one case, scattered digits": (r"^(?=.*[0-9][A-Za-z]++[0-9])([0-9a-z]+|[0-9A-Z]+)$", 3.3),
     "one case": (r"^(?=.*[0-9])(?=.*[A-Za-z])([0-9a-z]+|[0-9A-Z]+)$", 3.7),
     "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 4.0),
 }
 
+# A base64 run needs no digit if it is jumbled: a window has both cases and falls into more pieces than a name does.
+JUMBLED_BITS = 3.6
+_JUMBLED_PIECES = 8
+_PIECE = r"(?:[AEIOU]|[A-Z](?=[a-z]?[aeiouy]))[a-z]+|[A-Z]+|[a-z]+|[0-9]+"
+_BOTH_CASES = r"^(?=(?:[^A-Z]*+[A-Z]){3})(?=(?:[^a-z]*+[a-z]){3})"
+
 # Strings that look random but are no secret: UUIDs, integrity hashes, placeholders and alphabets.
 ALLOW_LIST = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
@@ -35,7 +46,9 @@ ALLOW_LIST = (
     r"(?i)abcdefgh|0123456789",
 )
 
-_CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+_RUNS = [f"[{alphabet}]{{{WINDOW},}}" for alphabet in ALPHABETS]
+_CANDIDATE = _RUNS[-1]
+_FOUND_BY_PATTERN = f"^(?:{PATTERNS['access']}|{PATTERNS['hex']})$"
 _SPANS = "array<struct<start:int,end:int,kind:string>>"
 _CHUNK = 256
 
@@ -44,7 +57,7 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
     """Each row's ``doc_id`` and ``spans``: start, end and kind, in code points from 0, by start and then ``KINDS``.
 
     A span is a whole match and its end is exclusive. Strings of high entropy are added unless a pattern's span covers
-    them or they match the ``allow_list``, which never suppresses a pattern.
+    them or they match the ``allow_list``, which never suppresses a pattern. A name joined to such a key is in its span.
 
     A null or empty text has no spans, and long ones are scanned whole. Repeated rows and rows without a doc_id are
     scanned like any other. Other columns are ignored, and an empty table gives no rows.
@@ -130,9 +143,21 @@ def peak_entropy(word: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(word: Column, allow_list: Sequence[str]) -> Column:
-    threshold = F.coalesce(*(F.when(word.rlike(form), bits) for form, bits in CHARACTER_CLASSES.values()))
+    def is_key(run: Column) -> Column:
+        by_class = (F.when(run.rlike(form), bits) for form, bits in CHARACTER_CLASSES.values())
+        threshold = F.when(~run.rlike(_FOUND_BY_PATTERN), F.least(*by_class, F.when(_is_jumbled(run), JUMBLED_BITS)))
+        return bind(threshold, lambda bits: F.when(bits.isNull(), False).otherwise(peak_entropy(run) >= bits))
+
+    runs = F.array_distinct(F.concat(*(F.regexp_extract_all(word, F.lit(form), 0) for form in _RUNS)))
     allowed = reduce(or_, (word.rlike(form) for form in allow_list), F.lit(False))
-    return F.when(threshold.isNull() | allowed, False).otherwise(peak_entropy(word) >= threshold)
+    return F.when(allowed, False).otherwise(F.exists(runs, is_key))
+
+
+def _is_jumbled(run: Column) -> Column:
+    return F.exists(
+        F.regexp_extract_all(run, F.lit(f"(?=(.{{{WINDOW}}}))"), 1),
+        lambda window: window.rlike(_BOTH_CASES) & (F.regexp_count(window, F.lit(_PIECE)) >= _JUMBLED_PIECES),
+    )
 
 
 def _matches(text: Column, pattern: str) -> Column:

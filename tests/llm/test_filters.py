@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,42 @@ def test_redaction_spares_clean_and_allowed_text(spark):
     assert [row.text for row in found] == [after for _, after in cases]
 
 
+def test_random_keys_are_redacted_when_short_or_joined_to_a_name(spark):
+    # The keys are made up for the test, by a seeded draw.
+    families = [
+        ("{}", digits + "ABCDEF"),
+        ("AUTH_KEY={}", digits + "ABCDEF"),
+        ("{}", digits + ascii_lowercase),
+        ("key-{}", digits + ascii_lowercase),
+        ("LIVE_{}/V", digits + ascii_uppercase),
+        ("{}", digits + ascii_letters + "+/"),
+        ("the_name_of_a_setting={}", digits + ascii_letters + "-_"),
+    ]
+    chance = random.Random(2)
+    kinds = [(form, alphabet, length) for form, alphabet in families for length in (20, 24, 32, 40)]
+    keys = [(kind, "".join(chance.choices(kind[1], k=kind[2]))) for kind in kinds for _ in range(500)]
+    docs = table(spark, [(n, f"use {kind[0].format(key)} here") for n, (kind, key) in enumerate(keys)])
+    missed = Counter(keys[row.doc_id][0] for row in redact_secrets(docs).collect() if row.text != "use [REDACTED] here")
+    assert max(missed.values(), default=0) <= 0.03 * 500, missed
+
+
+def test_keys_need_no_digit_but_names_and_paths_are_spared(spark):
+    clean = [
+        "createOrReplaceGlobalTempView",
+        "AbstractSingletonProxyFactoryBean",
+        "internationalization2024",
+        "org/wiki/History_of_the_World",
+        "how-to-bake-bread-in-10-quick-steps",
+        "MAX_RETRY_COUNT_FOR_HTTP_503",
+        "id=550e8400-e29b-41d4-a716-446655440000",
+    ]
+    # The key and the digest are made up for the test.
+    cases = [("qZkXvLmBtRwYcNpHsUdJgE", "[REDACTED]"), ("commit/9f3c1e7a5b20d48f6c91e03ab7", "commit/[REDACTED]")]
+    cases += [(text, text) for text in clean]
+    found = redact_secrets(table(spark, [(None, text) for text, _ in cases])).collect()
+    assert [row.text for row in found] == [after for _, after in cases]
+
+
 def test_the_exponent_meets_the_entropy_unless_the_repetition_limit_binds():
     sizes = {100: 1, 900: 1}
     entropy_of_a_quarter = -(0.25 * math.log2(0.25) + 0.75 * math.log2(0.75))
