@@ -34,11 +34,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the tokens, as evenly over the sources as is possible without repeating a document.
+    """Draw as many tokens as the corpus has, nearly evenly over the sources. Sources that are even stay whole.
 
+    Otherwise large sources are sampled and small ones read up to four times, so a doc_id may occur more than once.
     A null source is a source of its own, and texts without words are not drawn.
     """
-    return apply_mixture(docs.select(COLUMNS), plan_mixture(docs, target_entropy=0.999, max_epochs=1.0, budget=0.8))
+    return apply_mixture(docs.select(COLUMNS), plan_mixture(docs, target_entropy=0.999, max_epochs=4.0, budget=1.0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
