@@ -1,24 +1,21 @@
 """Close every tagged support request with one outcome and one reply."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftersale.assistant import replies
 from aftersale.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero
 from aftersale.functions.display import money_text, phrase, sentences, wording
-from aftersale.operators.joins import lookup, referenced_by
 from aftersale.operators.ranking import top_per_group
 from aftersale.operators.shapes import stack
-from aftersale.plans.support.detailed import DETAILED_LOOKUPS, under_policy
+from aftersale.plans.support.detailed import DETAILED_LOOKUPS
 from aftersale.plans.support.identify import identify
 from aftersale.plans.support.lookups import ASK_DETAILS, ASKER
-from aftersale.session import checkpoint, run_concurrently
+from aftersale.plans.support.records import records_for
+from aftersale.session import run_concurrently, set_aside
 from aftersale.shop import Shop
 
 _ELIGIBILITY = ("eligible_items", "last_order_eligibility")
-_SOURCES = ("customer_orders", "customer_returns", "return_eligibility", "invoice_details", "refund_status")
 
 
 def resolve_requests(requests: DataFrame, shop: Shop, spelled_out: int = 20) -> DataFrame:
@@ -28,14 +25,9 @@ def resolve_requests(requests: DataFrame, shop: Shop, spelled_out: int = 20) ->
     was spent, or what the eligible lines would refund after fees; a line under several policy rows counts at its least.
     Counts and amounts cover all rows. A reply words the first ``spelled_out`` of them and says how many more there are.
     """
-    spark, asks = requests.sparkSession, checkpoint(_with_accounts(requests, shop.silver["customers"]))
-    known, gold = asks.dropna(subset="customer_id"), under_policy(shop, shop.bronze["return_policy"]).gold
-
-    def own_rows(table: str) -> DataFrame:
-        # Several lookups read each table, so the rows of those who ask are set aside once.
-        return checkpoint(referenced_by(gold[table], known, "customer_id"))
-
-    narrowed = replace(shop, gold=run_concurrently(spark, own_rows, _SOURCES))
+    spark, asks = requests.sparkSession, set_aside(_with_accounts(requests, shop.silver["customers"]))
+    known = asks.dropna(subset="customer_id")
+    narrowed = records_for(known, shop, shop.bronze["return_policy"])
     found = stack(run_concurrently(spark, lambda name: _look_up(known, narrowed, name), DETAILED_LOOKUPS).values())
 
     per_line = found.groupBy("request_id", "line").agg(F.count("*").alias("rows"), F.min("amount").alias("amount"))
@@ -86,7 +78,7 @@ def _look_up(asks: DataFrame, shop: Shop, intent: str) -> DataFrame:
     line, amount = "NULL", "total_revenue" if intent == "spend_last_month" else "NULL"
     if intent in _ELIGIBILITY:
         line, amount = "order_item_id", "if(is_eligible_for_return, estimated_refund_amount, NULL)"
-    return checkpoint(
+    return set_aside(
         rows.select(
             "request_id",
             replies.REPLIES[intent]().alias("text"),

@@ -59,6 +59,14 @@ GOLD_TABLES = {
 }
 
 
+class LazyGold(LazyTables):
+    """Gold tables that are still to be computed from ``silver``."""
+
+    def __init__(self, silver: Tables):
+        super().__init__(GOLD_TABLES, lambda name: GOLD_TABLES[name].build(silver))
+        self.silver = silver
+
+
 def build_gold(silver: Tables) -> Tables:
     """The gold layer over a silver layer."""
-    return LazyTables(GOLD_TABLES, lambda name: GOLD_TABLES[name].build(silver))
+    return LazyGold(silver)

@@ -18,7 +18,7 @@ from aftersale.operators.joins import lookup, referenced_by, splittable
 from aftersale.operators.ranking import dense_rank_descending
 from aftersale.plans.metrics.definitions import ORDER_METRICS
 from aftersale.plans.support.identify import identify, only_account
-from aftersale.session import checkpoint
+from aftersale.session import set_aside
 from aftersale.shop import Shop
 from aftersale.tables import LazyTables
 
@@ -33,7 +33,7 @@ def recent_orders(asks: DataFrame, shop: Shop, months: int = RECENT_MONTHS) -> D
     shown = ["order_id", "order_date", "order_status", "order_total", "invoice_number", "payment_status"]
     recent = shop.gold["customer_orders"].where(Period.trailing_months(shop.as_of, months).holds("order_date"))
     # Ranked once per customer, however often they ask.
-    wanted = checkpoint(referenced_by(recent.select("customer_id", *shown), asks, "customer_id"))
+    wanted = set_aside(referenced_by(recent.select("customer_id", *shown), asks, "customer_id"))
     ranked = dense_rank_descending(wanted, "customer_id", ["order_date", "order_id"], "recency")
     return asks.join(ranked, "customer_id").select(*ASKER, "recency", *shown)
 
@@ -44,9 +44,9 @@ def last_order_eligibility(asks: DataFrame, shop: Shop) -> DataFrame:
         order_id order_date order_item_id product_name
         is_eligible_for_return eligibility_reason days_remaining_to_return estimated_refund_amount
     """.split()
-    searches = checkpoint(asks.select(*ASKER, folded("search_text").alias("words")).where("words <> ''"))
+    searches = set_aside(asks.select(*ASKER, folded("search_text").alias("words")).where("words <> ''"))
     eligibility = shop.gold["return_eligibility"].withColumn("name", lower_case("product_name"))
-    lines = checkpoint(referenced_by(eligibility.select("customer_id", "name", *shown), searches, "customer_id"))
+    lines = set_aside(referenced_by(eligibility.select("customer_id", "name", *shown), searches, "customer_id"))
     found = F.col("name").contains(F.col("words"))
 
     # Substrings are tested between a customer's distinct searches and distinct product names, not between requests and
