@@ -10,10 +10,11 @@ from aftersale.learning.routing import QuestionRouter
 from aftersale.operators.joins import lookup
 from aftersale.operators.shapes import stack
 from aftersale.plans.policy.report import policy_in_force
-from aftersale.plans.support.detailed import DETAILED_LOOKUPS, under_policy
+from aftersale.plans.support.detailed import DETAILED_LOOKUPS
 from aftersale.plans.support.identify import identify_all
 from aftersale.plans.support.lookups import ASK_DETAILS, ASKER
-from aftersale.session import checkpoint, run_concurrently
+from aftersale.plans.support.records import records_for
+from aftersale.session import run_concurrently, set_aside
 from aftersale.shop import Shop
 
 
@@ -24,14 +25,15 @@ def answer_questions(questions: DataFrame, shop: Shop, router: QuestionRouter) -
     request without any gets one row that says why. ``outcome`` is answered, nothing_found, unknown_customer or
     unclear_question. Eligibility follows the policy in force, with its final sales and fees, and earlier returns.
     """
-    shop = under_policy(shop, policy_in_force(shop.bronze["return_policy"]))
-    requests = checkpoint(understand(questions, router, shop.silver["products"], shop.as_of))
-    asks = checkpoint(identify_all(requests, shop.silver["customers"]).select(*ASKER, "intent", *ASK_DETAILS))
+    requests = set_aside(understand(questions, router, shop.silver["products"], shop.as_of))
+    asks = set_aside(identify_all(requests, shop.silver["customers"]).select(*ASKER, "intent", *ASK_DETAILS))
+    known = asks.dropna(subset="customer_id")
+    narrowed = records_for(known, shop, policy_in_force(shop.bronze["return_policy"]))
 
     def answer(intent: str) -> DataFrame:
-        found = DETAILED_LOOKUPS[intent](asks.where(F.col("intent") == intent).dropna(subset="customer_id"), shop)
+        found = DETAILED_LOOKUPS[intent](known.where(F.col("intent") == intent), narrowed)
         labels = [F.lit(intent).alias("intent"), F.lit("answered").alias("outcome")]
-        return checkpoint(found.select(*ASKER, *labels, replies.REPLIES[intent]().alias("answer")))
+        return set_aside(found.select(*ASKER, *labels, replies.REPLIES[intent]().alias("answer")))
 
     answers = stack(run_concurrently(questions.sparkSession, answer, DETAILED_LOOKUPS).values())
     unknown, unclear = F.col("customer_id").isNull(), F.col("intent").isNull()

@@ -10,6 +10,7 @@ from aftersale.functions.convert import DATE_FORM
 from aftersale.functions.text import folded, lower_case
 from aftersale.learning.routing import QuestionRouter
 from aftersale.operators.joins import lookup
+from aftersale.session import set_aside
 
 # Below this lead over the second-best intent, a question is left to a person rather than guessed at.
 MIN_MARGIN = 0.5
@@ -118,7 +119,8 @@ def _named_products(questions: DataFrame, products: DataFrame, typo_length: int)
     split = questions.withColumn("words", F.split(lower_case("question"), r"[^\p{L}\p{N}-]+"))
     said = split.select("request_id", "words", F.explode(F.array_distinct(words)).alias("word"))
     whole_name = F.expr("contains(concat_ws(' ', '', words, ''), concat(' ', phrase, ' '))")
-    mentions = lookup(said, spellings, "word").where(whole_name)
+    # Once the spellings are stored, Spark knows how few they are and need not shuffle every word of every question.
+    mentions = lookup(said, set_aside(spellings), "word").where(whole_name)
     exact_then_longest = F.struct(F.col("phrase") == kind, F.length(kind), kind)
     return mentions.groupBy("request_id").agg(F.max_by(kind, exact_then_longest).alias("product"))
 
