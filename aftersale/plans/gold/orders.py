@@ -60,11 +60,9 @@ def nest_line_items(order_history: DataFrame, silver: Tables) -> DataFrame:
     lines = join_optional(silver["order_items"], products, "product_id")
     lines = lines.withColumnRenamed("discount_amount", "discount")
     line = F.struct("product_name", "category", "quantity", "unit_price", "discount", "line_total", "sku")
-    # Equal lines travel and are sorted as one, and are repeated only in the finished array.
-    counted = lines.groupBy("order_id", line.alias("line")).agg(F.count("*").cast("int").alias("times"))
-    distinct = F.sort_array(F.collect_list(F.struct("line", "times")))
-    repeated = F.flatten(F.transform(distinct, lambda entry: F.array_repeat(entry["line"], entry["times"])))
-    nested = counted.groupBy("order_id").agg(repeated.alias("line_items"))
+    # The join by product scatters an order's lines, so collecting them before the shuffle would only add a sort.
+    by_order = lines.repartition("order_id").groupBy("order_id")
+    nested = by_order.agg(F.sort_array(F.collect_list(line)).alias("line_items"))
     return lookup(order_history, nested, "order_id", "left").select(*order_history.columns, "line_items")
 
 
